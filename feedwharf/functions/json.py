@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 # The column in which Spark's parsers leave the text of a record that they could not fully read.
 UNPARSED = "_feedwharf_unparsed"
 
+_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_RESPELT_NUMBER = r"(?:0|-?\d+\.\d+(?:E-?\d+)?)"
+
 
 def is_json_object(line: Column, single_quotes: bool = True) -> Column:
     """Whether a line that isn't blank is one JSON object. Only its syntax is looked at."""
@@ -43,11 +48,19 @@ def value_kind(value: Column, line: Column, field_name: Column) -> Column:
     )
 
 
-def as_written(text: Column, line: Column, field_name: str) -> Column:
-    """Undo the respelling of a number that ``from_json`` read as text, such as 1.50 to 1.5."""
-    numeral = F.regexp_extract(
-        line, rf"""[{{,]\s*["']{re.escape(field_name)}["']\s*:\s*(-?\d[\d.eE+-]*)""", 1
-    )
-    # Digits and the minus sign sort before the colon, which spares nearly all texts the search.
-    respelt = (text < ":") & (numeral.try_cast("double") == text.try_cast("double"))
-    return F.when(respelt, numeral).otherwise(text)
+def may_hold_respelt_number(texts: Sequence[str]) -> Column:
+    """Whether any of these columns looks like a number that ``from_json`` has turned into text.
+
+    It respells such numbers, 1.50 as 1.5 or 1e3 as 1000.0, where the file reader keeps them.
+    """
+    # Digits and the minus sign sort before the colon, which spares most rows the pattern.
+    starts_like_number = F.least(F.lit(":"), *texts) < ":"
+    return starts_like_number & F.concat_ws("\n", *texts).rlike(rf"(?m)^{_RESPELT_NUMBER}$")
+
+
+def quote_numbers(line: Column, field_names: Sequence[str]) -> Column:
+    """``line`` with the numbers in the named fields turned into strings, digit for digit."""
+    names = "|".join(map(re.escape, field_names))
+    key = rf"""["'](?:{names})["']\s*+:\s*+"""
+    # Each match walks on from the last one over whole strings, so none starts inside a string.
+    return F.regexp_replace(line, rf"""\G((?>{_STRING}|[^"']++)*?{key})({_NUMBER})""", '$1"$2"')

@@ -20,6 +20,7 @@ two-digit years. Every record gets a ``status``:
 from __future__ import annotations
 
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 
 from feedwharf.feeds import Feed
 from feedwharf.functions.dates import parse_date
-from feedwharf.functions.json import UNPARSED, as_written, is_json_object
+from feedwharf.functions.json import UNPARSED, is_json_object, may_hold_respelt_number, quote_numbers
 from feedwharf.functions.text import is_blank, parse_value, quoted
 from feedwharf.operators.columns import evaluate_together
 from feedwharf.sources.files import read_files
@@ -93,20 +94,9 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
     Each line is parsed once, whatever is filtered or selected afterwards. Works on streams too.
     """
-    line = F.col("line")
-    schema, options = _parser_schema(feed), _parser_options(feed)
-    if feed.is_json:
-        fields = F.from_json(line, schema, options)
-    else:
-        fields = F.from_csv(line, schema.toDDL(), options)
-    records = _convert(lines.withColumn(_FIELDS, F.when(is_record_line(feed), fields)), feed)
-    exact_texts = {
-        column: as_written(F.col(quoted(column)), line, field.name)
-        for column, field in zip(feed.columns, feed.schema)
-        if feed.is_json and field.dataType == T.StringType()
-    }
-    status = F.coalesce("status", F.when(line.isNull(), UNREADABLE).otherwise(IGNORED))
-    records = records.withColumns({**exact_texts, "status": status})
+    split = _split_json if feed.is_json else _split_csv
+    status = F.coalesce("status", F.when(F.isnull("line"), UNREADABLE).otherwise(IGNORED))
+    records = _convert(split(lines, feed), feed).withColumn("status", status)
     return evaluate_together(records, except_for=lines.columns)
 
 
@@ -160,6 +150,22 @@ def _parser_options(feed: Feed) -> dict[str, str | bool | int]:
     return {**feed.options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNPARSED}
 
 
+def _split_csv(lines: DataFrame, feed: Feed) -> DataFrame:
+    fields = F.from_csv("line", _parser_schema(feed).toDDL(), _parser_options(feed))
+    return lines.withColumn(_FIELDS, F.when(is_record_line(feed), fields))
+
+
+def _split_json(lines: DataFrame, feed: Feed) -> DataFrame:
+    parse = partial(F.from_json, schema=_parser_schema(feed), options=_parser_options(feed))
+    split = lines.withColumn(_FIELDS, F.when(is_record_line(feed), parse("line")))
+    texts = [field.name for field in feed.schema if field.dataType == T.StringType()]
+    if not texts:
+        return split
+    is_inexact = may_hold_respelt_number([f"{_FIELDS}.{quoted(name)}" for name in texts])
+    exact = parse(quote_numbers(F.col("line"), texts))
+    return split.withColumn(_FIELDS, F.when(is_inexact, exact).otherwise(F.col(_FIELDS)))
+
+
 def _convert(parsed: DataFrame, feed: Feed) -> DataFrame:
     """Replace the struct that Spark's parser made by typed columns and a status."""
     unparsed = F.col(f"{_FIELDS}.{UNPARSED}")
