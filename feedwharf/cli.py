@@ -13,16 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwharf.database import Database
 from feedwharf.errors import FeedwharfError
+from feedwharf.feeds import ALL_FEEDS
 from feedwharf.operators.columns import select_columns
 from feedwharf.operators.rows import Preview, keep_rows
+from feedwharf.operators.verdicts import file_verdicts
 from feedwharf.plans.deliveries.routine import PARTS, data_sources_run
 from feedwharf.plans.index import all_jobs
 from feedwharf.session import build_session
 from feedwharf.sinks.files import SaveMode, write_files
+from feedwharf.sources.archive import archive_new_files
 from feedwharf.sources.files import read_files
+from feedwharf.sources.records import ParseMode, load_feed
+from feedwharf.sources.tables import lines_path
 
 PASSWORD_VARIABLE = "FEEDWHARF_JDBC_PASSWORD"
 
+_FEEDS = {feed.name: feed for feed in ALL_FEEDS}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _build_parser()
@@ -57,8 +64,18 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.data_dir, **{**usable, **parameters})
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    feed = _FEEDS[args.feed]
+    return file_verdicts(archive_new_files(spark, args.path, lines_path(args.data_dir, feed)), feed)
+
+
 def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    rows = read_files(spark, args.path, args.format, args.schema, **dict(args.option))
+    options = dict(args.option)
+    if args.feed:
+        rows = load_feed(spark, args.path, _FEEDS[args.feed].with_options(**options), args.mode)
+    else:
+        options.setdefault("mode", args.mode.spark_name)
+        rows = read_files(spark, args.path, args.format, args.schema, **options)
     rows = select_columns(keep_rows(rows, *args.where), args.select or ["*"])
     return rows.distinct() if args.distinct else rows
 
@@ -120,10 +137,22 @@ def _build_parser() -> argparse.ArgumentParser:
         sources.add_argument(f"--{name}", action="store_true", help=purpose)
     sources.set_defaults(compute=_run_sources)
 
+    archive = commands.add_parser(
+        "archive", parents=[common], help="take new files into a feed's archive, and judge them"
+    )
+    archive.add_argument("feed", choices=_FEEDS)
+    archive.add_argument("path", help="a delivered file, or a folder of them")
+    archive.add_argument("--data-dir", required=True, help="the folder of the input tables")
+    archive.set_defaults(compute=_archive)
+
     read = commands.add_parser("read", parents=[common], help="look at or convert any files")
     read.add_argument("path")
+    read.add_argument("--feed", choices=_FEEDS, help="use its format and schema, not those below")
     read.add_argument("--format", help="json, csv, text or, by default, parquet")
     read.add_argument("--schema", help="such as 'name string, year date'")
+    read.add_argument(
+        "--mode", type=ParseMode, choices=list(ParseMode), default=ParseMode.PERMISSIVE
+    )
     _add_pairs(read, "--option", "an option of Spark's reader")
     read.add_argument("--where", action="append", default=[], help="a condition as SQL text")
     read.add_argument("--select", action="append", help="a column name or SQL expression")

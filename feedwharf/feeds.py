@@ -57,8 +57,9 @@ class Feed:
         return str(self.options.get("header", False)).lower() == "true"
 
     def with_options(self, **options: str | bool | int) -> Feed:
-        """The same feed with some options added or changed."""
-        return replace(self, options={**self.options, **options})
+        """The same feed with some options added or changed. ``dateFormat`` sets its pattern."""
+        date_pattern = str(options.pop("dateFormat", self.date_pattern))
+        return replace(self, date_pattern=date_pattern, options={**self.options, **options})
 
     def with_extras(self, extras: T.StructType) -> Feed:
         """The same feed with further fields, which senders have added without declaring them."""
@@ -138,6 +139,9 @@ STOCKS = Feed(
 
 ALL_FEEDS = (CARS, MOVIES, STOCKS)
 
+# The date patterns that senders are known to use, in order of preference.
+KNOWN_DATE_PATTERNS = ("yyyy-MM-dd", "dd-MM-yyyy", "d-MMM-yy", "dd MMM yy", "MMM d yyyy")
+
 # CSV options under which any text survives a write and a read. A file whose values may hold line
 # breaks cannot be split between tasks, so files are kept short.
 FREE_TEXT_CSV: Options = {

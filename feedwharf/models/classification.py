@@ -1,80 +1,133 @@
-"""Logistic regression for tables with nulls and with categories never seen in training."""
+"""Linear discriminant analysis, for tables in which any predictor may be null.
+
+Like logistic regression it draws straight borders between classes, but it needs only their means
+and covariances. So fitting takes one scan, rather than dozens of passes over a cached table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The commonest values of a category get a weight each. All others, and null, share the intercept.
-_WEIGHTS_PER_CATEGORY = 24
+from feedwharf.sources.rows import from_rows
 
+# Bounds the broadcast table of weights, which has a row for each pattern of nulls.
+MOST_PREDICTORS = 12
 
-def fit_class_chances(
-    frame: DataFrame,
-    label: Column,
-    n_classes: int,
-    numbers: Sequence[str],
-    categories: Sequence[str] = (),
-) -> Column:
-    """Learn ``label``, a class from 0 to ``n_classes - 1``, from all rows where it isn't null.
+# Keeps the weights finite for predictors that are constant or depend on each other.
+_LEAST_VARIANCE = 0.01
 
-    Predictors are SQL expressions. A null number is replaced by the training mean and marked by a
-    flag of its own. Returns an expression for the array of a row's chances by class, which is null
-    if there were no training rows. It holds the fitted weights as literals, so scoring is a plain
-    projection.
-    """
-    training = frame.withColumn("_label", label.cast("double")).where("_label IS NOT NULL")
-    counts = ", ".join(f"count_if(_label = {each})" for each in range(n_classes))
-    averages = ", ".join(f"coalesce(avg(double({number})), 0)" for number in numbers)
-    class_sizes, means = training.selectExpr(f"array({counts})", f"array({averages})").first()
-    seen = [each for each, size in enumerate(class_sizes) if size]
-    if len(seen) < 2:
-        certain = [float(each in seen) for each in range(n_classes)]
-        return F.lit(certain if seen else None).cast("array<double>")
-
-    features = [
-        term
-        for number, mean in zip(numbers, means)
-        for term in (f"coalesce(double({number}), {mean!r}D)", f"double(({number}) IS NULL)")
-    ]
-    for category in categories:
-        features += _indicators(training, category)
-
-    # The slight penalty keeps weights finite for a category whose few rows are all of one class.
-    regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50, tol=1e-3)
-    model = regression.fit(
-        training.select(
-            (F.array_position(F.lit(seen), F.col("_label").cast("int")) - 1).alias("label"),
-            array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
+
+@dataclass(frozen=True)
+class Discriminant:
+    """A fitted model: each class's size and means, and the covariances within the classes."""
+
+    predictors: Sequence[Column]
+    sizes: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    def add_chances(self, frame: DataFrame) -> DataFrame:
+        """Add ``chances``, an array of a row's chance of each class; null without training rows.
+
+        Nulls aren't filled in. A row is judged by the model of just the predictors that it has.
+        """
+        if not self.sizes.any():
+            return frame.withColumn("chances", F.lit(None).cast("array<double>"))
+        values = _named(self.predictors)
+        patterns = product([False, True], repeat=len(values))
+        weights = from_rows(
+            frame.sparkSession,
+            [(known, self._weights(np.array(known)).tolist()) for known in patterns],
+            "_known array<boolean>, _weights array<array<double>>",
+        )
+        terms = ["1", *(f"coalesce({name}, 0)" for name in values)]
+        scores = {
+            f"_score_{no}": " + ".join(f"_weights[{no}][{at}] * {x}" for at, x in enumerate(terms))
+            for no in range(len(self.sizes))
+        }
+        odds = [f"exp({name} - array_max(array({', '.join(scores)})))" for name in scores]
+        chances = F.array(*(F.expr(f"{each} / ({' + '.join(odds)})") for each in odds))
+        return (
+            frame.withColumns(values)
+            .withColumn("_known", F.array(*map(F.isnotnull, values)))
+            .join(F.broadcast(weights), "_known", "left")
+            .withColumns({name: F.expr(score) for name, score in scores.items()})
+            .withColumn("chances", chances)
+            .drop(*values, *weights.columns, *scores)
         )
+
+    def _weights(self, known: np.ndarray) -> np.ndarray:
+        """For each class an intercept and a weight per predictor, using the known ones alone."""
+        centre = np.average(self.means, axis=0, weights=self.sizes)
+        offsets = self.means - centre
+        between = np.average(offsets**2, axis=0, weights=self.sizes)
+        spread = np.sqrt(np.diag(self.covariances) + between)
+        usable = known & ~np.isclose(spread, 0)
+        scale = np.divide(1, spread, out=np.zeros_like(spread), where=usable)
+
+        variances, axes = np.linalg.eigh(self.covariances * np.outer(scale, scale))
+        precision = (axes / np.maximum(variances, _LEAST_VARIANCE)) @ axes.T
+        slopes = offsets @ (precision * np.outer(scale, scale))
+        with np.errstate(divide="ignore"):
+            intercepts = np.log(self.sizes) - (slopes * (centre + offsets / 2)).sum(axis=1)
+        return np.column_stack([intercepts, slopes])
+
+
+def fit_discriminant(
+    frame: DataFrame, label: Column, n_classes: int, predictors: Sequence[Column]
+) -> Discriminant:
+    """Learn ``label`` from all rows where it is a class from 0 to ``n_classes - 1``."""
+    if len(predictors) > MOST_PREDICTORS:
+        raise ValueError(f"a model takes up to {MOST_PREDICTORS} predictors, not {len(predictors)}")
+    values = _named(predictors)
+    pairs = list(combinations_with_replacement(values, 2))
+    per_class = (
+        frame.withColumns({**values, "_label": label.cast("int")})
+        .where(F.col("_label").between(0, n_classes - 1))
+        .groupBy("_label")
+        .agg(F.count("*"), *map(F.avg, values), *(F.covar_pop(*pair) for pair in pairs))
     )
-    weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
-    chances = {each: _chance(own, weights, ["1", *features]) for each, own in zip(seen, weights)}
-    return F.expr(f"array({', '.join(chances.get(each, '0D') for each in range(n_classes))})")
+    sizes = np.zeros(n_classes)
+    moments = np.full((n_classes, len(values) + len(pairs)), np.nan)
+    for class_no, size, *measured in per_class.collect():
+        sizes[class_no], moments[class_no] = size, measured
 
+    # A class that never has a predictor gets the moments of the other classes for it.
+    pooled = np.ma.average(np.ma.masked_invalid(moments), axis=0, weights=sizes).filled(0)
+    means = np.where(np.isnan(moments), pooled, moments)[:, : len(values)]
+    covariances = np.zeros((len(values), len(values)))
+    rows, columns = np.triu_indices(len(values))
+    covariances[rows, columns] = covariances[columns, rows] = pooled[len(values) :]
+    return Discriminant(predictors, sizes, means, covariances)
 
-def _indicators(training: DataFrame, category: str) -> list[str]:
-    """A 0-or-1 expression for each common value. Values are in hex, so they need no escaping."""
-    common = (
-        training.selectExpr(f"hex(string({category})) AS value")
+
+def fit_category_shares(
+    frame: DataFrame, category: Column, outcome: Column, n_values: int = 100
+) -> Column:
+    """Turn a category into a predictor: the share of its rows for which ``outcome`` is true.
+
+    Shares are learnt for the ``n_values`` commonest values, and drawn towards one half where rows
+    are few. Any other value gives null, as if it were unknown.
+    """
+    commonest = (
+        frame.select(category.alias("value"), outcome.alias("outcome"))
         .dropna()
         .groupBy("value")
-        .count()
-        .orderBy(F.desc("count"), "value")
-        .take(_WEIGHTS_PER_CATEGORY)
+        .agg(F.count("*").alias("n_rows"), F.count_if("outcome").alias("n_true"))
+        .orderBy(F.desc("n_rows"), "value")
+        .take(n_values)
     )
-    return [f"double(string({category}) <=> string(X'{row.value}'))" for row in common]
+    share = F.when(category.isNull(), F.lit(None).cast("double"))
+    for value, n_rows, n_true in commonest:
+        share = share.when(category == value, (n_true + 1) / (n_rows + 2))
+    return share
 
 
-def _chance(own: np.ndarray, all_weights: np.ndarray, terms: Sequence[str]) -> str:
-    """One class's share of the softmax, in a form that gives 0 rather than NaN on overflow."""
-    log_odds = [
-        " + ".join(f"{gap!r}D * {term}" for gap, term in zip(gaps, terms) if gap) or "0"
-        for gaps in (all_weights - own).tolist()
-    ]
-    return f"1 / ({' + '.join(f'exp({each})' for each in log_odds)})"
+def _named(predictors: Sequence[Column]) -> dict[str, Column]:
+    return {f"_x{no}": predictor.cast("double") for no, predictor in enumerate(predictors)}

@@ -10,13 +10,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions.text import quoted
 
 log = logging.getLogger(__name__)
 
+# A point, by the names of the columns that hold the scaled measures.
 Centre = Mapping[str, float]
 
 # A squared distance below this is only the rounding error of a mean.
@@ -45,79 +46,82 @@ def add_segments(
     are too few distinct points. Each pass is one aggregation that returns a row per segment. Passes
     end once at most ``unsettled_share`` of the rows are nearer to another centre than to their own.
     """
-    rows = frame.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in measures))
-    shares = [band / n_segments for band in range(1, n_segments + 1)]
-    edges, *deviations = rows.agg(
-        F.percentile_approx(quoted(order_by), shares),
-        *(F.stddev_pop(quoted(name)) for name in measures),
-    ).first()
-    spreads = {name: spread for name, spread in zip(measures, deviations) if spread}
-    if not spreads:
-        return rows.withColumn("segment", F.lit(1))
+    axes = [f"_scaled_{no}" for no in range(len(measures))]
+    complete = frame.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in measures))
+    points = _scaled_and_banded(complete, dict(zip(axes, measures)), order_by, n_segments)
 
-    label = sum(((F.col(quoted(order_by)) > edge).cast("int") for edge in edges[:-1]), F.lit(0))
-    segments = _summarise(rows, measures, label, previous=label)
+    labelled = points
+    segments = _summarise(points.withColumn("_nearest", F.col("_label")), axes)
     for _ in range(max_passes):
-        centres = _replenish(rows, [segment.centre for segment in segments], spreads, n_segments)
-        nearest = _nearest(centres, spreads)
-        proposed = _summarise(rows, measures, nearest, previous=_renumber(label, segments))
+        if not segments:
+            break
+        centres = _replenish(points, [segment.centre for segment in segments], n_segments)
+        proposed = _summarise(_with_nearest(labelled, centres, "_nearest"), axes)
         n_moving = sum(segment.n_newcomers for segment in proposed)
         n_rows = sum(segment.n_rows for segment in proposed)
         if len(centres) == len(segments) and n_moving <= unsettled_share * n_rows:
             break
-        label, segments = nearest, proposed
+        labelled, segments = _with_nearest(points, centres, "_label"), proposed
     else:
         log.warning("segments had not settled after %d passes", max_passes)
-    segments.sort(key=lambda segment: segment.centre[order_by])
-    return rows.withColumn("segment", _renumber(label, segments))
-
-
-def _summarise(
-    rows: DataFrame, measures: Sequence[str], label: Column, previous: Column
-) -> list[_Segment]:
-    summary = (
-        rows.withColumns({"_label": label, "_previous": previous})
-        .groupBy("_label")
-        .agg(
-            F.count("*"),
-            F.expr("count_if(_label != _previous)"),
-            F.expr(f"array({', '.join(f'avg({quoted(name)})' for name in measures)})"),
-        )
+
+    segments.sort(key=lambda segment: segment.centre[axes[measures.index(order_by)]])
+    labels_in_order = F.lit([segment.label for segment in segments]).cast("array<int>")
+    number = F.array_position(labels_in_order, F.col("_label")).cast("int")
+    return labelled.withColumn("segment", number).drop(*axes, "_label")
+
+
+def _scaled_and_banded(
+    rows: DataFrame, axes: Mapping[str, str], band_by: str, n_bands: int
+) -> DataFrame:
+    """Add each measure in units of its deviation, and in ``_label`` the row's band."""
+    shares = [band / n_bands for band in range(1, n_bands + 1)]
+    edges, *deviations = rows.agg(
+        F.percentile_approx(quoted(band_by), shares),
+        *(F.stddev_pop(quoted(name)) for name in axes.values()),
+    ).first()
+    scaled = {
+        axis: F.col(quoted(name)) * (1 / deviation if deviation else 0.0)
+        for (axis, name), deviation in zip(axes.items(), deviations)
+    }
+    edges_below = [(F.col(quoted(band_by)) > edge).cast("int") for edge in (edges or [])[:-1]]
+    return rows.withColumns({**scaled, "_label": sum(edges_below, F.lit(1))})
+
+
+def _summarise(points: DataFrame, axes: Sequence[str]) -> list[_Segment]:
+    """The segments by ``_nearest``. A newcomer is a row that has another ``_label`` so far."""
+    summary = points.groupBy("_nearest").agg(
+        F.count("*"),
+        F.expr("count_if(_nearest != _label)"),
+        F.expr(f"array({', '.join(f'avg({axis})' for axis in axes)})"),
     )
     return [
-        _Segment(number, n_rows, n_newcomers, dict(zip(measures, means)))
-        for number, n_rows, n_newcomers, means in sorted(summary.collect())
+        _Segment(label, n_rows, n_newcomers, dict(zip(axes, means)))
+        for label, n_rows, n_newcomers, means in sorted(summary.collect())
     ]
 
 
-def _replenish(
-    rows: DataFrame, centres: list[Centre], spreads: Mapping[str, float], n_segments: int
-) -> list[Centre]:
+def _replenish(points: DataFrame, centres: list[Centre], n_segments: int) -> list[Centre]:
     """Restart each emptied segment at the point farthest from all centres, while there is one."""
+    axes = list(centres[0])
     while len(centres) < n_segments:
-        gaps = rows.withColumn("_gap", F.array_min(_distances(centres, spreads)))
-        farthest = gaps.select("_gap", *map(quoted, spreads)).orderBy(F.desc("_gap")).first()
+        gap = f"array_min(array({', '.join(map(_squared_distance, centres))})) AS _gap"
+        farthest = points.selectExpr(gap, *axes).orderBy(F.desc("_gap"), *axes).first()
         if farthest["_gap"] <= _SAME_POINT:
             break
-        centres = [*centres, {name: float(farthest[name]) for name in spreads}]
+        centres = [*centres, {axis: farthest[axis] for axis in axes}]
     return centres
 
 
-def _distances(centres: Sequence[Centre], spreads: Mapping[str, float]) -> Column:
-    """An array of a row's squared distances to the centres."""
-    sums = []
-    for centre in centres:
-        gaps = [f"(({quoted(name)} - {centre[name]!r}D) / {spreads[name]!r}D)" for name in spreads]
-        sums.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
-    return F.expr(f"array({', '.join(sums)})")
-
-
-def _nearest(centres: Sequence[Centre], spreads: Mapping[str, float]) -> Column:
-    """The position, from 1, of a row's nearest centre."""
-    distances = _distances(centres, spreads)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+def _with_nearest(points: DataFrame, centres: Sequence[Centre], column: str) -> DataFrame:
+    """Put the position of each point's nearest centre, from 1, in ``column``."""
+    distances = F.expr(f"array({', '.join(map(_squared_distance, centres))})")
+    return (
+        points.withColumn("_distances", distances)
+        .withColumn(column, F.expr("int(array_position(_distances, array_min(_distances)))"))
+        .drop("_distances")
+    )
 
 
-def _renumber(label: Column, segments: Sequence[_Segment]) -> Column:
-    """The position, from 1, of the segment that has a row's label."""
-    return F.array_position(F.lit([segment.label for segment in segments]), label).cast("int")
+def _squared_distance(centre: Centre) -> str:
+    return " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in centre.items())

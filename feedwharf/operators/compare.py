@@ -1,22 +1,32 @@
-"""Compare copies of a table with their source, exactly and counting repeats.
-
-However many copies there are, one aggregation counts each distinct record in all of them, and the
-source is read once.
-"""
+"""Compare copies of a table with their source, counting repeats and with null equal to null."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions.text import quoted
 from feedwharf.operators.rows import union_by_position
+from feedwharf.sources.rows import from_rows
+
+
+class _Fingerprint(NamedTuple):
+    """Sums of two 64-bit hashes over all rows, so that neither order nor partitioning matters."""
+
+    n_rows: int = 0
+    first_sum: Decimal = Decimal()
+    second_sum: Decimal = Decimal()
 
 
 def differing_records(source: DataFrame, copies: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Each record whose ``n_copy`` in a copy is not its ``n_source``. ``label`` names the copy."""
+    """Each record whose ``n_copy`` in a copy is not its ``n_source``. ``label`` names the copy.
+
+    However many copies there are, one aggregation counts each distinct record in all of them.
+    """
     counts = [
         F.struct(F.lit(name).alias(label), F.col(f"_n_{side}").alias("n_copy"))
         for side, name in enumerate(copies, start=1)
@@ -30,7 +40,33 @@ def differing_records(source: DataFrame, copies: Mapping[str, DataFrame], label:
 
 
 def difference_counts(source: DataFrame, copies: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One row per copy: its ``n_rows``, and in ``n_different`` the rows lost plus those gained."""
+    """One row per copy: its ``n_rows``, and in ``n_different`` the rows lost plus those gained.
+
+    A faithful copy is recognised by its fingerprint, for which no row is shuffled. Only the other
+    copies are compared with the source record by record.
+    """
+    original, *fingerprints = _fingerprints(source, copies)
+    faithful = [name for name, found in zip(copies, fingerprints) if found == original]
+    counts = from_rows(
+        source.sparkSession,
+        [(name, original.n_rows, 0) for name in faithful],
+        f"{quoted(label)} string, n_rows bigint, n_different bigint",
+    )
+    others = {name: copy for name, copy in copies.items() if name not in faithful}
+    return counts.union(_count_by_record(source, others, label)) if others else counts
+
+
+def _fingerprints(source: DataFrame, copies: Mapping[str, DataFrame]) -> list[_Fingerprint]:
+    """The fingerprint of the source, and then that of each copy."""
+    # Spark's hashes skip nulls, so without the flags a value could change columns unnoticed.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, source.columns))
+    sums = [F.expr(f"sum(CAST(xxhash64({seed}, {cells}) AS decimal(28, 0)))") for seed in (1, 2)]
+    per_side = _stack(source, copies).groupBy("_side").agg(F.count("*"), *sums)
+    found = {side: _Fingerprint(*totals) for side, *totals in per_side.collect()}
+    return [found.get(side, _Fingerprint()) for side in range(1 + len(copies))]
+
+
+def _count_by_record(source: DataFrame, copies: Mapping[str, DataFrame], label: str) -> DataFrame:
     totals = [
         F.struct(
             F.lit(name).alias(label),
@@ -44,10 +80,14 @@ def difference_counts(source: DataFrame, copies: Mapping[str, DataFrame], label:
 
 def _tally(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct record, counted in ``_n_0`` for the source and ``_n_1`` onwards for copies."""
-    columns = [quoted(name) for name in source.columns]
+    counts = [F.expr(f"count_if(_side = {side}) AS _n_{side}") for side in range(1 + len(copies))]
+    return _stack(source, copies).groupBy(*map(quoted, source.columns)).agg(*counts)
+
+
+def _stack(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows, with ``_side`` 0 for the source and 1 onwards for the copies."""
     sides = [
-        frame.selectExpr(*columns, f"{side} AS _side")
+        frame.selectExpr(*map(quoted, source.columns), f"{side} AS _side")
         for side, frame in enumerate([source, *copies.values()])
     ]
-    counts = [F.expr(f"count_if(_side = {side}) AS _n_{side}") for side in range(len(sides))]
-    return union_by_position(*sides).groupBy(*columns).agg(*counts)
+    return union_by_position(*sides)

@@ -1,4 +1,4 @@
-"""Find out how deliveries are really written: their quotes, fields and date patterns."""
+"""Find out how deliveries are really written: their quotes, line ends, fields and dates."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ from feedwharf.feeds import Feed
 from feedwharf.functions.dates import parse_date
 from feedwharf.functions.json import is_json_object, json_fields, value_kind
 from feedwharf.functions.text import is_blank, quoted
+from feedwharf.operators.joins import attach
+from feedwharf.operators.verdicts import spoils_file
+from feedwharf.sinks.files import store_interim
 from feedwharf.sources.records import is_sound, parse_lines, sound_records
 
 
@@ -32,6 +35,18 @@ def quote_dialects(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", dialect.alias("dialect")).groupBy("file_name").agg(*counts)
 
 
+def line_ends(files: DataFrame) -> DataFrame:
+    """Per readable text file: its line ends by kind, and whether text follows the last of them."""
+    body = F.col("body")
+    kinds = {"n_lf": r"(?<!\r)\n", "n_crlf": r"\r\n", "n_cr": r"\r(?!\n)"}
+    return files.where(body.isNotNull()).select(
+        "file_id",
+        "file_name",
+        *(F.regexp_count(body, F.lit(pattern)).alias(name) for name, pattern in kinds.items()),
+        (~F.right(body, F.lit(1)).isin("", "\n", "\r")).alias("ends_mid_line"),
+    )
+
+
 def field_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per month of landing, JSON field and kind of value: how many records and files have it."""
     line = F.col("line")
@@ -86,6 +101,33 @@ def detect_date_patterns(
     )
 
 
+def load_by_own_date_pattern(
+    lines: DataFrame, feed: Feed, field: str, patterns: Sequence[str]
+) -> DataFrame:
+    """A strict load in which each file may write its dates in any one of ``patterns``.
+
+    Gives ``file_name``, ``date_pattern`` and the feed's columns. A file's pattern is the first
+    that fits all its dates. Files without one, or with any other bad line, are refused whole.
+    """
+    column = field.lower()
+    parsed = parse_lines(lines, feed.with_dates_as_text())
+    parsed = store_interim(parsed.select("file_name", "status", *map(quoted, feed.columns)))
+    text = F.col(quoted(column))
+    readings = {each: parse_date(text, each, feed.last_year) for each in patterns}
+    fitting = [F.when(F.count(day) == F.count(text), each) for each, day in readings.items()]
+    accepted = (
+        parsed.groupBy("file_name")
+        .agg(F.when(~F.bool_or(spoils_file()), F.coalesce(*fitting)).alias("date_pattern"))
+        .where(F.isnotnull("date_pattern"))
+    )
+    own_reading = [F.when(F.col("date_pattern") == each, day) for each, day in readings.items()]
+    return (
+        attach(parsed.where(is_sound()), accepted, ["file_name"])
+        .withColumn(column, F.coalesce(*own_reading))
+        .select("file_name", "date_pattern", *map(quoted, feed.columns))
+    )
+
+
 def _untyped(feed: Feed, field: str, json_type: T.DataType) -> Feed:
     """A feed that reads ``field`` and finds no misfits. CSV keeps all fields, for their places."""
     if feed.is_json:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedwharf.operators.rows import union_by_position
-from feedwharf.sinks.files import store
-from feedwharf.storage import scratch_folder
+from feedwharf.sinks.files import store_interim
 
 
 def trace_to_top(frame: DataFrame, node: str, parent: str) -> DataFrame:
@@ -24,19 +21,18 @@ def trace_to_top(frame: DataFrame, node: str, parent: str) -> DataFrame:
     shared storage, which cuts the lineage and lets adaptive execution split the many chains that
     meet at one node.
     """
-    folder = scratch_folder(frame.sparkSession)
     # A chain leads from "node" over "steps" links to "reached", whose parent is "ahead".
     chains = frame.select(node, node, F.lit(0).cast("bigint"), parent).toDF(
         "node", "reached", "steps", "ahead"
     )
     is_finished = F.isnull("ahead")
     finished_earlier: list[DataFrame] = []
-    for pass_no in count():
+    while True:
         extended = _extend(chains.where(~is_finished), union_by_position(chains, *finished_earlier))
         finished_earlier.append(chains.where(is_finished))
         progress = Observation()
         counts = F.count_if(is_finished).alias("finished"), F.count("ahead").alias("unfinished")
-        chains = store(extended.observe(progress, *counts), f"{folder}/pass_{pass_no}")
+        chains = store_interim(extended.observe(progress, *counts))
         if not progress.get["finished"] or not progress.get["unfinished"]:
             break
     return union_by_position(chains, *finished_earlier).select(

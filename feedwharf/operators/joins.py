@@ -21,12 +21,14 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _join(rows, other.select(*map(quoted, keys)).distinct(), keys, "left_anti")
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+def attach(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Add the columns of ``per_key``, which has one row per key, to the rows that have its keys.
 
-    Null equals null.
+    Null equals null. With ``how="left"``, the other rows stay too.
     """
-    return _join(rows, per_key, keys, "inner")
+    return _join(rows, per_key, keys, how)
 
 
 def _join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -52,3 +52,22 @@ def require_complete_delivery(audit: DataFrame, max_named: int = 100) -> None:
         total = len(named) if len(named) < max_named else faults.count()
         listing = ", ".join(f"{row.dataset}/{row.file_name} ({row.status})" for row in named)
         raise DeliveryError(f"{total} expected files are missing or unreadable: {listing}")
+
+
+def punctuality(audit: DataFrame) -> DataFrame:
+    """Per data set and month, how many of an audit's due files came on time, late or never.
+
+    A file is on time if the last of it landed on its due date or before.
+    """
+    days_late = F.datediff(F.to_date("landed_at"), "due_date")
+    return (
+        audit.where(F.isnotnull("due_date"))
+        .groupBy("dataset", F.trunc("due_date", "month").alias("due_month"))
+        .agg(
+            F.count("*").alias("n_due"),
+            F.count_if(days_late <= 0).alias("n_on_time"),
+            F.count_if(days_late > 0).alias("n_late"),
+            F.count_if(F.col("status") == MISSING).alias("n_missing"),
+            F.max(F.when(days_late > 0, days_late)).alias("most_days_late"),
+        )
+    )

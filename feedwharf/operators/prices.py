@@ -6,16 +6,19 @@ is later gathered per symbol has one row per day at most, however many quotes th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwharf.operators.joins import attach
+
 
 def monthly_summary(quotes: DataFrame) -> DataFrame:
     """Per symbol and month: distinct quotes, quoted days, and lowest, highest and mean price."""
     # One bit per day of the month counts days without the shuffle of a distinct count.
     n_days = F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(date)))))")
     return (
-        _distinct(quotes)
+        _complete(quotes)
+        .distinct()
         .groupBy("symbol", F.trunc("date", "month").alias("quote_month"))
         .agg(
             F.count("*").alias("n_quotes"),
@@ -34,7 +37,8 @@ def daily_trend(quotes: DataFrame, days: int = 30) -> DataFrame:
     """
     by_day = Window.partitionBy("symbol").orderBy("day_no")
     return (
-        _distinct(quotes)
+        _complete(quotes)
+        .distinct()
         .groupBy("symbol", "date")
         .agg(F.avg("price").alias("day_price"))
         .withColumn("day_no", F.unix_date("date"))
@@ -49,6 +53,39 @@ def daily_trend(quotes: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def _distinct(quotes: DataFrame) -> DataFrame:
-    complete = quotes.where("symbol IS NOT NULL AND date IS NOT NULL AND price IS NOT NULL")
-    return complete.select("symbol", "date", "price").distinct()
+def faulty_quotes(quotes: DataFrame, factor: float) -> DataFrame:
+    """The quotes that are not positive, or over ``factor`` times off their ``typical_price``.
+
+    That is the geometric mean of the symbol's positive prices in the same month, which one slipped
+    decimal point hardly moves. Only months whose extremes show a fault are joined to their quotes.
+    """
+    month = ["symbol", "quote_month"]
+    dated = _complete(quotes).withColumn("quote_month", F.trunc("date", "month"))
+    suspect_months = (
+        dated.groupBy(*month)
+        .agg(
+            F.exp(F.avg(F.ln("price"))).alias("typical_price"),
+            F.min("price").alias("low_price"),
+            F.max("price").alias("high_price"),
+        )
+        .where(F.coalesce(_fault("low_price", factor), _fault("high_price", factor)).isNotNull())
+    )
+    return (
+        attach(dated, suspect_months, month)
+        .select("symbol", "date", "price", "typical_price", _fault("price", factor).alias("fault"))
+        .where(F.isnotnull("fault"))
+    )
+
+
+def _fault(price_column: str, factor: float) -> Column:
+    price, typical = F.col(price_column), F.col("typical_price")
+    return (
+        F.when(price <= 0, "not_positive")
+        .when(price > typical * factor, "too_high")
+        .when(price < typical / factor, "too_low")
+    )
+
+
+def _complete(quotes: DataFrame) -> DataFrame:
+    is_complete = "symbol IS NOT NULL AND date IS NOT NULL AND price IS NOT NULL"
+    return quotes.where(is_complete).select("symbol", "date", "price")

@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 from feedwharf.functions.text import quoted
 from feedwharf.sources.rows import schema_as_rows
 
-# A sketch of 2**14 buckets has a standard error of 0.8%.
-_SKETCH_BITS = 14
-
 
 def column_profile(frame: DataFrame) -> DataFrame:
     """Position, type, nulls, exact distinct values and longest text of every column.
@@ -50,48 +47,27 @@ def column_profile(frame: DataFrame) -> DataFrame:
     )
 
 
-def approximate_distinct_counts(frame: DataFrame) -> DataFrame:
-    """Each column's exact ``n_values`` and, from a HyperLogLog sketch, its ``approx_distinct``."""
-    measures = {}
-    for name in frame.columns:
-        # Hashing makes every type fit the sketch, which would also skip empty strings.
-        hashed = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        measures[name] = [
-            f"count({quoted(name)}) AS n_values",
-            f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS})) AS approx_distinct",
-        ]
-    return _measure_columns(frame, measures)
-
-
 def schema_violations(frame: DataFrame, target: T.StructType) -> DataFrame:
     """Tell for each field of a stricter schema whether the table's column would fit it.
 
     ``n_lossy`` counts the values that a cast to the field's type would change or refuse. A column
     passes without those, and without nulls if the field is required.
     """
-    measures = {}
+    verdicts = []
     for field in target:
         value, narrow = quoted(field.name), field.dataType.simpleString()
-        fits = f"try_cast({value} AS {narrow}) = {value}"
-        measures[field.name] = [
+        n_valid = f"count_if(try_cast({value} AS {narrow}) = {value})"
+        measures = [
             f"count(*) - count({value}) AS n_null",
-            f"count({value}) - count_if({fits}) AS n_lossy",
-            f"count_if({fits}) AS n_valid",
-            f"count_if({fits}) = count({value if field.nullable else '*'}) AS passes",
+            f"count({value}) - {n_valid} AS n_lossy",
+            f"{n_valid} AS n_valid",
+            f"{n_valid} = count({value if field.nullable else '*'}) AS passes",
         ]
-    return _measure_columns(frame, measures)
+        verdicts.append(F.struct(F.lit(field.name).alias("column_name"), *map(F.expr, measures)))
+    return frame.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
 def _cell_slot(field: T.StructField, slot_type: T.DataType) -> str:
     if field.dataType == slot_type:
         return quoted(field.name)
     return f"CAST(NULL AS {slot_type.simpleString()})"
-
-
-def _measure_columns(frame: DataFrame, measures: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Compute all aggregates together, and lay them out as one row per ``column_name``."""
-    rows = [
-        F.struct(F.lit(name).alias("column_name"), *map(F.expr, aggregates))
-        for name, aggregates in measures.items()
-    ]
-    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwharf.operators.joins import attach
-from feedwharf.sinks.files import store
-from feedwharf.storage import scratch_folder
+from feedwharf.sinks.files import store_interim
 
 _LINES_PER_BLOCK = 100_000
 
@@ -22,7 +21,7 @@ def find_redeliveries(lines: DataFrame) -> DataFrame:
     pieces, so no file is gathered in one task and no text is shuffled. Equal files are then
     grouped by digest and never compared in pairs.
     """
-    files = store(_digests(lines), f"{scratch_folder(lines.sparkSession)}/digests")
+    files = store_interim(_digests(lines))
     gapped = files.where("NOT is_numbered_through").select("file_name")
     if not gapped.isEmpty():
         renumbered = _renumber(lines.join(gapped, "file_name", "left_semi"))

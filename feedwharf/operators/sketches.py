@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from feedwharf.functions.text import quoted
+
+# A HyperLogLog sketch of 2**14 buckets has a standard error of 0.8%.
+_DISTINCT_SKETCH_BITS = 14
+_COUNTERS_PER_FREQUENT_VALUE = 30
+_MERGE_GROUPS = 100
+
 
 def group_quantiles(
     frame: DataFrame,
@@ -31,18 +39,49 @@ def group_quantiles(
 
 
 def frequent_values(frame: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values that make up at least ``min_share`` of a column's non-null ones, with ``n_rows``.
+    """The values that make up at least ``min_share`` of a column's non-null ones.
 
-    A Misra-Gries summary of about ``1 / min_share`` counters names candidates and misses no
-    frequent value. A second scan counts just those. The long tail is never shuffled.
+    One scan fills a Misra-Gries summary, so the long tail is never shuffled. No frequent value is
+    missed. ``approx_rows`` is never too low, and too high by at most a tenth of that share.
     """
-    values = frame.select(column).where(F.isnotnull(column))
-    # Spark keeps 1 / support counters, rounded down, hence a support a little under the share.
-    candidates = values.freqItems([column], support=0.9 * min_share).first()[0]
-    n_values = values.count()
+    n_frequent = math.ceil(1 / min_share)
+    n_counters = _COUNTERS_PER_FREQUENT_VALUE * n_frequent
+    partial = _by_merge_group(frame.where(F.isnotnull(quoted(column)))).agg(
+        F.count("*").alias("n_values"),
+        F.expr(f"approx_top_k_accumulate({quoted(column)}, {n_counters}) AS sketch"),
+    )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {2 * n_frequent})"
+    # Spark cannot combine zero sketches. Under a constant key, empty input gives no group at all.
     return (
-        values.where(F.col(column).isin(candidates))
-        .groupBy(column)
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") / n_values >= min_share)
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("n_values").alias("n_values"), F.expr(top).alias("top"))
+        .select("n_values", F.inline("top"))
+        .where(F.col("count") / F.col("n_values") >= min_share)
+        .select(F.col("item").alias(column), F.col("count").alias("approx_rows"))
     )
+
+
+def approximate_distinct_counts(frame: DataFrame) -> DataFrame:
+    """Each column's exact ``n_values`` and, from a HyperLogLog sketch, its ``approx_distinct``."""
+    partials, totals = [], []
+    for no, name in enumerate(frame.columns):
+        # Hashing makes every type fit the sketch, which would also skip empty strings.
+        hashed = F.when(F.isnotnull(quoted(name)), F.xxhash64(quoted(name)))
+        partials += [
+            F.count(quoted(name)).alias(f"n_{no}"),
+            F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS).alias(f"sketch_{no}"),
+        ]
+        totals.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.expr(f"coalesce(sum(n_{no}), 0) AS n_values"),
+                F.expr(f"hll_sketch_estimate(hll_union_agg(sketch_{no})) AS approx_distinct"),
+            )
+        )
+    merged = _by_merge_group(frame).agg(*partials).agg(F.array(*totals).alias("totals"))
+    return merged.select(F.inline("totals"))
+
+
+def _by_merge_group(frame: DataFrame) -> GroupedData:
+    """Group rows by their task, so that no single task has to merge the sketches of all others."""
+    return frame.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from feedwharf.feeds import Feed
 from feedwharf.functions.text import quoted
 from feedwharf.sources import records
-from feedwharf.sources.records import ParseMode, is_malformed, is_sound, is_unreadable, parse_lines
+from feedwharf.sources.records import ParseMode, is_malformed, is_unreadable, parse_lines
+
+
+def spoils_file() -> Column:
+    """Whether a parsed line makes a strict read refuse its file."""
+    return is_malformed() | is_unreadable()
 
 
 def file_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file: its ``line_tallies``, its ``first_bad_line`` and whether it is ``accepted``."""
     counts = [F.count_if(test).alias(name) for name, test in records.line_tallies().items()]
-    first_bad_line = F.min(F.when(_spoils_file(), F.col("line_no"))).alias("first_bad_line")
+    first_bad_line = F.min(F.when(spoils_file(), F.col("line_no"))).alias("first_bad_line")
     return (
         parse_lines(lines, feed)
         .groupBy("file_name")
@@ -31,7 +36,7 @@ def refused_files(lines: DataFrame, feed: Feed) -> DataFrame:
     first = F.min(F.struct(F.col("line_no").alias("first_bad_line"), "status", "line"))
     return (
         parse_lines(lines, feed)
-        .where(_spoils_file())
+        .where(spoils_file())
         .groupBy("file_name")
         .agg(first.alias("first"))
         .select("file_name", "first.*")
@@ -59,9 +64,30 @@ def rows_by_parse_mode(lines: DataFrame, feed: Feed) -> DataFrame:
     return file_verdicts(lines, feed).agg(F.array(*modes).alias("modes")).select(F.inline("modes"))
 
 
-def malformed_reason() -> Column:
-    """``broken`` or ``misfit`` for a malformed record, and null for a sound one."""
-    return F.when(is_malformed(), F.col("status"))
+def field_misfits(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per declared field that has misfits: how many, in how many files, and where they begin."""
+    misfits = parse_lines(lines, feed).where(F.col("status") == records.MISFIT)
+    if feed.is_json:
+        misfits = misfits.withColumn("_sent", F.from_json("line", "map<string, string>"))
+        sent = {name: F.col("_sent")[name] for name in feed.schema.names}
+    else:
+        names = [field.name for field in records.converted_fields(feed)]
+        sent = {name: F.col(quoted(records.text_column(name.lower()))) for name in names}
+    unread = [
+        F.when(text.isNotNull() & F.isnull(quoted(name.lower())), name)
+        for name, text in sent.items()
+    ]
+    return (
+        misfits.withColumn("field_name", F.explode(F.array(*unread)))
+        .where(F.isnotnull("field_name"))
+        .groupBy("field_name")
+        .agg(
+            F.count("*").alias("n_misfits"),
+            F.count_distinct("file_name").alias("n_files"),
+            F.min("line_id").alias("first_line_id"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )
 
 
 def rejection_reason(feed: Feed) -> Column:
@@ -69,7 +95,7 @@ def rejection_reason(feed: Feed) -> Column:
 
     Spark makes every field of a file nullable, so required fields have to be checked apart. The
     reason is the first that applies: ``field_count`` for broken CSV or ``syntax`` for broken JSON,
-    and then, field by field, ``bad_<column>`` or ``missing_<column>``.
+    then, field by field, ``bad_<column>`` or ``missing_<column>``, and last ``misfit``.
     """
     broken = F.col("status") == records.BROKEN
     reason = F.when(broken, "syntax" if feed.is_json else "field_count")
@@ -80,13 +106,9 @@ def rejection_reason(feed: Feed) -> Column:
             reason = reason.when(is_null & was_sent, f"bad_{column}")
         if not field.nullable:
             reason = reason.when(is_null, f"missing_{column}")
-    return reason.otherwise(malformed_reason())
+    return reason.when(is_malformed(), records.MISFIT)
 
 
 def complete_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """The archived lines that are sound and have a value in every required field."""
     return records.parse_records(lines, feed).where(rejection_reason(feed).isNull())
-
-
-def _spoils_file() -> Column:
-    return is_malformed() | is_unreadable()

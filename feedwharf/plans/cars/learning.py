@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwharf.models.classification import fit_class_chances
+from feedwharf.models.classification import fit_discriminant
 from feedwharf.models.clustering import add_segments
 from feedwharf.models.regression import fit_least_squares
 from feedwharf.sources.tables import read_table
@@ -35,16 +35,18 @@ def cars_mpg_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cars_origin_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn origins from the stored cars' measures and year, and predict them for the later batch."""
+    """Learn origins from the stored cars' measures and year, and predict the later batch's."""
     origins = F.lit(ORIGINS)
-    origin_no = F.nullif(F.array_position(origins, F.col("origin")), F.lit(0)) - 1
-    chances = fit_class_chances(
-        read_table(spark, data_dir, "cars"), origin_no, len(ORIGINS), [*MEASURES, "year(year)"]
+    model = fit_discriminant(
+        read_table(spark, data_dir, "cars"),
+        label=F.array_position(origins, F.col("origin")) - 1,
+        n_classes=len(ORIGINS),
+        # Measures vary in proportion to their size. A zero becomes null, as if it were unknown.
+        predictors=[*map(F.ln, MEASURES), F.year("year")],
     )
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     return (
-        read_table(spark, data_dir, "more_cars")
-        .withColumn("chances", chances)
+        model.add_chances(read_table(spark, data_dir, "more_cars"))
         .withColumn("predicted_origin", F.element_at(origins, likeliest))
         .drop("chances")
     )

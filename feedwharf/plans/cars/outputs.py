@@ -13,7 +13,7 @@ from feedwharf.concurrency import side_by_side
 from feedwharf.errors import OverwritesInputError, ReservedNameError, VerificationError
 from feedwharf.feeds import CARS
 from feedwharf.functions.measures import kilograms
-from feedwharf.operators.merge import upsert
+from feedwharf.operators.merge import classify_changes, has_key, upsert
 from feedwharf.operators.rows import union_by_name, union_labelled
 from feedwharf.plans.cars.tables import cars_union_all
 from feedwharf.plans.steps import sort_out_deliveries
@@ -72,9 +72,14 @@ def merge_cars(table: VersionedTable, batch: DataFrame, quarantine_path: str) ->
     A car is known by name and year, so rows that lack either go to quarantine. The table's earlier
     version stays readable during the merge and after it.
     """
-    is_identified = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CAR_KEY))
-    write_files(batch.where(~is_identified), quarantine_path, "parquet")
-    table.replace(upsert(table.read(), batch.where(is_identified).distinct(), CAR_KEY))
+    write_files(batch.where(~has_key(CAR_KEY)), quarantine_path, "parquet")
+    table.replace(upsert(table.read(), batch.where(has_key(CAR_KEY)).distinct(), CAR_KEY))
+
+
+def cars_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a merge: which rows of the later batch are new, revised, repeated or unidentified."""
+    stored, batch = (read_table(spark, data_dir, name) for name in ("cars", "more_cars"))
+    return classify_changes(stored, batch, CAR_KEY)
 
 
 def cars_save_modes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

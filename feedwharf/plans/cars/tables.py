@@ -15,7 +15,7 @@ from feedwharf.operators.columns import Expression
 from feedwharf.operators.profile import schema_violations
 from feedwharf.operators.sampling import stratified_sample
 from feedwharf.sources.records import sound_records
-from feedwharf.sources.tables import read_lines, read_table
+from feedwharf.sources.tables import read_lines_to_parse, read_table
 
 # The form in which cars are entered by hand: nothing may be missing, and measures are whole.
 STRICT_CARS = (
@@ -101,8 +101,8 @@ def cars_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def cars_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cars and the sound delivered ones, with the columns that deliveries have gained."""
     feed = CARS.with_extras(NEWER_FIELDS)
-    delivered = sound_records(read_lines(spark, data_dir, feed), feed).select(*feed.columns)
-    return rows.union_by_name(read_table(spark, data_dir, "cars"), delivered)
+    delivered = sound_records(read_lines_to_parse(spark, data_dir, feed), feed)
+    return rows.union_by_name(read_table(spark, data_dir, "cars"), delivered.select(*feed.columns))
 
 
 def cars_summary_by_origin_year(spark: SparkSession, data_dir: str) -> DataFrame:

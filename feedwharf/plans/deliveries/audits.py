@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.concurrency import side_by_side
-from feedwharf.feeds import ALL_FEEDS, Feed
-from feedwharf.operators.dialects import detect_date_patterns, field_drift
-from feedwharf.operators.manifest import audit_manifest, require_complete_delivery
+from feedwharf.feeds import ALL_FEEDS, KNOWN_DATE_PATTERNS, Feed
+from feedwharf.operators.dialects import detect_date_patterns, field_drift, line_ends
+from feedwharf.operators.manifest import audit_manifest, punctuality, require_complete_delivery
 from feedwharf.operators.redelivery import find_redeliveries
 from feedwharf.operators.rows import union_labelled
-from feedwharf.operators.verdicts import file_verdicts, rows_by_parse_mode
-from feedwharf.sources.tables import read_lines, read_table
-
-# The date patterns that senders are known to use, in order of preference.
-KNOWN_DATE_PATTERNS = ("yyyy-MM-dd", "dd-MM-yyyy", "d-MMM-yy", "dd MMM yy", "MMM d yyyy")
+from feedwharf.operators.verdicts import field_misfits, file_verdicts, rows_by_parse_mode
+from feedwharf.sources.tables import read_lines, read_lines_to_parse, read_table
 
 
 def input_manifest_audit(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
@@ -37,6 +34,11 @@ def input_manifest_audit(spark: SparkSession, data_dir: str, gate: bool = False)
     return audit
 
 
+def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per data set and month how reliably the expected files have kept their due dates."""
+    return punctuality(input_manifest_audit(spark, data_dir))
+
+
 def strict_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each file whether a strict read would accept it, and where it would first fail."""
     return _for_each_feed(spark, data_dir, file_verdicts)
@@ -47,6 +49,11 @@ def parse_mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_feed(spark, data_dir, rows_by_parse_mode)
 
 
+def misfits_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the fields whose values make records malformed, so that senders know what to fix."""
+    return _for_each_feed(spark, data_dir, field_misfits)
+
+
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that repeat an earlier one under another name, lest they be loaded twice."""
     return _for_each_feed(spark, data_dir, lambda lines, _: find_redeliveries(lines))
@@ -68,6 +75,11 @@ def file_date_patterns(
     )
 
 
+def text_file_line_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each text file's line ends by kind, to spot files that are mixed or may be cut off."""
+    return line_ends(read_table(spark, data_dir, "text_files"))
+
+
 def _for_each_feed(
     spark: SparkSession,
     data_dir: str,
@@ -75,7 +87,7 @@ def _for_each_feed(
     feeds: Sequence[Feed] = ALL_FEEDS,
 ) -> DataFrame:
     def report_on(feed: Feed) -> tuple[str, DataFrame]:
-        return feed.name, report(read_lines(spark, data_dir, feed), feed)
+        return feed.name, report(read_lines_to_parse(spark, data_dir, feed), feed)
 
     reports = side_by_side(spark, (partial(report_on, feed) for feed in feeds))
     return union_labelled(dict(reports), "dataset")

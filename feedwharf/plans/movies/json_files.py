@@ -16,7 +16,7 @@ from feedwharf.sources.inference import infer_json_schema, read_inferred_json
 from feedwharf.sources.landing import land_lines
 from feedwharf.sources.records import ParseMode, load_feed
 from feedwharf.sources.rows import schema_as_rows
-from feedwharf.sources.tables import read_lines
+from feedwharf.sources.tables import read_lines, read_lines_to_parse
 from feedwharf.storage import output_folder
 
 FILM_KEY = ("title", "release_date")
@@ -82,7 +82,7 @@ def movies_sampled_schema(
 
 def movies_release_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each release date by whichever known pattern it has. Nothing is guessed."""
-    lines = read_lines(spark, data_dir, MOVIES)
+    lines = read_lines_to_parse(spark, data_dir, MOVIES)
     dates = repair_dates(lines, MOVIES, "Release_Date", RELEASE_DATE_PATTERNS)
     return dates.withColumnRenamed("date", "release_date")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.functions.measures import is_well_rated
-from feedwharf.models.classification import fit_class_chances
+from feedwharf.models.classification import fit_category_shares, fit_discriminant
 from feedwharf.sources.tables import read_table
 
 
@@ -16,18 +16,16 @@ def movies_rating_classifier(
     """Give each newer film its chance of a rating above 6, as learnt from the older films."""
     movies = read_table(spark, data_dir, "movies")
     is_newer = F.col("release_date") >= F.lit(newer_from).cast("date")
-    chances = fit_class_chances(
-        movies.where(~is_newer),
-        label=is_well_rated(),
-        n_classes=2,
-        numbers=[
-            "rotten_tomatoes_rating",
-            "running_time_min",
-            # Amounts span orders of magnitude. Zero and negative ones become null, as if unknown.
-            "ln(production_budget)",
-            "ln(us_gross)",
-        ],
-        categories=["lower(trim(major_genre))"],
+    older = movies.where(~is_newer)
+    predictors = [
+        fit_category_shares(older, F.trim("major_genre"), is_well_rated()),
+        F.col("rotten_tomatoes_rating"),
+        F.col("running_time_min"),
+        # Amounts span orders of magnitude. Zero and negative ones become null, as if unknown.
+        F.ln("production_budget"),
+        F.ln("us_gross"),
+    ]
+    model = fit_discriminant(older, is_well_rated(), n_classes=2, predictors=predictors)
+    return model.add_chances(movies.where(is_newer)).select(
+        "title", "release_date", "imdb_rating", F.col("chances")[1].alias("p_good")
     )
-    p_good = chances[1].alias("p_good")
-    return movies.where(is_newer).select("title", "release_date", "imdb_rating", p_good)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from feedwharf.functions.measures import PROFIT_AMOUNTS, is_good_comedy, total_profit
 from feedwharf.operators.columns import derive_columns, fill_nulls, select_matching
-from feedwharf.operators.profile import approximate_distinct_counts, column_profile
+from feedwharf.operators.profile import column_profile
 from feedwharf.operators.ranking import top_rows, top_rows_per_group
 from feedwharf.operators.rows import keep_rows
+from feedwharf.operators.sketches import approximate_distinct_counts
 from feedwharf.sources.tables import read_table
 
 NULL_DEFAULTS = {"US_Gross": 0, "Worldwide_Gross": 0, "US_DVD_Sales": 0, "Major_Genre": "Unknown"}

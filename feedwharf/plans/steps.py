@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.feeds import Feed
-from feedwharf.operators.verdicts import rejection_reason
-from feedwharf.sinks.quarantine import SortedLines, admit_clean_files, sort_out
+from feedwharf.operators.verdicts import refused_files, rejection_reason
+from feedwharf.sinks.files import store
+from feedwharf.sinks.quarantine import SortedLines, split_by_outcome, store_by_outcome
 from feedwharf.sources.landing import land_lines
 from feedwharf.sources.records import parse_records
-from feedwharf.sources.tables import read_lines
+from feedwharf.sources.tables import read_lines, read_lines_to_parse
+
+log = logging.getLogger(__name__)
 
 # Where the jobs that work in two instalments divide their input, unless told otherwise.
 MID_YEAR = "2024-07-01"
@@ -29,17 +33,34 @@ def land_all_files(spark: SparkSession, data_dir: str, feed: Feed) -> str:
 
 
 def land_clean_files(spark: SparkSession, data_dir: str, feed: Feed, out: str) -> str:
-    """Lay out the deliveries without a bad line. The others are named in ``out/refused_files``."""
-    lines = read_lines(spark, data_dir, feed)
-    return land_lines(admit_clean_files(lines, feed, f"{out}/refused_files"), feed)
+    """Lay out the deliveries that a strict read accepts, and return their folder.
 
+    The table ``out/refused_files`` names each other file and its first bad line. Its stored size
+    tells Spark whether it may be broadcast. If not, adaptive execution splits the lines of a bulk
+    file between tasks.
+    """
+    report = f"{out}/refused_files"
+    refused = store(refused_files(read_lines_to_parse(spark, data_dir, feed), feed), report)
+    log.info("refused %s files are named in %s", feed.name, report)
+    clean_lines = read_lines(spark, data_dir, feed).join(refused, "file_name", "left_anti")
+    return land_lines(clean_lines, feed)
 
-def sort_out_deliveries(
+
+def store_deliveries(
     spark: SparkSession, data_dir: str, feed: Feed, out: str, keep: Sequence[str] = ()
-) -> SortedLines:
-    """Store a feed's valid records and its quarantine below ``out/deliveries``.
+) -> DataFrame:
+    """Store a feed's valid records and its quarantine below ``out/deliveries``, and return both.
 
-    ``keep`` names columns of the archive that the valid records need besides the feed's own.
+    ``keep`` names columns of the archive that the records need besides the feed's own.
     """
-    parsed = parse_records(read_lines(spark, data_dir, feed), feed)
-    return sort_out(parsed, [*feed.columns, *keep], rejection_reason(feed), f"{out}/deliveries")
+    parsed = parse_records(read_lines_to_parse(spark, data_dir, feed), feed)
+    columns = [*feed.columns, *keep]
+    return store_by_outcome(parsed, columns, rejection_reason(feed), f"{out}/deliveries")
+
+
+def sort_out_deliveries(
+    spark: SparkSession, data_dir: str, feed: Feed, out: str, keep: Sequence[str] = ()
+) -> SortedLines:
+    """``store_deliveries``, with valid records and quarantine as separate tables."""
+    stored = store_deliveries(spark, data_dir, feed, out, keep)
+    return split_by_outcome(stored, [*feed.columns, *keep])

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwharf.feeds import STOCKS
-from feedwharf.operators.prices import daily_trend, monthly_summary
+from feedwharf.operators.prices import daily_trend, faulty_quotes, monthly_summary
 from feedwharf.operators.sketches import frequent_values, group_quantiles
 from feedwharf.operators.verdicts import complete_records
-from feedwharf.sources.tables import read_lines, read_table
+from feedwharf.sources.tables import read_lines_to_parse, read_table
 
 USUAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -20,7 +20,7 @@ def stocks_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stocks_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise stored and delivered quotes by symbol and month, counting repeats once."""
-    delivered = complete_records(read_lines(spark, data_dir, STOCKS), STOCKS)
+    delivered = complete_records(read_lines_to_parse(spark, data_dir, STOCKS), STOCKS)
     stored = read_table(spark, data_dir, "stocks")
     return monthly_summary(stored.unionByName(delivered.select(*STOCKS.columns)))
 
@@ -37,9 +37,13 @@ def stocks_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.withColumnRenamed("n_values", "n_quotes")
 
 
+def stocks_faulty_quotes(spark: SparkSession, data_dir: str, factor: float = 20) -> DataFrame:
+    """List the quotes that look like errors of entry: zero, negative, or far off their month."""
+    return faulty_quotes(read_table(spark, data_dir, "stocks"), factor)
+
+
 def stocks_frequent_symbols(
     spark: SparkSession, data_dir: str, min_share: float = 0.01
 ) -> DataFrame:
     """The symbols that hold at least a given share of all quotes, and so would skew a layout."""
-    symbols = frequent_values(read_table(spark, data_dir, "stocks"), "symbol", min_share)
-    return symbols.withColumnRenamed("n_rows", "approx_rows")
+    return frequent_values(read_table(spark, data_dir, "stocks"), "symbol", min_share)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from enum import StrEnum
-from pathlib import PurePosixPath
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -80,6 +78,11 @@ def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def store_interim(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and keep it on shared storage, where no lost executor takes it."""
+    return store(frame, f"{storage.scratch_folder(frame.sparkSession)}/rows")
+
+
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace just those subfolders of a Parquet table for which ``frame`` has rows.
 
@@ -89,14 +92,9 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
     writer.parquet(path, "overwrite", list(partition_by), "snappy")
 
 
-def lies_within(location: str, folder: str) -> bool:
-    """Whether one qualified location is the other or lies below it."""
-    return PurePosixPath(location).is_relative_to(folder)
-
-
 def _reads_from(frame: DataFrame, path: str) -> bool:
     spark = frame.sparkSession
     if not storage.exists(spark, path):
         return False
     folder = storage.qualified(spark, path)
-    return any(lies_within(unquote(uri), folder) for uri in frame.inputFiles())
+    return any(storage.lies_within(file, folder) for file in storage.input_files(frame))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from feedwharf import storage
 from feedwharf.errors import OverwritesInputError, ReservedNameError
-from feedwharf.sinks.files import lies_within, write_files
+from feedwharf.sinks.files import write_files
 from feedwharf.sources.catalog import Catalog
 
 
@@ -36,7 +36,7 @@ class NamedOutputs:
         target = storage.qualified(spark, self.location(name))
         for input_name, dataset in self.inputs.datasets.items():
             source = storage.qualified(spark, dataset.location)
-            if lies_within(source, target) or lies_within(target, source):
+            if storage.lies_within(source, target) or storage.lies_within(target, source):
                 raise OverwritesInputError(f"{target} overlaps the input {input_name!r}")
         write_files(frame, target, file_format, **options)
         return target

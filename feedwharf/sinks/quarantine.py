@@ -1,20 +1,15 @@
-"""Set bad lines and bad files aside, where someone can look at them."""
+"""Set bad lines aside, where someone can look at them."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwharf.feeds import Feed
-from feedwharf.operators.verdicts import refused_files
 from feedwharf.sinks.files import store
 
-log = logging.getLogger(__name__)
-
 OUTCOME, ACCEPTED, QUARANTINE = "outcome", "accepted", "quarantine"
 PROVENANCE = ("line_id", "file_name", "line_no")
 
@@ -47,23 +42,12 @@ def split_by_outcome(stored: DataFrame, columns: Sequence[str]) -> SortedLines:
     )
 
 
-def sort_out(records: DataFrame, columns: Sequence[str], reason: Column, path: str) -> SortedLines:
+def store_by_outcome(
+    records: DataFrame, columns: Sequence[str], reason: Column, path: str
+) -> DataFrame:
     """Store parsed record lines in the folders ``outcome=accepted`` and ``outcome=quarantine``.
 
     A single write fills both, so each line is parsed once, nothing is cached, and neither folder
-    is published without the other.
-    """
-    stored = store(with_outcome(records, columns, reason), path, partition_by=[OUTCOME])
-    return split_by_outcome(stored, columns)
-
-
-def admit_clean_files(lines: DataFrame, feed: Feed, report_path: str) -> DataFrame:
-    """Keep the lines of the files that a strict read accepts, and report all other files.
-
-    The report is a Parquet table that names each refused file and its first bad line. Its stored
-    size tells Spark whether it may be broadcast. If not, adaptive execution splits the lines of a
-    bulk file between tasks.
+    is published without the other. Returns the content of both.
     """
-    refused = store(refused_files(lines, feed), report_path)
-    log.info("refused %s files are named in %s", feed.name, report_path)
-    return lines.join(refused, "file_name", "left_anti")
+    return store(with_outcome(records, columns, reason), path, partition_by=[OUTCOME])

@@ -1,4 +1,4 @@
--- The rows of raw_lines with is_record, is_sound and a map of their fitting values as text.
+-- The rows of raw_lines with is_record, is_sound, misfit_names and a map of their fitting values.
 -- declared(name, type) lists the fields; the type of a date is its pattern.
 WITH objects AS (
     -- include sources/json_lines.sql
@@ -25,12 +25,13 @@ gathered AS (
     SELECT
         line_id,
         map_from_entries(list((name, fitting))) AS field,
-        bool_or(fitting IS NULL) AS has_misfit
+        list(name) FILTER (fitting IS NULL) AS misfit_names
     FROM checked
     GROUP BY line_id
 )
 SELECT
     line_id, file_name, line_no, landed_at, line, is_record,
-    is_object AND has_misfit IS NOT TRUE AS is_sound,
+    is_object AND misfit_names IS NULL AS is_sound,
+    misfit_names,
     field
 FROM objects LEFT JOIN gathered USING (line_id)

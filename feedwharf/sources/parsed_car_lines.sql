@@ -1,10 +1,7 @@
 -- The rows of car_lines with is_record, is_sound, in_clean_file and the car columns.
 WITH raw_lines AS (FROM car_lines),
-declared(name, type) AS (
-    VALUES
-        ('Name', 'string'), ('Miles_per_Gallon', 'fraction'), ('Cylinders', 'bigint'),
-        ('Displacement', 'fraction'), ('Horsepower', 'bigint'), ('Weight_in_lbs', 'bigint'),
-        ('Acceleration', 'fraction'), ('Year', 'yyyy-MM-dd'), ('Origin', 'string')
+declared AS (
+    -- include sources/car_fields.sql
 )
 SELECT
     * EXCLUDE (field),

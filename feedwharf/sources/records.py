@@ -48,6 +48,10 @@ class ParseMode(StrEnum):
     DROP_MALFORMED = "drop_malformed"
     FAIL_FAST = "fail_fast"
 
+    @property
+    def spark_name(self) -> str:
+        return self.value.replace("_", "")
+
 
 def is_sound() -> Column:
     return F.col("status") == SOUND

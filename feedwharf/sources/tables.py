@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwharf import storage
 from feedwharf.feeds import Feed
 from feedwharf.sources.catalog import Catalog, FileDataset
+from feedwharf.sources.files import read_files
 
 # The table that archives the delivered lines of each feed.
 LINE_TABLES = {"cars": "car_lines", "movies": "movie_lines", "stocks": "stock_lines"}
@@ -24,6 +26,10 @@ REGISTERED_INPUTS = {
     "text.txt": "text_files",
 }
 
+# The usual size of a Parquet row group, and the least Parquet that is worth a task of its own.
+_BYTES_PER_ROW_GROUP = 128 * 2**20
+_LEAST_BYTES_PER_TASK = 2**18
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -37,9 +43,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_for_all_cores(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """Read a table for work that is costly per row, such as parsing or compressing.
+
+    A row group cannot be split between tasks, so a table of very few would leave most cores idle.
+    Only such a table is shuffled. Any larger one is read as it lies.
+    """
+    path = table_path(data_dir, name)
+    table = read_files(spark, path, "parquet", schema)
+    n_files, n_bytes = storage.usage(spark, path)
+    n_splits = max(n_files, n_bytes / _BYTES_PER_ROW_GROUP)
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _LEAST_BYTES_PER_TASK)
+    return table.repartition(n_tasks) if n_tasks > 2 * n_splits else table
+
+
 def read_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The archive of a feed's delivered lines."""
-    return spark.read.parquet(lines_path(data_dir, feed))
+    """The archive of a feed's delivered lines, as it lies."""
+    return read_files(spark, lines_path(data_dir, feed), "parquet", LINE_SCHEMA)
+
+
+def read_lines_to_parse(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The archive of a feed's delivered lines, in enough pieces for all cores to parse it."""
+    return read_for_all_cores(spark, data_dir, LINE_TABLES[feed.name], LINE_SCHEMA)
 
 
 def input_catalog(data_dir: str) -> Catalog:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from pathlib import PurePosixPath
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedwharf.errors import ConfigurationError, MissingLocationError
 
@@ -16,6 +19,11 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class Usage(NamedTuple):
+    n_files: int
+    n_bytes: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives each of them."""
     context = spark.sparkContext
@@ -62,10 +70,22 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def lies_within(location: str, folder: str) -> bool:
+    """Whether one qualified location is the other or lies below it."""
+    return PurePosixPath(location).is_relative_to(folder)
+
+
+def usage(spark: SparkSession, location: str) -> Usage:
+    """How many files there are at or below a location, and their total size."""
     file_system, path = _locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    summary = file_system.getContentSummary(path)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """The locations that ``frame`` reads. ``DataFrame.inputFiles`` would fetch them one by one."""
+    listed = frame.sparkSession._jvm.java.util.Arrays.toString(frame._jdf.inputFiles())
+    return [unquote(uri) for uri in listed[1:-1].split(", ") if uri]
 
 
 def count_matches(spark: SparkSession, glob: str) -> int:

@@ -6,10 +6,8 @@ import re
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,6 +18,7 @@ from feedwharf.sinks.files import write_files
 BYTES_PER_BATCH = 256 * 2**30
 
 _MOST_FILES_BEFORE_STOP = 100
+_LEAST_BYTES_PER_PIECE = 2**20
 
 
 class _Inbox(NamedTuple):
@@ -78,20 +77,20 @@ def replay(
 
 def _inbox(spark: SparkSession, path: str, pieces_folder: str) -> _Inbox:
     table = spark.read.parquet(path)
-    if len(table.inputFiles()) < 2:
+    if len(storage.input_files(table)) < 2:
+        table = _cut_into_pieces(table, storage.usage(spark, path).n_bytes, pieces_folder)
         path = pieces_folder
-        if not storage.exists(spark, f"{path}/_COMPLETE"):
-            _cut_into_pieces(table, path)
-            storage.publish_note(spark, f"{path}/_COMPLETE", "")
-        table = spark.read.schema(table.schema).parquet(path)
-    names = sorted(unquote(uri.rpartition("/")[2]) for uri in table.inputFiles())
+    names = sorted(file.rpartition("/")[2] for file in storage.input_files(table))
     early = names[: min((len(names) + 1) // 2, _MOST_FILES_BEFORE_STOP)]
     escaped = [re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) for name in early]
     return _Inbox(path, table.schema, "{" + ",".join(escaped) + "}")
 
 
-def _cut_into_pieces(table: DataFrame, folder: str) -> None:
-    """Copy a table without a shuffle, so that its largest task writes two files."""
-    sizes = table.groupBy(F.spark_partition_id()).count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    write_files(table, folder, "parquet", maxRecordsPerFile=(largest + 1) // 2)
+def _cut_into_pieces(table: DataFrame, n_bytes: int, folder: str) -> DataFrame:
+    """Copy a table to several files, unless an earlier call has. Returns the copy."""
+    spark = table.sparkSession
+    if not storage.exists(spark, f"{folder}/_COMPLETE"):
+        n_pieces = min(n_bytes // _LEAST_BYTES_PER_PIECE, 2 * spark.sparkContext.defaultParallelism)
+        write_files(table.repartition(max(n_pieces, 2)), folder, "parquet")
+        storage.publish_note(spark, f"{folder}/_COMPLETE", "")
+    return spark.read.schema(table.schema).parquet(folder)
