@@ -83,9 +83,8 @@ def usage(spark: SparkSession, location: str) -> Usage:
 
 
 def input_files(frame: DataFrame) -> list[str]:
-    """The locations that ``frame`` reads. ``DataFrame.inputFiles`` would fetch them one by one."""
-    listed = frame.sparkSession._jvm.java.util.Arrays.toString(frame._jdf.inputFiles())
-    return [unquote(uri) for uri in listed[1:-1].split(", ") if uri]
+    """The locations that ``frame`` reads, in the form that ``qualified`` gives."""
+    return [unquote(uri) for uri in frame.inputFiles()]
 
 
 def count_matches(spark: SparkSession, glob: str) -> int:
