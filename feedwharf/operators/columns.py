@@ -30,10 +30,9 @@ def select_columns(frame: DataFrame, wanted: Iterable[Expression]) -> DataFrame:
     """
     chosen = []
     for item in wanted:
-        name = _spelling(frame, item) if isinstance(item, str) else None
+        name = _column_meant(frame, item)
         chosen.append(as_column(item if name is None else quoted(name)))
-    projected = frame.select(*chosen)
-    return projected.toDF(*(_spelling(frame, name) or name for name in projected.columns))
+    return frame.select(*chosen)
 
 
 def select_matching(frame: DataFrame, pattern: str) -> DataFrame:
@@ -102,6 +101,15 @@ def evaluate_together(frame: DataFrame, except_for: Sequence[str] = ()) -> DataF
     return frame.selectExpr(*map(quoted, except_for), f"inline(array(struct({together})))")
 
 
+def _column_meant(frame: DataFrame, item: Expression) -> str | None:
+    """The table's column that ``item`` names or merely refers to, if there is one."""
+    if isinstance(item, str) and (name := _spelling(frame, item)):
+        return name
+    alone = frame.select(as_column(item))
+    name = _spelling(frame, alone.columns[0]) if len(alone.columns) == 1 else None
+    return name if name and alone.sameSemantics(frame.selectExpr(quoted(name))) else None
+
+
 def _spelling(frame: DataFrame, name: str) -> str | None:
     if name in frame.columns:
         return name

@@ -41,9 +41,10 @@ def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or not member.__module__.startswith(plans.__name__):
         return False
     signature = inspect.signature(member)
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
     return (
         not member.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and required == ["spark", "data_dir"]
         and signature.return_annotation in (DataFrame, "DataFrame")
     )
 

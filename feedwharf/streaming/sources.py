@@ -8,6 +8,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,9 @@ BYTES_PER_BATCH = 256 * 2**30
 _MOST_FILES_BEFORE_STOP = 100
 _LEAST_BYTES_PER_PIECE = 2**20
 
+# A stream takes a file name with such a character for a pattern, and reads other files once more.
+_GLOB_CHARACTER = r"[\\{}\[\]*?]"
+
 
 class _Inbox(NamedTuple):
     folder: str
@@ -36,12 +40,16 @@ def follow_folder(
 ) -> DataFrame:
     """A stream of the rows of the Parquet files that are in a folder or appear there later.
 
-    ``file_names`` is a glob pattern. No file is skipped for being old.
+    ``file_names`` is a glob pattern. No file is skipped for being old. A file whose own name looks
+    like a pattern stops the stream, since it would double rows.
     """
     reader = spark.readStream.schema(schema).options(
         pathGlobFilter=file_names, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
     )
-    return reader.parquet(folder)
+    name = F.url_decode("_metadata.file_name")
+    refusal = F.raise_error(F.concat(F.lit("Rename the file to stream it: "), name))
+    is_usable = F.when(name.rlike(_GLOB_CHARACTER), refusal).otherwise(True)
+    return reader.parquet(folder).where(is_usable)
 
 
 def replay(
@@ -56,8 +64,8 @@ def replay(
     first sitting sees some of the files. The second resumes from the checkpoint and sees all.
 
     A table of several files is streamed where it lies. A stream takes files whole, so a table of
-    one file is first cut into pieces in ``work_folder``. A later call finds them there and adds
-    nothing.
+    one file is first cut into pieces in ``work_folder``, as is one with unusable file names. A
+    later call finds the pieces there and adds nothing.
     """
     inboxes = side_by_side(
         spark,
@@ -77,13 +85,17 @@ def replay(
 
 def _inbox(spark: SparkSession, path: str, pieces_folder: str) -> _Inbox:
     table = spark.read.parquet(path)
-    if len(storage.input_files(table)) < 2:
-        table = _cut_into_pieces(table, storage.usage(spark, path).n_bytes, pieces_folder)
-        path = pieces_folder
-    names = sorted(file.rpartition("/")[2] for file in storage.input_files(table))
+    names = _file_names(table)
+    if len(names) < 2 or any(re.search(_GLOB_CHARACTER, name) for name in names):
+        pieces = _cut_into_pieces(table, storage.usage(spark, path).n_bytes, pieces_folder)
+        path, names = pieces_folder, _file_names(pieces)
     early = names[: min((len(names) + 1) // 2, _MOST_FILES_BEFORE_STOP)]
-    escaped = [re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) for name in early]
-    return _Inbox(path, table.schema, "{" + ",".join(escaped) + "}")
+    choices = ",".join(name.replace(",", r"\,") for name in early)
+    return _Inbox(path, table.schema, f"{{{choices}}}")
+
+
+def _file_names(table: DataFrame) -> list[str]:
+    return sorted(file.rpartition("/")[2] for file in storage.input_files(table))
 
 
 def _cut_into_pieces(table: DataFrame, n_bytes: int, folder: str) -> DataFrame:
