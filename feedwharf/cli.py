@@ -9,21 +9,26 @@ import logging
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from feedwharf.database import Database
+from feedwharf.database import Database, default_database
 from feedwharf.errors import FeedwharfError
 from feedwharf.feeds import ALL_FEEDS
-from feedwharf.operators.columns import select_columns
+from feedwharf.modes import ParseMode, SaveMode
+from feedwharf.operators.columns import require_columns, select_columns
 from feedwharf.operators.rows import Preview, keep_rows
 from feedwharf.operators.verdicts import file_verdicts
 from feedwharf.plans.deliveries.routine import PARTS, data_sources_run
 from feedwharf.plans.index import all_jobs
 from feedwharf.session import build_session
-from feedwharf.sinks.files import SaveMode, write_files
+from feedwharf.sinks.files import store_interim, write_files
+from feedwharf.sinks.jdbc import replace_database_table
 from feedwharf.sources.archive import archive_new_files
 from feedwharf.sources.files import read_files
-from feedwharf.sources.records import ParseMode, load_feed
+from feedwharf.sources.jdbc import read_database_table
+from feedwharf.sources.records import load_feed
 from feedwharf.sources.tables import lines_path
 
 PASSWORD_VARIABLE = "FEEDWHARF_JDBC_PASSWORD"
@@ -43,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(master=args.master, jars=args.jar, settings=dict(args.conf))
     try:
         _present(args.compute(spark, args), args)
-    except FeedwharfError as error:
+    except (FeedwharfError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -76,6 +81,18 @@ def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         options.setdefault("mode", args.mode.spark_name)
         rows = read_files(spark, args.path, args.format, args.schema, **options)
+    return _narrow(rows, args)
+
+
+def _read_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    database = _database(args) or default_database(spark)
+    rows = read_database_table(spark, database, args.table, args.split_by)
+    if args.schema:
+        rows = require_columns(rows, StructType.fromDDL(args.schema))
+    return _narrow(rows, args)
+
+
+def _narrow(rows: DataFrame, args: argparse.Namespace) -> DataFrame:
     rows = select_columns(keep_rows(rows, *args.where), args.select or ["*"])
     return rows.distinct() if args.distinct else rows
 
@@ -85,6 +102,10 @@ def _present(result: DataFrame, args: argparse.Namespace) -> None:
         result.printSchema()
     if args.save:
         write_files(result, args.save, args.save_format, args.save_mode, **dict(args.save_option))
+    elif args.replace_table:
+        database = _database(args) or default_database(result.sparkSession)
+        # The result is stored first, since it may come from the very table that it replaces.
+        replace_database_table(store_interim(result), database, args.replace_table)
     elif args.count:
         print(result.count())
     else:
@@ -145,7 +166,8 @@ def _build_parser() -> argparse.ArgumentParser:
     archive.add_argument("--data-dir", required=True, help="the folder of the input tables")
     archive.set_defaults(compute=_archive)
 
-    read = commands.add_parser("read", parents=[common], help="look at or convert any files")
+    for_readers = [_narrowing_arguments(), common]
+    read = commands.add_parser("read", parents=for_readers, help="look at or convert any files")
     read.add_argument("path")
     read.add_argument("--feed", choices=_FEEDS, help="use its format and schema, not those below")
     read.add_argument("--format", help="json, csv, text or, by default, parquet")
@@ -154,10 +176,13 @@ def _build_parser() -> argparse.ArgumentParser:
         "--mode", type=ParseMode, choices=list(ParseMode), default=ParseMode.PERMISSIVE
     )
     _add_pairs(read, "--option", "an option of Spark's reader")
-    read.add_argument("--where", action="append", default=[], help="a condition as SQL text")
-    read.add_argument("--select", action="append", help="a column name or SQL expression")
-    read.add_argument("--distinct", action="store_true", help="leave out repeated rows")
     read.set_defaults(compute=_read)
+
+    table = commands.add_parser("table", parents=for_readers, help="read a database table")
+    table.add_argument("table")
+    table.add_argument("--split-by", help="an integer column by which to read in parallel")
+    table.add_argument("--schema", help="columns that must be there, such as 'emp_no bigint'")
+    table.set_defaults(compute=_read_table)
     return parser
 
 
@@ -165,10 +190,14 @@ def _job_arguments() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--data-dir", required=True, help="the folder of the input tables")
     parser.add_argument("--out-dir", help="for outputs; a new folder on shared storage if omitted")
-    parser.add_argument("--jdbc-url", help="the address of the database")
-    parser.add_argument("--jdbc-driver", help="the JDBC driver class")
-    parser.add_argument("--jdbc-user", help=f"the password is read from ${PASSWORD_VARIABLE}")
-    parser.add_argument("--jdbc-schema", help="the database schema that holds the tables")
+    return parser
+
+
+def _narrowing_arguments() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--where", action="append", default=[], help="a condition as SQL text")
+    parser.add_argument("--select", action="append", help="a column name or SQL expression")
+    parser.add_argument("--distinct", action="store_true", help="leave out repeated rows")
     return parser
 
 
@@ -177,6 +206,10 @@ def _common_arguments() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the cluster, unless spark-submit names it")
     parser.add_argument("--jar", action="append", default=[], help="a jar for all executors")
     _add_pairs(parser, "--conf", "a Spark setting")
+    parser.add_argument("--jdbc-url", help="the address of the database")
+    parser.add_argument("--jdbc-driver", help="the JDBC driver class")
+    parser.add_argument("--jdbc-user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+    parser.add_argument("--jdbc-schema", help="the database schema that holds the tables")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
     parser.add_argument("--full", action="store_true", help="don't shorten long values")
     parser.add_argument("--vertical", action="store_true", help="print one field per line")
@@ -184,6 +217,7 @@ def _common_arguments() -> argparse.ArgumentParser:
     instead = parser.add_mutually_exclusive_group()
     instead.add_argument("--count", action="store_true", help="print only the number of rows")
     instead.add_argument("--save", metavar="PATH", help="write the whole result to a folder")
+    instead.add_argument("--replace-table", metavar="NAME", help="write it to a database table")
     parser.add_argument("--save-format", help="json, csv, text or, by default, parquet")
     parser.add_argument(
         "--save-mode", type=SaveMode, choices=list(SaveMode), default=SaveMode.ERROR_IF_EXISTS

@@ -15,6 +15,9 @@ SETTING_PREFIX = "spark.feedwharf.jdbc."
 
 _DERBY_CLASS = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
+# The embedded database ends with its process, so it needn't wait for the disk.
+_DERBY_SETTINGS = {"derby.system.durability": "test", "derby.storage.pageCacheSize": "4000"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -86,7 +89,8 @@ def _embedded_url(spark: SparkSession) -> str:
     if scheme != "file":
         return "jdbc:derby:memory:feedwharf;create=true"
     properties = spark._jvm.System.getProperties()
-    properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+    for key, value in {**_DERBY_SETTINGS, "derby.stream.error.file": f"{folder}/derby.log"}.items():
+        properties.putIfAbsent(key, value)
     return f"jdbc:derby:{folder}/database;create=true"
 
 

@@ -161,4 +161,4 @@ FREE_TEXT_CSV: Options = {
 MOVIES_TSV = replace(
     MOVIES, file_format="csv", date_pattern="dd MMM yy", options={**FREE_TEXT_CSV, "sep": "\t"}
 )
-STOCKS_EXPORT = STOCKS.with_options(**FREE_TEXT_CSV)
+STOCKS_EXPORT = STOCKS.with_options(**FREE_TEXT_CSV).with_options(maxRecordsPerFile=5_000_000)

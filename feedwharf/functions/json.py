@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,16 @@ _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _RESPELT_NUMBER = r"(?:0|-?\d+\.\d+(?:E-?\d+)?)"
 
+# The types of a variant that settle the kind of a JSON value.
+_KINDS = {
+    "STRING": "string",
+    "BIGINT": "integer",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def is_json_object(line: Column, single_quotes: bool = True) -> Column:
     """Whether a line that isn't blank is one JSON object. Only its syntax is looked at."""
@@ -33,19 +44,12 @@ def value_kind(value: Column, line: Column, field_name: Column) -> Column:
     The kinds are null, boolean, integer, number, string, array and object. A variant holds very
     long integers as it holds fractions, so for such numbers alone the line is read once more.
     """
-    stored_as = F.schema_of_variant(value)
+    stored_as = F.substring_index(F.schema_of_variant(value), "<", 1)
+    kinds = F.create_map(*map(F.lit, chain.from_iterable(_KINDS.items())))
     numeral = F.from_json(line, "map<string, string>")[field_name]
     is_long_integer = (F.abs(value.try_cast("double")) >= 2.0**63) & numeral.rlike(r"\A-?\d+\z")
-    return (
-        F.when(value.isNull() | (stored_as == "VOID"), "null")
-        .when(stored_as == "STRING", "string")
-        .when(stored_as == "BIGINT", "integer")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as.startswith("ARRAY"), "array")
-        .when(stored_as.startswith("OBJECT"), "object")
-        .when(is_long_integer, "integer")
-        .otherwise("number")
-    )
+    other_kind = F.when(value.isNull(), "null").when(is_long_integer, "integer").otherwise("number")
+    return F.coalesce(kinds[stored_as], other_kind)
 
 
 def may_hold_respelt_number(texts: Sequence[str]) -> Column:

@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedwharf.functions.digests import digest
 from feedwharf.functions.text import quoted
 from feedwharf.operators.rows import union_by_position
 from feedwharf.sources.rows import from_rows
 
 
 class _Fingerprint(NamedTuple):
-    """Sums of two 64-bit hashes over all rows, so that neither order nor partitioning matters."""
-
     n_rows: int = 0
-    first_sum: Decimal = Decimal()
-    second_sum: Decimal = Decimal()
+    digest: Row | None = None
 
 
 def differing_records(source: DataFrame, copies: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -58,10 +55,7 @@ def difference_counts(source: DataFrame, copies: Mapping[str, DataFrame], label:
 
 def _fingerprints(source: DataFrame, copies: Mapping[str, DataFrame]) -> list[_Fingerprint]:
     """The fingerprint of the source, and then that of each copy."""
-    # Spark's hashes skip nulls, so without the flags a value could change columns unnoticed.
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, source.columns))
-    sums = [F.expr(f"sum(CAST(xxhash64({seed}, {cells}) AS decimal(28, 0)))") for seed in (1, 2)]
-    per_side = _stack(source, copies).groupBy("_side").agg(F.count("*"), *sums)
+    per_side = _stack(source, copies).groupBy("_side").agg(F.count("*"), digest(source.columns))
     found = {side: _Fingerprint(*totals) for side, *totals in per_side.collect()}
     return [found.get(side, _Fingerprint()) for side in range(1 + len(copies))]
 

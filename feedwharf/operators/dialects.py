@@ -13,7 +13,7 @@ from feedwharf.feeds import Feed
 from feedwharf.functions.dates import parse_date
 from feedwharf.functions.json import is_json_object, json_fields, value_kind
 from feedwharf.functions.text import is_blank, quoted
-from feedwharf.operators.joins import attach
+from feedwharf.operators.joins import attach_summary
 from feedwharf.operators.verdicts import spoils_file
 from feedwharf.sinks.files import store_interim
 from feedwharf.sources.records import is_sound, parse_lines, sound_records
@@ -122,7 +122,7 @@ def load_by_own_date_pattern(
     )
     own_reading = [F.when(F.col("date_pattern") == each, day) for each, day in readings.items()]
     return (
-        attach(parsed.where(is_sound()), accepted, ["file_name"])
+        attach_summary(parsed.where(is_sound()), accepted, ["file_name"])
         .withColumn(column, F.coalesce(*own_reading))
         .select("file_name", "date_pattern", *map(quoted, feed.columns))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions.text import quoted
+from feedwharf.sinks.files import store_interim
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,6 +32,15 @@ def attach(
     return _join(rows, per_key, keys, how)
 
 
+def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``attach`` for a summary of the rows themselves, which tends to be far smaller than they are.
+
+    Spark would take it to be nearly as large, and shuffle all rows before it learns better. So the
+    summary is stored first: its size on disk decides whether it is broadcast.
+    """
+    return attach(rows, store_interim(summary), keys)
+
+
 def _join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same_key = [F.equal_null(quoted(key), alias) for key, alias in aliases.items()]

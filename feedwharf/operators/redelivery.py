@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwharf.functions.digests import digest
 from feedwharf.operators.joins import attach
 from feedwharf.sinks.files import store_interim
 
 _LINES_PER_BLOCK = 100_000
 
 
-def find_redeliveries(lines: DataFrame) -> DataFrame:
+def find_redeliveries(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each file whose lines are those of an earlier one: its ``original_file`` and ``n_lines``.
 
-    Of equal files, the original is the first to land, and then the first by name. A file with an
-    unreadable line equals no other.
+    Files are compared only if they agree in the columns ``within``. Of equal files, the original
+    is the first to land, and then the first by name. A file with an unreadable line equals no
+    other.
 
-    A file's digest is the sum of the SHA-256 hashes of its numbered lines. Sums can be built in
-    pieces, so no file is gathered in one task and no text is shuffled. Equal files are then
-    grouped by digest and never compared in pairs.
+    A file is known by the digest of its numbered lines. That can be built in pieces, so no file is
+    gathered in one task and no text is shuffled. Equal files are then grouped by digest and never
+    compared in pairs.
     """
-    files = store_interim(_digests(lines))
-    gapped = files.where("NOT is_numbered_through").select("file_name")
+    file = [*within, "file_name"]
+    files = store_interim(_digests(lines, file))
+    gapped = files.where("NOT is_numbered_through").select(*file)
     if not gapped.isEmpty():
-        renumbered = _renumber(lines.join(gapped, "file_name", "left_semi"))
-        files = files.where("is_numbered_through").union(_digests(renumbered))
+        renumbered = _renumber(lines.join(gapped, file, "left_semi"), file)
+        files = store_interim(files.where("is_numbered_through").union(_digests(renumbered, file)))
 
-    content = ["n_lines", "digest_high", "digest_low"]
+    content = [*within, "n_lines", "digest"]
     first = F.min(F.struct("first_landed_at", "file_name"))["file_name"]
     originals = (
         files.groupBy(*content)
@@ -37,21 +42,16 @@ def find_redeliveries(lines: DataFrame) -> DataFrame:
     return (
         attach(files, originals, content)
         .where("file_name != original_file")
-        .select("file_name", "original_file", "n_lines")
+        .select(*file, "original_file", "n_lines")
     )
 
 
-def _digests(lines: DataFrame) -> DataFrame:
-    """One row per fully readable file, with a digest of 128 bits in two halves."""
-    halves = [
-        F.sum(F.conv(F.substring("hash", start, 16), 16, 10).cast("decimal(28, 0)")).alias(name)
-        for name, start in (("digest_high", 1), ("digest_low", 17))
-    ]
+def _digests(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """One row per fully readable file."""
     return (
-        lines.withColumn("hash", F.sha2(F.concat_ws(":", "line_no", "line"), 256))
-        .groupBy("file_name")
+        lines.groupBy(*file)
         .agg(
-            *halves,
+            digest(["line_no", "line"]).alias("digest"),
             F.count("*").alias("n_lines"),
             F.min("landed_at").alias("first_landed_at"),
             F.expr("count(line) = count(*) AS is_readable"),
@@ -61,11 +61,11 @@ def _digests(lines: DataFrame) -> DataFrame:
     )
 
 
-def _renumber(lines: DataFrame) -> DataFrame:
+def _renumber(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     """Number each file's lines 1, 2, 3 in their present order, sorting one block at a time."""
-    block = ["file_name", "block"]
+    block = [*file, "block"]
     blocked = lines.withColumn("block", F.expr(f"line_no DIV {_LINES_PER_BLOCK}"))
-    up_to_block = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
+    up_to_block = F.sum("count").over(Window.partitionBy(*file).orderBy("block"))
     offsets = blocked.groupBy(*block).count().withColumn("offset", up_to_block - F.col("count"))
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("line_no", "line_id"))
     return attach(blocked, offsets, block).withColumn("line_no", F.col("offset") + in_block)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from feedwharf.feeds import Feed
 from feedwharf.functions.text import quoted
+from feedwharf.modes import ParseMode
 from feedwharf.sources import records
-from feedwharf.sources.records import ParseMode, is_malformed, is_unreadable, parse_lines
+from feedwharf.sources.records import is_malformed, is_unreadable, parse_lines
 
 
 def spoils_file() -> Column:

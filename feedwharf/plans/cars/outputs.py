@@ -13,11 +13,12 @@ from feedwharf.concurrency import side_by_side
 from feedwharf.errors import OverwritesInputError, ReservedNameError, VerificationError
 from feedwharf.feeds import CARS
 from feedwharf.functions.measures import kilograms
+from feedwharf.modes import SaveMode
 from feedwharf.operators.merge import classify_changes, has_key, upsert
 from feedwharf.operators.rows import union_by_name, union_labelled
 from feedwharf.plans.cars.tables import cars_union_all
 from feedwharf.plans.steps import sort_out_deliveries
-from feedwharf.sinks.files import SaveMode, store, write_files
+from feedwharf.sinks.files import store, write_files
 from feedwharf.sinks.named import NamedOutputs
 from feedwharf.sinks.versioned import VersionedTable
 from feedwharf.sources.files import read_files

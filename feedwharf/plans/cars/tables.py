@@ -32,7 +32,9 @@ STRICT_CARS = (
 )
 
 # Fields that later deliveries have gained.
-NEWER_FIELDS = T.StructType().add("Body_Style", "string").add("Doors", "long").add("Turbo", "boolean")
+NEWER_FIELDS = (
+    T.StructType().add("Body_Style", "string").add("Doors", "long").add("Turbo", "boolean")
+)
 
 OVERVIEW_COLUMNS = ("Name", "Acceleration", "Origin", "Miles_per_Gallon", "Displacement")
 
@@ -99,7 +101,7 @@ def cars_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cars_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cars and the sound delivered ones, with the columns that deliveries have gained."""
+    """Stored cars and sound delivered ones, with the columns that deliveries have gained."""
     feed = CARS.with_extras(NEWER_FIELDS)
     delivered = sound_records(read_lines_to_parse(spark, data_dir, feed), feed)
     return rows.union_by_name(read_table(spark, data_dir, "cars"), delivered.select(*feed.columns))

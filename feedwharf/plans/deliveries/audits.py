@@ -56,7 +56,8 @@ def misfits_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that repeat an earlier one under another name, lest they be loaded twice."""
-    return _for_each_feed(spark, data_dir, lambda lines, _: find_redeliveries(lines))
+    archives = {feed.name: read_lines(spark, data_dir, feed) for feed in ALL_FEEDS}
+    return find_redeliveries(union_labelled(archives, "dataset"), within=["dataset"])
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

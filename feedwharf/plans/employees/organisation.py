@@ -9,6 +9,6 @@ from feedwharf.sources.tables import read_table
 
 
 def employees_reporting_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee's topmost manager and distance from them, or a flag if the chain is a circle."""
+    """Each employee's topmost manager and distance from them, or a flag for a circular chain."""
     chains = trace_to_top(read_table(spark, data_dir, "employees"), "emp_no", "manager_no")
     return chains.withColumnRenamed("top", "top_no")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwharf.feeds import MOVIES
 from feedwharf.functions.measures import PROFIT_AMOUNTS, is_good_comedy, total_profit
+from feedwharf.modes import ParseMode
 from feedwharf.operators.columns import fill_nulls
 from feedwharf.operators.dialects import repair_dates
 from feedwharf.operators.merge import DELIVERY_ORDER, latest_per_key
@@ -14,7 +15,7 @@ from feedwharf.plans import steps
 from feedwharf.sinks.versioned import MergedTable
 from feedwharf.sources.inference import infer_json_schema, read_inferred_json
 from feedwharf.sources.landing import land_lines
-from feedwharf.sources.records import ParseMode, load_feed
+from feedwharf.sources.records import load_feed
 from feedwharf.sources.rows import schema_as_rows
 from feedwharf.sources.tables import read_lines, read_lines_to_parse
 from feedwharf.storage import output_folder

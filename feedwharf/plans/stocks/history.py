@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwharf.feeds import STOCKS
 from feedwharf.operators.merge import DELIVERY_ORDER, latest_per_key, upsert
 from feedwharf.plans.steps import sort_out_deliveries
-from feedwharf.sinks.files import replace_partitions, store, write_files
+from feedwharf.sinks.files import replace_partitions, store, store_interim, write_files
 from feedwharf.sinks.layout import file_layout, partition_layout
 from feedwharf.sources.files import read_files
 from feedwharf.sources.tables import read_table
@@ -58,7 +58,7 @@ def stocks_output_layout(
 def stocks_merge_late_quotes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the history by year, and merge in the delivered quotes, late ones and corrections too."""
+    """Store the history by year, and merge in delivered quotes, late ones and corrections too."""
     out = output_folder(spark, out_dir, "stocks_merge_late_quotes")
     history = f"{out}/history"
     start_history(read_table(spark, data_dir, "stocks"), history)
@@ -82,12 +82,12 @@ def merge_into_history(delivered: DataFrame, path: str) -> None:
 
     Years without a delivered quote are neither read nor written.
     """
-    years = delivered.agg(F.collect_set(F.year("date"))).first()[0]
-    if not years:
-        return
-    winners = _with_year(latest_per_key(delivered, QUOTE_KEY, DELIVERY_ORDER).drop("landed_at"))
-    affected = read_history(delivered.sparkSession, path).where(F.col(YEAR).isin(years))
-    replace_partitions(upsert(affected, winners, QUOTE_KEY), path, [YEAR])
+    latest = latest_per_key(delivered, QUOTE_KEY, DELIVERY_ORDER).drop("landed_at")
+    # Stored, the winners have a known size. If they are few, the history isn't shuffled.
+    winners = store_interim(_with_year(latest))
+    if years := winners.agg(F.collect_set(YEAR)).first()[0]:
+        affected = read_history(delivered.sparkSession, path).where(F.col(YEAR).isin(years))
+        replace_partitions(upsert(affected, winners, QUOTE_KEY), path, [YEAR])
 
 
 def _with_year(quotes: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +10,7 @@ from feedwharf import storage
 from feedwharf.errors import OverwritesInputError
 from feedwharf.feeds import Feed
 from feedwharf.functions.text import quoted
+from feedwharf.modes import SaveMode
 
 # Spark writes timestamps as text to the millisecond unless it is told otherwise.
 _MICROSECONDS = {
@@ -24,19 +24,6 @@ _FORMAT_DEFAULTS = {
 }
 
 
-class SaveMode(StrEnum):
-    """What a write does if its target exists."""
-
-    OVERWRITE = "overwrite"
-    APPEND = "append"
-    IGNORE = "ignore"
-    ERROR_IF_EXISTS = "error_if_exists"
-
-    @property
-    def spark_name(self) -> str:
-        return self.value.replace("_", "")
-
-
 def write_files(
     frame: DataFrame,
     path: str,

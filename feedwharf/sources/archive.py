@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwharf import storage
-from feedwharf.operators.joins import attach, without_keys
-from feedwharf.sinks.files import SaveMode, store_interim, write_files
+from feedwharf.modes import SaveMode
+from feedwharf.operators.joins import attach_summary, without_keys
+from feedwharf.sinks.files import store_interim, write_files
 from feedwharf.sources.files import read_files
 from feedwharf.sources.rows import from_rows
 from feedwharf.sources.tables import LINE_SCHEMA
@@ -66,7 +67,7 @@ def _number_lines(lines: DataFrame, last_id: int) -> DataFrame:
     )
     lines_after = F.col("last_position") - F.col("position")
     place_in_series = F.col("last_in_series") - lines_after
-    return attach(lines, splits, ["file_name", "split"]).select(
+    return attach_summary(lines, splits, ["file_name", "split"]).select(
         (last_id + place_in_series * _ID_SERIES + F.col("series")).alias("line_id"),
         "file_name",
         (F.col("last_in_file") - lines_after).alias("line_no"),

@@ -19,7 +19,6 @@ two-digit years. Every record gets a ``status``:
 
 from __future__ import annotations
 
-from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +27,14 @@ from pyspark.sql import types as T
 
 from feedwharf.feeds import Feed
 from feedwharf.functions.dates import parse_date
-from feedwharf.functions.json import UNPARSED, is_json_object, may_hold_respelt_number, quote_numbers
+from feedwharf.functions.json import (
+    UNPARSED,
+    is_json_object,
+    may_hold_respelt_number,
+    quote_numbers,
+)
 from feedwharf.functions.text import is_blank, parse_value, quoted
+from feedwharf.modes import ParseMode
 from feedwharf.operators.columns import evaluate_together
 from feedwharf.sources.files import read_files
 
@@ -41,18 +46,6 @@ MALFORMED_RECORD = "Malformed record"
 _FIELDS = "_fields"
 
 
-class ParseMode(StrEnum):
-    """What a load does with a malformed record."""
-
-    PERMISSIVE = "permissive"
-    DROP_MALFORMED = "drop_malformed"
-    FAIL_FAST = "fail_fast"
-
-    @property
-    def spark_name(self) -> str:
-        return self.value.replace("_", "")
-
-
 def is_sound() -> Column:
     return F.col("status") == SOUND
 
@@ -178,8 +171,8 @@ def _convert(parsed: DataFrame, feed: Feed) -> DataFrame:
         # The JSON parser reports bad syntax and bad values alike; a second look tells them apart.
         broken &= ~is_json_object(unparsed, feed.options.get("allowSingleQuotes", True))
     if feed.is_json and feed.extras:
-        declared = F.from_json(unparsed, _parser_schema(feed.without_extras()), _parser_options(feed))
-        misfit = declared[UNPARSED].isNotNull()
+        declared = _parser_schema(feed.without_extras())
+        misfit = F.from_json(unparsed, declared, _parser_options(feed))[UNPARSED].isNotNull()
 
     to_convert = converted_fields(feed)
     unpacked, conversions = [], {}

@@ -54,9 +54,12 @@ def read_for_all_cores(
     path = table_path(data_dir, name)
     table = read_files(spark, path, "parquet", schema)
     n_files, n_bytes = storage.usage(spark, path)
-    n_splits = max(n_files, n_bytes / _BYTES_PER_ROW_GROUP)
+    if n_files == 1:
+        n_groups = sum(storage.count_row_groups(spark, file) for file in storage.input_files(table))
+    else:
+        n_groups = max(n_files, n_bytes // _BYTES_PER_ROW_GROUP)
     n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _LEAST_BYTES_PER_TASK)
-    return table.repartition(n_tasks) if n_tasks > 2 * n_splits else table
+    return table.repartition(n_tasks) if n_tasks > 2 * n_groups else table
 
 
 def read_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from contextlib import closing
 from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -87,20 +88,20 @@ def input_files(frame: DataFrame) -> list[str]:
     return [unquote(uri) for uri in frame.inputFiles()]
 
 
-def count_matches(spark: SparkSession, glob: str) -> int:
-    """The number of files and folders that match a glob pattern."""
-    file_system, path = _locate(spark, glob)
-    return len(file_system.globStatus(path) or ())
+def count_row_groups(spark: SparkSession, location: str) -> int:
+    """The number of row groups of one Parquet file, according to its footer."""
+    _, path = _locate(spark, location)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
 
 
 def read_note(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, location)
-    stream = file_system.open(path)
-    try:
+    with closing(file_system.open(path)) as stream:
         return stream.readAllBytes().decode()
-    finally:
-        stream.close()
 
 
 def publish_note(spark: SparkSession, location: str, text: str) -> bool:
@@ -109,11 +110,8 @@ def publish_note(spark: SparkSession, location: str, text: str) -> bool:
     if file_system.exists(path):
         return False
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     return file_system.rename(draft, path)
 
 

@@ -61,4 +61,6 @@ def _commit_each_batch(
 def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
     # The checkpoint lies inside the output, so that neither is moved or reset without the other.
     writer = stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
