@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from feedwharf.database import Database, embedded_database
 from feedwharf.session import build_session
 from tests import tables
 
@@ -16,6 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Many short queries finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -25,6 +30,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    return embedded_database(spark)
+
+
+@pytest.fixture
+def out(tmp_path: Path) -> str:
+    """A location that doesn't exist yet, with a name that needs escaping in a URI."""
+    return str(tmp_path / "out put")
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

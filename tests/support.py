@@ -6,21 +6,58 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedwharf.sources.rows import from_rows
 from feedwharf.sources.tables import LINE_SCHEMA
 from tests import tables
 
+# Settings under which a few thousand rows are joined as if they were far too many to broadcast.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 def bag(frame: DataFrame) -> Counter:
     """The rows as tuples, counting repeats and ignoring order."""
     return Counter(map(tuple, frame.collect()))
 
 
+def values(frame: DataFrame, column: str) -> list:
+    """One column's values, in ascending order."""
+    return sorted(row[column] for row in frame.collect())
+
+
+def applied(spark: SparkSession, expression: Column, texts: Sequence[str | None]) -> list:
+    """The result of an expression over the column ``text``, for each of the texts."""
+    rows = from_rows(spark, enumerate(texts), "position int, text string")
+    return [result for _, result in sorted(rows.select("position", expression).collect())]
+
+
+def write_lines(file: Path, lines: Sequence[str]) -> str:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(file)
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    """The files that Spark has written below a folder, without markers and checksums."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
+def stored_rows(location: str) -> list[dict]:
+    """The rows of a Parquet file or folder, read without Spark."""
+    return pq.read_table(location).to_pylist()
+
+
 def archive(spark: SparkSession, files: Mapping[str, Sequence[str | None]]) -> DataFrame:
     """A line archive of the given files."""
     return from_rows(spark, tables.line_rows(files), LINE_SCHEMA)
@@ -45,10 +82,15 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
         assert all(map(_is_close, row, other)), f"found {row}, expected {other}"
 
 
+def first_plan(frame: DataFrame) -> str:
+    """The physical plan with which ``frame`` would start."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run ``frame``, and return the physical plan as adaptive execution left it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return first_plan(frame).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -135,6 +135,7 @@ _BROKEN_JSON = [
     "\0\0\0{",
 ]
 
+_MISFIT_YEARS = ["1900-02-29", "1981-13-01", "03-02-1981", "04-02-1981", "", 1981, "1981-02-03\n"]
 _MISFIT_CARS = [
     '{"Name":"m","Cylinders":"4","Origin":"USA"}',
     '{"Name":"m","Cylinders":4.0,"Origin":"USA"}',
@@ -142,10 +143,7 @@ _MISFIT_CARS = [
     '{"Name":"m","Miles_per_Gallon":"18.5"}',
     '{"Name":"m","Acceleration":true}',
     '{"Name":"m","Weight_in_lbs":""}',
-    *(
-        json.dumps({"Name": "m", "Year": year, "Origin": "Europe"})
-        for year in ["1900-02-29", "1981-13-01", "03-02-1981", "04-02-1981", "", 1981, "1981-02-03\n"]
-    ),
+    *(json.dumps({"Name": "m", "Year": year, "Origin": "Europe"}) for year in _MISFIT_YEARS),
 ]
 
 
