@@ -37,5 +37,9 @@ class ConcurrentCommitError(FeedwharfError):
     """A table gained a new version while another one was being prepared."""
 
 
+class ChangedInputError(FeedwharfError):
+    """A job cannot resume, because its input is no longer the one that it began with."""
+
+
 class VerificationError(FeedwharfError):
     """Written data does not behave as the job that wrote it requires."""

@@ -18,5 +18,7 @@ def digest(columns: Sequence[str]) -> Column:
     """
     # Spark's hashes skip nulls, so without the flags a value could change columns unnoticed.
     cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
-    sums = [f"sum(CAST(xxhash64({seed}, {cells}) AS decimal(28, 0)))" for seed in (1, 2)]
-    return F.expr(f"struct({', '.join(sums)})")
+    hashes = [f"xxhash64({seed}, {cells})" for seed in (1, 2)]
+    # Summed in pieces of 16 bits, the hashes of up to 2**47 rows cannot overflow.
+    pieces = [f"shiftright({each}, {at}) & 65535" for each in hashes for at in range(0, 64, 16)]
+    return F.struct(*(F.expr(f"sum({piece})") for piece in pieces))

@@ -38,17 +38,21 @@ def json_fields(line: Column) -> Column:
     return F.from_json(line, "map<string, variant>")
 
 
-def value_kind(value: Column, line: Column, field_name: Column) -> Column:
-    """Name the kind of a variant that ``json_fields`` found in ``line`` under ``field_name``.
+def long_numerals(line: Column) -> Column:
+    """A line's top-level fields as a map from name to text, if it may hold a very long integer."""
+    return F.when(line.rlike(r"\d{19}"), F.from_json(line, "map<string, string>"))
 
-    The kinds are null, boolean, integer, number, string, array and object. A variant holds very
-    long integers as it holds fractions, so for such numbers alone the line is read once more.
+
+def value_kind(value: Column, numeral: Column) -> Column:
+    """Name the kind of a variant: null, boolean, integer, number, string, array or object.
+
+    A variant holds integers beyond 64 bits as it holds fractions. The field's entry in
+    ``long_numerals`` tells them apart.
     """
     stored_as = F.substring_index(F.schema_of_variant(value), "<", 1)
     kinds = F.create_map(*map(F.lit, chain.from_iterable(_KINDS.items())))
-    numeral = F.from_json(line, "map<string, string>")[field_name]
-    is_long_integer = (F.abs(value.try_cast("double")) >= 2.0**63) & numeral.rlike(r"\A-?\d+\z")
-    other_kind = F.when(value.isNull(), "null").when(is_long_integer, "integer").otherwise("number")
+    is_integer = numeral.rlike(r"\A-?\d+\z")
+    other_kind = F.when(value.isNull(), "null").when(is_integer, "integer").otherwise("number")
     return F.coalesce(kinds[stored_as], other_kind)
 
 

@@ -6,9 +6,9 @@ and covariances. So fitting takes one scan, rather than dozens of passes over a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from feedwharf.sources.rows import from_rows
 
-# Bounds the broadcast table of weights, which has a row for each pattern of nulls.
+# Bounds the collected sums and the broadcast weights, which have a row per pattern of nulls.
 MOST_PREDICTORS = 12
 
-# Keeps the weights finite for predictors that are constant or depend on each other.
+# Keeps the weights finite for predictors that are constant in a class or depend on each other.
 _LEAST_VARIANCE = 0.01
 
+# A predictor that varies by less than this share of its mean is constant but for rounding.
+_LEAST_RELATIVE_SPREAD = 1e-5
+
 
 @dataclass(frozen=True)
 class Discriminant:
@@ -40,11 +43,11 @@ class Discriminant:
         if not self.sizes.any():
             return frame.withColumn("chances", F.lit(None).cast("array<double>"))
         values = _named(self.predictors)
-        patterns = product([False, True], repeat=len(values))
+        patterns = enumerate(_known_predictors(np.arange(2 ** len(values)), len(values)))
         weights = from_rows(
             frame.sparkSession,
-            [(known, self._weights(np.array(known)).tolist()) for known in patterns],
-            "_known array<boolean>, _weights array<array<double>>",
+            [(pattern, self._weights(known).tolist()) for pattern, known in patterns],
+            "_pattern int, _weights array<array<double>>",
         )
         terms = ["1", *(f"coalesce({name}, 0)" for name in values)]
         scores = {
@@ -55,8 +58,8 @@ class Discriminant:
         chances = F.array(*(F.expr(f"{each} / ({' + '.join(odds)})") for each in odds))
         return (
             frame.withColumns(values)
-            .withColumn("_known", F.array(*map(F.isnotnull, values)))
-            .join(F.broadcast(weights), "_known", "left")
+            .withColumn("_pattern", _pattern_of_nulls(values))
+            .join(F.broadcast(weights), "_pattern", "left")
             .withColumns({name: F.expr(score) for name, score in scores.items()})
             .withColumn("chances", chances)
             .drop(*values, *weights.columns, *scores)
@@ -67,8 +70,8 @@ class Discriminant:
         centre = np.average(self.means, axis=0, weights=self.sizes)
         offsets = self.means - centre
         between = np.average(offsets**2, axis=0, weights=self.sizes)
-        spread = np.sqrt(np.diag(self.covariances) + between)
-        usable = known & ~np.isclose(spread, 0)
+        spread = np.sqrt(np.abs(np.diag(self.covariances)) + between)
+        usable = known & (spread > _LEAST_RELATIVE_SPREAD * np.abs(centre))
         scale = np.divide(1, spread, out=np.zeros_like(spread), where=usable)
 
         variances, axes = np.linalg.eigh(self.covariances * np.outer(scale, scale))
@@ -86,25 +89,20 @@ def fit_discriminant(
     if len(predictors) > MOST_PREDICTORS:
         raise ValueError(f"a model takes up to {MOST_PREDICTORS} predictors, not {len(predictors)}")
     values = _named(predictors)
-    pairs = list(combinations_with_replacement(values, 2))
-    per_class = (
+    products = [f"{one} * {other}" for one, other in combinations_with_replacement(values, 2)]
+    sums = [F.expr(f"coalesce(sum({term}), 0)") for term in ["1", *values, *products]]
+    groups = (
         frame.withColumns({**values, "_label": label.cast("int")})
         .where(F.col("_label").between(0, n_classes - 1))
-        .groupBy("_label")
-        .agg(F.count("*"), *map(F.avg, values), *(F.covar_pop(*pair) for pair in pairs))
+        .groupBy("_label", _pattern_of_nulls(values))
+        .agg(*sums)
     )
-    sizes = np.zeros(n_classes)
-    moments = np.full((n_classes, len(values) + len(pairs)), np.nan)
-    for class_no, size, *measured in per_class.collect():
-        sizes[class_no], moments[class_no] = size, measured
-
+    totals = np.array(sorted(groups.collect()), dtype=float).reshape(-1, len(groups.columns))
+    classes = [_moments(totals[totals[:, 0] == no, 1:], len(values)) for no in range(n_classes)]
+    sizes, means, covariances = map(np.array, zip(*classes))
     # A class that never has a predictor gets the moments of the other classes for it.
-    pooled = np.ma.average(np.ma.masked_invalid(moments), axis=0, weights=sizes).filled(0)
-    means = np.where(np.isnan(moments), pooled, moments)[:, : len(values)]
-    covariances = np.zeros((len(values), len(values)))
-    rows, columns = np.triu_indices(len(values))
-    covariances[rows, columns] = covariances[columns, rows] = pooled[len(values) :]
-    return Discriminant(predictors, sizes, means, covariances)
+    means = np.where(np.isnan(means), _pooled(means, sizes), means)
+    return Discriminant(predictors, sizes, means, _pooled(covariances, sizes))
 
 
 def fit_category_shares(
@@ -131,3 +129,36 @@ def fit_category_shares(
 
 def _named(predictors: Sequence[Column]) -> dict[str, Column]:
     return {f"_x{no}": predictor.cast("double") for no, predictor in enumerate(predictors)}
+
+
+def _pattern_of_nulls(columns: Iterable[str]) -> Column:
+    """A number in which a bit is set for each column that has a value."""
+    bits = [f"IF({name} IS NULL, 0, {1 << position})" for position, name in enumerate(columns)]
+    return F.expr(" + ".join(bits))
+
+
+def _known_predictors(patterns: np.ndarray, n_predictors: int) -> np.ndarray:
+    """For each pattern of nulls, a row of flags that tell which predictors have a value."""
+    return (patterns.astype(int)[:, None] >> np.arange(n_predictors)) & 1 == 1
+
+
+def _moments(totals: np.ndarray, n_predictors: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """Size, means and covariances of one class, each from the rows that have the values for it.
+
+    A row of ``totals`` holds a pattern of nulls, its count, its sums and its sums of products.
+    """
+    known, counts = _known_predictors(totals[:, 0], n_predictors), totals[:, 1]
+    sums, triangle = np.hsplit(totals[:, 2:], [n_predictors])
+    products = np.zeros((n_predictors, n_predictors))
+    rows, columns = np.triu_indices(n_predictors)
+    products[rows, columns] = products[columns, rows] = triangle.sum(axis=0)
+    n_with_both = (known.T * counts) @ known
+    with np.errstate(invalid="ignore"):
+        means_with_both = sums.T @ known / n_with_both
+        covariances = products / n_with_both - means_with_both * means_with_both.T
+    return counts.sum(), np.diag(means_with_both), covariances
+
+
+def _pooled(moments: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each moment averaged over the classes that have it; 0 if none has."""
+    return np.ma.average(np.ma.masked_invalid(moments), axis=0, weights=sizes).filled(0)

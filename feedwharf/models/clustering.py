@@ -124,4 +124,5 @@ def _with_nearest(points: DataFrame, centres: Sequence[Centre], column: str) ->
 
 
 def _squared_distance(centre: Centre) -> str:
-    return " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in centre.items())
+    gaps = [f"({axis} - {value!r}D)" for axis, value in centre.items()]
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)

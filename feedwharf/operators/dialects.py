@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 
 from feedwharf.feeds import Feed
 from feedwharf.functions.dates import parse_date
-from feedwharf.functions.json import is_json_object, json_fields, value_kind
+from feedwharf.functions.json import is_json_object, json_fields, long_numerals, value_kind
 from feedwharf.functions.text import is_blank, quoted
-from feedwharf.operators.joins import attach_summary
+from feedwharf.operators.joins import attach, measured
 from feedwharf.operators.verdicts import spoils_file
 from feedwharf.sinks.files import store_interim
 from feedwharf.sources.records import is_sound, parse_lines, sound_records
@@ -47,15 +47,24 @@ def line_ends(files: DataFrame) -> DataFrame:
     )
 
 
+def field_kinds(lines: DataFrame) -> DataFrame:
+    """A row for each top-level field of each JSON object, with ``field_name``, ``value_kind``."""
+    line, numeral = F.col("line"), F.col("_numerals")[F.col("field_name")]
+    # A plain explode would make Spark add a filter that parses each line twice more.
+    return (
+        lines.withColumns({"_fields": json_fields(line), "_numerals": long_numerals(line)})
+        .select("*", F.explode_outer("_fields").alias("field_name", "_value"))
+        .where(F.isnotnull("field_name"))
+        .withColumn("value_kind", value_kind(F.col("_value"), numeral))
+        .drop("_fields", "_numerals", "_value")
+    )
+
+
 def field_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per month of landing, JSON field and kind of value: how many records and files have it."""
-    line = F.col("line")
-    group = ["landed_month", "field_name", "value_kind"]
     return (
-        lines.withColumn("landed_month", F.trunc(F.to_date("landed_at"), "month"))
-        .select("*", F.explode(json_fields(line)).alias("field_name", "value"))
-        .withColumn("value_kind", value_kind(F.col("value"), line, F.col("field_name")))
-        .groupBy(*group)
+        field_kinds(lines.withColumn("landed_month", F.trunc(F.to_date("landed_at"), "month")))
+        .groupBy("landed_month", "field_name", "value_kind")
         .agg(F.count("*").alias("n_records"), F.count_distinct("file_name").alias("n_files"))
         .withColumn("declared", F.col("field_name").isin(feed.schema.names))
     )
@@ -122,7 +131,7 @@ def load_by_own_date_pattern(
     )
     own_reading = [F.when(F.col("date_pattern") == each, day) for each, day in readings.items()]
     return (
-        attach_summary(parsed.where(is_sound()), accepted, ["file_name"])
+        attach(parsed.where(is_sound()), measured(accepted), ["file_name"])
         .withColumn(column, F.coalesce(*own_reading))
         .select("file_name", "date_pattern", *map(quoted, feed.columns))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedwharf.operators.joins import attach
 from feedwharf.operators.rows import union_by_position
 from feedwharf.sinks.files import store_interim
 
@@ -18,8 +19,7 @@ def trace_to_top(frame: DataFrame, node: str, parent: str) -> DataFrame:
     Each unfinished chain is joined to the chain of the node at which it stands, which doubles its
     length, so depth d takes about log2(d) passes. While any chain can still finish, the shortest
     such one does; a pass that finishes none therefore leaves only circles. Every pass is stored on
-    shared storage, which cuts the lineage and lets adaptive execution split the many chains that
-    meet at one node.
+    shared storage, which cuts the lineage.
     """
     # A chain leads from "node" over "steps" links to "reached", whose parent is "ahead".
     chains = frame.select(node, node, F.lit(0).cast("bigint"), parent).toDF(
@@ -46,7 +46,7 @@ def trace_to_top(frame: DataFrame, node: str, parent: str) -> DataFrame:
 def _extend(unfinished: DataFrame, all_chains: DataFrame) -> DataFrame:
     """Continue each chain by that of the node ahead. If there is no such node, the chain ends."""
     onward = all_chains.toDF("ahead", "onward_reached", "onward_steps", "onward_ahead")
-    return unfinished.join(onward, "ahead", "left").selectExpr(
+    return attach(unfinished, onward, ["ahead"], "left").selectExpr(
         "node",
         "coalesce(onward_reached, reached) AS reached",
         "steps + coalesce(onward_steps + 1, 0) AS steps",

@@ -1,9 +1,11 @@
-"""Joins of many rows against few per key, in a form that lets Spark split a hot key.
+"""Joins of many rows against one row per key, in which no task gets all rows of a hot key.
 
-Adaptive execution cuts an oversized partition of a join into pieces, but only if both sides come
-straight from a shuffle. A side that was just grouped by the join key doesn't, since Spark reuses
-its partitioning, and then one task gets the whole hot key. Comparing keys null-safely gives that
-side a small shuffle of its own. Spark still broadcasts it where its measured size allows.
+The side with one row per key is broadcast if its size is within the session's limit, and then the
+rows aren't shuffled at all. Beyond that, a sketch finds the hottest keys and their rows are salted.
+Adaptive execution splits what skew remains. It could not do the job alone, since it goes by
+compressed bytes and so overlooks a key whose rows are all alike.
+
+In all these joins null equals null.
 """
 
 from __future__ import annotations
@@ -14,34 +16,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions.text import quoted
+from feedwharf.operators.sketches import frequent_values
 from feedwharf.sinks.files import store_interim
 
+_HOT_SHARE = 0.01
+
+
+def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``."""
+    return _join(rows, other.select(*map(quoted, keys)), keys, "left_semi")
+
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``. Null equals null."""
-    return _join(rows, other.select(*map(quoted, keys)).distinct(), keys, "left_anti")
+    """The rows whose key does not occur in ``other``."""
+    return _join(rows, other.select(*map(quoted, keys)), keys, "left_anti")
 
 
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add the columns of ``per_key``, which has one row per key, to the rows that have its keys.
+    """Add the columns of ``per_key`` to the rows that have its keys.
 
-    Null equals null. With ``how="left"``, the other rows stay too.
+    With ``how="left"``, the other rows stay too.
     """
     return _join(rows, per_key, keys, how)
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``attach`` for a summary of the rows themselves, which tends to be far smaller than they are.
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary that is to be joined, stored first unless it is known to be small.
 
-    Spark would take it to be nearly as large, and shuffle all rows before it learns better. So the
-    summary is stored first: its size on disk decides whether it is broadcast.
+    Spark takes a summary to be about as large as its input. Stored, it shows its real size.
     """
-    return attach(rows, store_interim(summary), keys)
+    return summary if _fits_broadcast(summary) else store_interim(summary)
 
 
 def _join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    if _fits_broadcast(per_key):
+        return _join_on(rows, per_key, keys, how)
+    return _join_on(*_salted(rows, per_key, keys), [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    n_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return n_bytes <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Spread each hot key's rows over many values of ``_salt``, and repeat its partner for all."""
+    key_hash = F.xxhash64(*map(quoted, keys))
+    hot = frequent_values(rows.select(key_hash.alias("key_hash")), "key_hash", _HOT_SHARE)
+    is_hot = key_hash.isin([row.key_hash for row in hot.collect()])
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(is_hot, 4 * n_partitions).otherwise(1).cast("bigint")
+    # The task's number parts equal rows. Unlike a random number, it is the same if a task reruns.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)), n_salts)
+    all_salts = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return rows.withColumn("_salt", salt), per_key.withColumn("_salt", all_salts)
+
+
+def _join_on(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same_key = [F.equal_null(quoted(key), alias) for key, alias in aliases.items()]
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

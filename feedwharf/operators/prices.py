@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwharf.operators.joins import attach_summary
+from feedwharf.operators.joins import attach, measured
 
 
 def monthly_summary(quotes: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def faulty_quotes(quotes: DataFrame, factor: float) -> DataFrame:
         .where(F.coalesce(_fault("low_price", factor), _fault("high_price", factor)).isNotNull())
     )
     return (
-        attach_summary(dated, suspect_months, month)
+        attach(dated, measured(suspect_months), month)
         .select("symbol", "date", "price", "typical_price", _fault("price", factor).alias("fault"))
         .where(F.isnotnull("fault"))
     )

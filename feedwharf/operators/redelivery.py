@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwharf.functions.digests import digest
-from feedwharf.operators.joins import attach
+from feedwharf.operators.joins import attach, with_keys
 from feedwharf.sinks.files import store_interim
 
 _LINES_PER_BLOCK = 100_000
@@ -29,7 +29,7 @@ def find_redeliveries(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame
     files = store_interim(_digests(lines, file))
     gapped = files.where("NOT is_numbered_through").select(*file)
     if not gapped.isEmpty():
-        renumbered = _renumber(lines.join(gapped, file, "left_semi"), file)
+        renumbered = _renumber(with_keys(lines, gapped, file), file)
         files = store_interim(files.where("is_numbered_through").union(_digests(renumbered, file)))
 
     content = [*within, "n_lines", "digest"]

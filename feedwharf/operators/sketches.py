@@ -63,13 +63,13 @@ def frequent_values(frame: DataFrame, column: str, min_share: float) -> DataFram
 
 def approximate_distinct_counts(frame: DataFrame) -> DataFrame:
     """Each column's exact ``n_values`` and, from a HyperLogLog sketch, its ``approx_distinct``."""
-    partials, totals = [], []
+    hashes, partials, totals = [], [], []
     for no, name in enumerate(frame.columns):
         # Hashing makes every type fit the sketch, which would also skip empty strings.
-        hashed = F.when(F.isnotnull(quoted(name)), F.xxhash64(quoted(name)))
+        hashes.append(f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})) AS hash_{no}")
         partials += [
-            F.count(quoted(name)).alias(f"n_{no}"),
-            F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS).alias(f"sketch_{no}"),
+            F.expr(f"count(hash_{no}) AS n_{no}"),
+            F.expr(f"hll_sketch_agg(hash_{no}, {_DISTINCT_SKETCH_BITS}) AS sketch_{no}"),
         ]
         totals.append(
             F.struct(
@@ -78,8 +78,8 @@ def approximate_distinct_counts(frame: DataFrame) -> DataFrame:
                 F.expr(f"hll_sketch_estimate(hll_union_agg(sketch_{no})) AS approx_distinct"),
             )
         )
-    merged = _by_merge_group(frame).agg(*partials).agg(F.array(*totals).alias("totals"))
-    return merged.select(F.inline("totals"))
+    per_group = _by_merge_group(frame.selectExpr(*hashes)).agg(*partials)
+    return per_group.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
 def _by_merge_group(frame: DataFrame) -> GroupedData:

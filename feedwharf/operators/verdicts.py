@@ -12,7 +12,7 @@ from feedwharf.feeds import Feed
 from feedwharf.functions.text import quoted
 from feedwharf.modes import ParseMode
 from feedwharf.sources import records
-from feedwharf.sources.records import is_malformed, is_unreadable, parse_lines
+from feedwharf.sources.records import is_malformed, is_unreadable, judge_lines, parse_lines
 
 
 def spoils_file() -> Column:
@@ -25,7 +25,7 @@ def file_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
     counts = [F.count_if(test).alias(name) for name, test in records.line_tallies().items()]
     first_bad_line = F.min(F.when(spoils_file(), F.col("line_no"))).alias("first_bad_line")
     return (
-        parse_lines(lines, feed)
+        judge_lines(lines, feed)
         .groupBy("file_name")
         .agg(*counts, first_bad_line)
         .withColumn("accepted", F.isnull("first_bad_line"))
@@ -36,7 +36,7 @@ def refused_files(lines: DataFrame, feed: Feed) -> DataFrame:
     """The files that a strict read refuses, with number, status and text of the first bad line."""
     first = F.min(F.struct(F.col("line_no").alias("first_bad_line"), "status", "line"))
     return (
-        parse_lines(lines, feed)
+        judge_lines(lines, feed)
         .where(spoils_file())
         .groupBy("file_name")
         .agg(first.alias("first"))
@@ -67,6 +67,7 @@ def rows_by_parse_mode(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def field_misfits(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per declared field that has misfits: how many, in how many files, and where they begin."""
+    feed = feed.without_free_text()
     misfits = parse_lines(lines, feed).where(F.col("status") == records.MISFIT)
     if feed.is_json:
         misfits = misfits.withColumn("_sent", F.from_json("line", "map<string, string>"))

@@ -107,20 +107,15 @@ def guarded_output_write(
     outputs = NamedOutputs(out, input_catalog(data_dir))
     cars = read_table(spark, data_dir, "cars")
 
-    def content(name: str) -> DataFrame:
-        return read_files(spark, outputs.location(name), "json", cars.schema)
-
     def attempt(frame: DataFrame, name: str) -> tuple[str, str, int | None]:
-        outcome = _outcome_of_write(outputs, frame, name)
-        is_there = storage.exists(spark, outputs.location(name))
-        return name, outcome, content(name).count() if is_there else None
-
-    attempts = [
-        attempt(cars, "cars_dupe.json"),
-        attempt(cars, "cars.json"),
-        attempt(cars, "stocks.csv"),
-        attempt(content("cars_dupe.json"), "cars_dupe.json"),
-    ]
+        outcome, folder = _outcome_of_write(outputs, frame, name), outputs.location(name)
+        if not storage.exists(spark, folder):
+            return name, outcome, None
+        return name, outcome, read_files(spark, folder, "text").count()
+
+    attempts = [attempt(cars, name) for name in ("cars_dupe.json", "cars.json", "stocks.csv")]
+    copy = read_files(spark, outputs.location("cars_dupe.json"), "json", cars.schema)
+    attempts.append(attempt(copy, "cars_dupe.json"))
     numbered = [(number, *each) for number, each in enumerate(attempts, start=1)]
     return from_rows(spark, numbered, "attempt int, target string, outcome string, n_rows bigint")
 

@@ -13,9 +13,10 @@ from feedwharf.operators.merge import DELIVERY_ORDER, latest_per_key
 from feedwharf.operators.rows import row_count
 from feedwharf.plans import steps
 from feedwharf.sinks.versioned import MergedTable
-from feedwharf.sources.inference import infer_json_schema, read_inferred_json
+from feedwharf.sources.files import read_files
+from feedwharf.sources.inference import infer_json_schema
 from feedwharf.sources.landing import land_lines
-from feedwharf.sources.records import load_feed
+from feedwharf.sources.records import load_feed, load_sound_files
 from feedwharf.sources.rows import schema_as_rows
 from feedwharf.sources.tables import read_lines, read_lines_to_parse
 from feedwharf.storage import output_folder
@@ -56,7 +57,7 @@ def movies_json_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the movie files without a declared schema, print the schema and count the rows."""
-    movies = read_inferred_json(spark, steps.land_all_files(spark, data_dir, MOVIES))
+    movies = read_files(spark, steps.land_all_files(spark, data_dir, MOVIES), "json")
     movies.printSchema()
     return row_count(movies)
 
@@ -112,5 +113,4 @@ def film_table(spark: SparkSession, path: str) -> MergedTable:
 
 
 def _load_strictly(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    # Admission has checked every field, so this read may skip those that the job doesn't use.
-    return load_feed(spark, steps.land_clean_files(spark, data_dir, MOVIES, out), MOVIES)
+    return load_sound_files(spark, steps.land_clean_files(spark, data_dir, MOVIES, out), MOVIES)

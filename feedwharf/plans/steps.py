@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.feeds import Feed
+from feedwharf.operators.joins import without_keys
 from feedwharf.operators.verdicts import refused_files, rejection_reason
 from feedwharf.sinks.files import store
 from feedwharf.sinks.quarantine import SortedLines, split_by_outcome, store_by_outcome
 from feedwharf.sources.landing import land_lines
 from feedwharf.sources.records import parse_records
-from feedwharf.sources.tables import read_lines, read_lines_to_parse
+from feedwharf.sources.tables import fills_all_cores, lines_path, read_lines, read_lines_to_parse
 
 log = logging.getLogger(__name__)
 
@@ -29,21 +30,21 @@ def is_before(column: str, moment: str) -> Column:
 
 def land_all_files(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     """Lay out all of a feed's deliveries as files, and return their folder."""
-    return land_lines(read_lines(spark, data_dir, feed), feed)
+    lines = read_lines(spark, data_dir, feed)
+    return land_lines(lines, feed, compress=fills_all_cores(spark, lines_path(data_dir, feed)))
 
 
 def land_clean_files(spark: SparkSession, data_dir: str, feed: Feed, out: str) -> str:
     """Lay out the deliveries that a strict read accepts, and return their folder.
 
-    The table ``out/refused_files`` names each other file and its first bad line. Its stored size
-    tells Spark whether it may be broadcast. If not, adaptive execution splits the lines of a bulk
-    file between tasks.
+    Every declared field is judged, whichever columns are used later. The table
+    ``out/refused_files`` names each other file and its first bad line.
     """
     report = f"{out}/refused_files"
     refused = store(refused_files(read_lines_to_parse(spark, data_dir, feed), feed), report)
     log.info("refused %s files are named in %s", feed.name, report)
-    clean_lines = read_lines(spark, data_dir, feed).join(refused, "file_name", "left_anti")
-    return land_lines(clean_lines, feed)
+    clean = without_keys(read_lines(spark, data_dir, feed), refused, ["file_name"])
+    return land_lines(clean, feed, compress=fills_all_cores(spark, lines_path(data_dir, feed)))
 
 
 def store_deliveries(

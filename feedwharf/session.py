@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # A task that writes to a few subfolders keeps a file open in each, and needn't sort its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a Python call site for every Column operation slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwharf.functions.text import quoted
 from feedwharf.sinks.files import store
 
 OUTCOME, ACCEPTED, QUARANTINE = "outcome", "accepted", "quarantine"
@@ -22,12 +23,13 @@ class SortedLines(NamedTuple):
 def with_outcome(records: DataFrame, columns: Sequence[str], reason: Column) -> DataFrame:
     """Shape parsed record lines for a write that is partitioned by ``outcome``.
 
-    Lines with a ``reason`` are bound for quarantine, and they alone keep their raw text.
+    Lines with a ``reason`` are bound for quarantine, and they alone keep raw text and provenance.
     """
     rejected = F.col("reason").isNotNull()
+    evidence = [name for name in (*PROVENANCE, "line") if name not in columns]
     return records.withColumn("reason", reason).select(
-        *dict.fromkeys([*PROVENANCE, *columns]),
-        F.when(rejected, F.col("line")).alias("line"),
+        *map(quoted, columns),
+        *(F.when(rejected, F.col(name)).alias(name) for name in evidence),
         "reason",
         F.when(rejected, QUARANTINE).otherwise(ACCEPTED).alias(OUTCOME),
     )
@@ -37,7 +39,7 @@ def split_by_outcome(stored: DataFrame, columns: Sequence[str]) -> SortedLines:
     """The two tables in a folder written from ``with_outcome``. Each scans its subfolder only."""
     outcome = F.col(OUTCOME)
     return SortedLines(
-        accepted=stored.where(outcome == ACCEPTED).select(*columns),
+        accepted=stored.where(outcome == ACCEPTED).select(*map(quoted, columns)),
         quarantined=stored.where(outcome == QUARANTINE).select(*PROVENANCE, "line", "reason"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwharf import storage
 from feedwharf.modes import SaveMode
-from feedwharf.operators.joins import attach_summary, without_keys
+from feedwharf.operators.joins import attach, measured, without_keys
 from feedwharf.sinks.files import store_interim, write_files
 from feedwharf.sources.files import read_files
 from feedwharf.sources.rows import from_rows
@@ -32,8 +32,9 @@ def archive_new_files(spark: SparkSession, source: str, archive_path: str) -> Da
     else:
         archive = from_rows(spark, [], LINE_SCHEMA)
     last_id = archive.agg(F.max("line_id")).first()[0] or 0
+    known = measured(archive.select("file_name").distinct())
     # Storing the rows fixes their positions, on which the counts and the numbering must agree.
-    unnumbered = store_interim(without_keys(_read_splits(spark, source), archive, ["file_name"]))
+    unnumbered = store_interim(without_keys(_read_splits(spark, source), known, ["file_name"]))
     lines = _number_lines(unnumbered, last_id)
     write_files(lines, archive_path, "parquet", SaveMode.APPEND)
     return lines
@@ -67,7 +68,7 @@ def _number_lines(lines: DataFrame, last_id: int) -> DataFrame:
     )
     lines_after = F.col("last_position") - F.col("position")
     place_in_series = F.col("last_in_series") - lines_after
-    return attach_summary(lines, splits, ["file_name", "split"]).select(
+    return attach(lines, measured(splits), ["file_name", "split"]).select(
         (last_id + place_in_series * _ID_SERIES + F.col("series")).alias("line_id"),
         "file_name",
         (F.col("last_in_file") - lines_after).alias("line_no"),

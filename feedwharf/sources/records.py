@@ -97,6 +97,11 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return evaluate_together(records, except_for=lines.columns)
 
 
+def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add just the ``status`` to each archived line. That is cheaper than ``parse_lines``."""
+    return parse_lines(lines, feed.without_free_text()).select(*lines.columns, "status")
+
+
 def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """``parse_lines`` for the record lines alone."""
     return parse_lines(lines, feed).where(~F.col("status").isin(IGNORED, UNREADABLE))
@@ -134,6 +139,20 @@ def load_feed(
     return read_records(spark, path, feed, mode).selectExpr(*map(quoted, feed.columns))
 
 
+def load_sound_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """``load_feed`` for files whose records have all been judged sound, or were written typed.
+
+    Nothing needs checking again, so filters and projections reach Spark's parser.
+    """
+    schema, options = feed.with_dates_as_text().schema, {**feed.options, "mode": "FAILFAST"}
+    rows = read_files(spark, path, feed.file_format, schema, **options).toDF(*feed.columns)
+    dates = {
+        name.lower(): parse_date(F.col(quoted(name.lower())), feed.date_pattern, feed.last_year)
+        for name in feed.date_fields
+    }
+    return rows.withColumns(dates)
+
+
 def _parser_schema(feed: Feed) -> T.StructType:
     as_text = converted_fields(feed)
     fields = [

@@ -43,6 +43,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def fills_all_cores(spark: SparkSession, path: str) -> bool:
+    """Whether a table is so large that a scan gives each core a task of full size."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return storage.usage(spark, path).n_bytes >= n_cores * _BYTES_PER_ROW_GROUP
+
+
 def read_for_all_cores(
     spark: SparkSession, data_dir: str, name: str, schema: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -14,12 +15,13 @@ from pyspark.sql.types import StructType
 
 from feedwharf import storage
 from feedwharf.concurrency import side_by_side
+from feedwharf.errors import ChangedInputError
 from feedwharf.sinks.files import write_files
 
 BYTES_PER_BATCH = 256 * 2**30
 
 _MOST_FILES_BEFORE_STOP = 100
-_LEAST_BYTES_PER_PIECE = 2**20
+_LEAST_BYTES_PER_PIECE = 2**18
 
 # A stream takes a file name with such a character for a pattern, and reads other files once more.
 _GLOB_CHARACTER = r"[\\{}\[\]*?]"
@@ -65,7 +67,7 @@ def replay(
 
     A table of several files is streamed where it lies. A stream takes files whole, so a table of
     one file is first cut into pieces in ``work_folder``, as is one with unusable file names. A
-    later call finds the pieces there and adds nothing.
+    later call adds nothing to the pieces, and raises an error if their table has changed since.
     """
     inboxes = side_by_side(
         spark,
@@ -86,9 +88,10 @@ def replay(
 def _inbox(spark: SparkSession, path: str, pieces_folder: str) -> _Inbox:
     table = spark.read.parquet(path)
     names = _file_names(table)
-    if len(names) < 2 or any(re.search(_GLOB_CHARACTER, name) for name in names):
-        pieces = _cut_into_pieces(table, storage.usage(spark, path).n_bytes, pieces_folder)
-        path, names = pieces_folder, _file_names(pieces)
+    needs_cutting = len(names) < 2 or any(re.search(_GLOB_CHARACTER, name) for name in names)
+    if needs_cutting or storage.exists(spark, pieces_folder):
+        names = _file_names(_cut_into_pieces(table, path, pieces_folder))
+        path = pieces_folder
     early = names[: min((len(names) + 1) // 2, _MOST_FILES_BEFORE_STOP)]
     choices = ",".join(name.replace(",", r"\,") for name in early)
     return _Inbox(path, table.schema, f"{{{choices}}}")
@@ -98,11 +101,15 @@ def _file_names(table: DataFrame) -> list[str]:
     return sorted(file.rpartition("/")[2] for file in storage.input_files(table))
 
 
-def _cut_into_pieces(table: DataFrame, n_bytes: int, folder: str) -> DataFrame:
-    """Copy a table to several files, unless an earlier call has. Returns the copy."""
+def _cut_into_pieces(table: DataFrame, path: str, folder: str) -> DataFrame:
+    """Copy the table at ``path`` to several files, unless an earlier call has. Returns the copy."""
     spark = table.sparkSession
-    if not storage.exists(spark, f"{folder}/_COMPLETE"):
-        n_pieces = min(n_bytes // _LEAST_BYTES_PER_PIECE, 2 * spark.sparkContext.defaultParallelism)
-        write_files(table.repartition(max(n_pieces, 2)), folder, "parquet")
-        storage.publish_note(spark, f"{folder}/_COMPLETE", "")
+    usage, note = storage.usage(spark, path), f"{folder}/_SOURCE"
+    if not storage.exists(spark, note):
+        most_pieces = 2 * spark.sparkContext.defaultParallelism
+        n_pieces = max(2, min(usage.n_bytes // _LEAST_BYTES_PER_PIECE, most_pieces))
+        write_files(table, folder, "parquet", maxRecordsPerFile=math.ceil(table.count() / n_pieces))
+        storage.publish_note(spark, note, str(usage))
+    elif storage.read_note(spark, note) != str(usage):
+        raise ChangedInputError(f"{path} has changed since it was copied to {folder}")
     return spark.read.schema(table.schema).parquet(folder)

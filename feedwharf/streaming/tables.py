@@ -128,7 +128,7 @@ class FeedHealth:
     def start(self, *lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Takes one stream per feed, in the order of the feeds."""
         single_lines = {
-            feed.name: self._count_each(records.parse_lines(stream, feed))
+            feed.name: self._count_each(records.judge_lines(stream, feed))
             for feed, stream in zip(self._feeds, lines, strict=True)
         }
         return merge_into_table(union_labelled(single_lines, "dataset"), self._table, interval)

@@ -1,37 +1,51 @@
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedwharf.operators.joins import attach, attach_summary, without_keys
+from feedwharf.operators.joins import attach, with_keys, without_keys
 from feedwharf.sources.rows import from_rows
-from tests.support import AS_IF_LARGE, bag, final_plan, first_plan, settings, values
-
-
-@pytest.fixture
-def skewed(spark):
-    """A third of the rows have the key 0."""
-    return spark.range(30_000, numPartitions=8).selectExpr(
-        "IF(id % 3 = 0, 0, id % 100) AS key", "xxhash64(id) AS payload"
-    )
-
-
-def test_null_keys_match_each_other(spark):
-    rows = from_rows(spark, [(None,), ("a",), ("b",), ("b",)], "key string")
-    notes = from_rows(spark, [(None, 1), ("a", 2)], "key string, note int")
-    assert values(without_keys(rows, notes, ["key"]), "key") == ["b", "b"]
-    assert bag(attach(rows, notes, ["key"])) == Counter([(None, 1), ("a", 2)])
-    assert bag(attach(rows, notes, ["key"], "left"))["b", None] == 2
-
-
-@pytest.mark.parametrize("join", [attach, attach_summary, without_keys])
-def test_a_hot_key_is_split_where_nothing_can_be_broadcast(spark, skewed, join):
-    with settings(spark, AS_IF_LARGE):
-        plan = final_plan(join(skewed, skewed.groupBy("key").count(), ["key"]))
-    assert "skew=true" in plan
-
-
-def test_rows_are_not_shuffled_to_meet_a_small_summary(spark, skewed):
+from tests.support import bag, first_plan, settings
+
+ROWS = [("hot",)] * 300 + [(None,)] * 300 + [("unmatched",)] * 300 + [("rare",), ("alone",)]
+NOTES = {"hot": 1, None: 2, "rare": 3, "unused": 4}
+
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.mark.parametrize("changes", [{}, NO_BROADCASTS], ids=["broadcast", "salted"])
+@pytest.mark.parametrize(
+    "join, expected",
+    [
+        (with_keys, [(key,) for (key,) in ROWS if key in NOTES]),
+        (without_keys, [(key,) for (key,) in ROWS if key not in NOTES]),
+        (attach, [(key, NOTES[key]) for (key,) in ROWS if key in NOTES]),
+        (partial(attach, how="left"), [(key, NOTES.get(key)) for (key,) in ROWS]),
+    ],
+    ids=["with", "without", "inner", "left"],
+)
+def test_hot_rare_and_null_keys_all_find_their_partner(spark, changes, join, expected):
+    rows = from_rows(spark, ROWS, "key string")
+    notes = from_rows(spark, NOTES.items(), "key string, note int")
+    with settings(spark, changes):
+        assert bag(join(rows, notes, ["key"])) == Counter(expected)
+
+
+def test_the_copies_of_one_row_do_not_fall_to_one_task(spark):
+    rows = spark.range(30_000, numPartitions=32).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    with settings(spark, NO_BROADCASTS):
+        joined = attach(rows, rows.groupBy("key").count(), ["key"])
+        rows_per_task = bag(joined.select(F.spark_partition_id()))
+    assert max(rows_per_task.values()) < 30_000 / 4
+
+
+def test_rows_are_not_shuffled_to_meet_a_small_summary_of_their_own(spark):
+    rows = spark.range(30_000).selectExpr("id % 100 AS key", "id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        plan = first_plan(attach_summary(skewed, skewed.groupBy("key").count(), ["key"]))
+        plan = first_plan(attach(rows, rows.groupBy("key").count(), ["key"]))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan

@@ -67,8 +67,7 @@ def test_the_quarantine_tells_where_each_bad_line_came_from(spark, deliveries, o
 
 def test_valid_quotes_are_stored_beside_the_rejected_lines(spark, deliveries, out):
     assert values(stocks_csv_rejects(spark, deliveries, out), "reason") == ["field_count"]
-    [quote] = stored_rows(f"{out}/deliveries/outcome=accepted")
-    assert (quote["symbol"], quote["date"], quote["price"]) == ("A", date(2024, 3, 7), 1.5)
+    assert stored_rows(f"{out}/quotes") == [{"symbol": "A", "date": date(2024, 3, 7), "price": 1.5}]
 
 
 def test_stock_files_can_be_read_in_another_dialect(spark, deliveries):

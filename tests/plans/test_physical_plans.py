@@ -39,6 +39,8 @@ def test_a_job_shuffles_no_more_than_it_must(plan_of, name, n_shuffles):
     [
         ("cars_from_europe", r"PushedFilters: .*EqualTo\(origin,Europe\)"),
         ("cars_usa_powerful", r"ReadSchema: struct<horsepower:bigint,origin:string>"),
+        ("movies_good_comedies", r"PushedFilters: .*GreaterThan\(IMDB_Rating"),
+        ("movies_total_profit", r"ReadSchema: struct<Title:string(,\w+:bigint){3}>"),
         ("movies_text_expressions", r"PushedFilters: .*GreaterThan\(production_budget"),
         ("stocks_parquet_scan", r"PushedFilters: .*LessThanOrEqual\(date.*GreaterThan\(price"),
     ],

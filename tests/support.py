@@ -17,14 +17,6 @@ from feedwharf.sources.rows import from_rows
 from feedwharf.sources.tables import LINE_SCHEMA
 from tests import tables
 
-# Settings under which a few thousand rows are joined as if they were far too many to broadcast.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
-
 
 def bag(frame: DataFrame) -> Counter:
     """The rows as tuples, counting repeats and ignoring order."""
@@ -87,12 +79,6 @@ def first_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def final_plan(frame: DataFrame) -> str:
-    """Run ``frame``, and return the physical plan as adaptive execution left it."""
-    frame.collect()
-    return first_plan(frame).split("== Initial Plan ==")[0]
-
-
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""
