@@ -54,7 +54,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_sources(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     chosen = [name for name in PARTS if getattr(args, name)]
-    return data_sources_run(spark, args.data_dir, args.out_dir, _database(args), chosen)
+    return data_sources_run(
+        spark, args.data_dir, args.out_dir, _database(args), chosen, args.employee_table
+    )
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -156,6 +158,7 @@ def _build_parser() -> argparse.ArgumentParser:
     )
     for name, purpose in PARTS.items():
         sources.add_argument(f"--{name}", action="store_true", help=purpose)
+    sources.add_argument("--employee-table", help="an existing database table for --db to read")
     sources.set_defaults(compute=_run_sources)
 
     archive = commands.add_parser(

@@ -55,14 +55,18 @@ def cars_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def cars_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the cars and merge the later batch in. ``from_batch`` tells where a row came from."""
+    """Merge the later batch into a table that starts as the cars.
+
+    ``from_batch`` tells where a row came from.
+    """
     out = output_folder(spark, out_dir, "cars_upsert")
     first, later = (
         read_table(spark, data_dir, name).withColumn("from_batch", F.lit(name))
         for name in ("cars", "more_cars")
     )
     table = VersionedTable(spark, f"{out}/cars")
-    table.replace(first)
+    if not table.n_versions():
+        table.replace(first)
     merge_cars(table, later, f"{out}/quarantine")
     return table.read()
 

@@ -12,7 +12,7 @@ from feedwharf.sinks.files import replace_partitions, store, store_interim, writ
 from feedwharf.sinks.layout import file_layout, partition_layout
 from feedwharf.sources.files import read_files
 from feedwharf.sources.tables import read_table
-from feedwharf.storage import output_folder
+from feedwharf.storage import exists, output_folder
 
 YEAR = "quote_year"
 QUOTE_KEY = ("symbol", "date")
@@ -58,10 +58,14 @@ def stocks_output_layout(
 def stocks_merge_late_quotes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the history by year, and merge in delivered quotes, late ones and corrections too."""
+    """Merge the delivered quotes, late ones and corrections too, into a history stored by year.
+
+    The first run starts that history from the stored quotes.
+    """
     out = output_folder(spark, out_dir, "stocks_merge_late_quotes")
     history = f"{out}/history"
-    start_history(read_table(spark, data_dir, "stocks"), history)
+    if not exists(spark, f"{history}/_SUCCESS"):
+        start_history(read_table(spark, data_dir, "stocks"), history)
     delivered = sort_out_deliveries(spark, data_dir, STOCKS, out, keep=DELIVERY_ORDER).accepted
     merge_into_history(delivered, history)
     return read_history(spark, history).drop(YEAR)

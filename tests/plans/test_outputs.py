@@ -9,7 +9,7 @@ import pytest
 
 from feedwharf.errors import DeliveryError
 from feedwharf.plans.cars import json_files as car_files
-from feedwharf.plans.cars.outputs import cars_upsert, merge_cars
+from feedwharf.plans.cars.outputs import cars_upsert
 from feedwharf.plans.cars.tables import add_entered_cars
 from feedwharf.plans.deliveries.audits import input_manifest_audit
 from feedwharf.plans.movies import exports
@@ -116,12 +116,10 @@ def test_the_gate_stops_an_incomplete_delivery(spark, odd_data):
 
 def test_merging_a_car_batch_again_changes_nothing(spark, odd_data, out):
     merged = bag(cars_upsert(spark, odd_data, out))
-    table = VersionedTable(spark, f"{out}/cars")
-    batch = read_table(spark, odd_data, "more_cars").selectExpr("*", "'more_cars' AS from_batch")
-
-    merge_cars(table, batch, f"{out}/quarantine")
+    assert bag(cars_upsert(spark, odd_data, out)) == merged
 
-    assert bag(table.read()) == merged
+    table = VersionedTable(spark, f"{out}/cars")
+    assert table.n_versions() == 3
     assert bag(table.read(table.version(0)).drop("from_batch")) == Counter(tables.ODD_ROWS["cars"])
     set_aside = stored_rows(f"{out}/quarantine")
     assert [None in (row["name"], row["year"]) for row in set_aside] == [True] * 4
