@@ -80,7 +80,7 @@ def embedded_database(spark: SparkSession) -> Database:
         )
     url = _embedded_url(spark)
     _avoid_daylight_saving(spark)
-    return Database(url, _DERBY_CLASS, schema=f"run_{uuid.uuid4().hex}")
+    return Database(url, _DERBY_CLASS, schema=f"run_{uuid.uuid4().hex}", connections=4)
 
 
 @cache

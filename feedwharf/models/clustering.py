@@ -1,19 +1,21 @@
 """K-means that starts from a meaningful split and stops when the rows have settled.
 
 MLlib's version starts at random and stops on the movement of centres. Starting from equal bands of
-one measure instead makes the result repeatable, and never worse than those bands.
+one measure instead makes the result repeatable, and each pass can only improve on those bands.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions.text import quoted
+from feedwharf.sinks.files import store_interim
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,8 @@ Centre = Mapping[str, float]
 # A squared distance below this is only the rounding error of a mean.
 _SAME_POINT = 1e-18
 
+_MOST_PASSES = 200
+
 
 class _Segment(NamedTuple):
     label: int
@@ -37,7 +41,7 @@ def add_segments(
     order_by: str,
     n_segments: int,
     unsettled_share: float = 0.005,
-    max_passes: int = 200,
+    sample_rows: int = 100_000,
 ) -> DataFrame:
     """Keep the rows that have all measures, and add their ``segment``.
 
@@ -45,47 +49,67 @@ def add_segments(
     numbered from 1 by their mean of ``order_by``, one of the measures. All are used unless there
     are too few distinct points. Each pass is one aggregation that returns a row per segment. Passes
     end once at most ``unsettled_share`` of the rows are nearer to another centre than to their own.
+
+    A table of over ten times ``sample_rows`` starts from the centres found in a sample of that
+    size, which leaves only the last few passes to be made over all rows.
     """
     axes = [f"_scaled_{no}" for no in range(len(measures))]
     complete = frame.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in measures))
-    points = _scaled_and_banded(complete, dict(zip(axes, measures)), order_by, n_segments)
-
-    labelled = points
-    segments = _summarise(points.withColumn("_nearest", F.col("_label")), axes)
-    for _ in range(max_passes):
-        if not segments:
-            break
-        centres = _replenish(points, [segment.centre for segment in segments], n_segments)
-        proposed = _summarise(_with_nearest(labelled, centres, "_nearest"), axes)
-        n_moving = sum(segment.n_newcomers for segment in proposed)
-        n_rows = sum(segment.n_rows for segment in proposed)
-        if len(centres) == len(segments) and n_moving <= unsettled_share * n_rows:
-            break
-        labelled, segments = _with_nearest(points, centres, "_label"), proposed
+    points, n_rows = _scaled(complete, dict(zip(axes, measures)))
+    main_axis = axes[measures.index(order_by)]
+    settle = partial(_settle, axes=axes, n_segments=n_segments, unsettled_share=unsettled_share)
+
+    if n_rows > 10 * sample_rows:
+        sample = store_interim(points.select(*axes).sample(fraction=sample_rows / n_rows, seed=0))
+        _, rough = settle(_with_band(sample, main_axis, n_segments))
+        start = _with_nearest(points, [segment.centre for segment in rough], "_label")
     else:
-        log.warning("segments had not settled after %d passes", max_passes)
+        start = _with_band(points, main_axis, n_segments)
+    labelled, segments = settle(start)
 
-    segments.sort(key=lambda segment: segment.centre[axes[measures.index(order_by)]])
+    segments.sort(key=lambda segment: segment.centre[main_axis])
     labels_in_order = F.lit([segment.label for segment in segments]).cast("array<int>")
     number = F.array_position(labels_in_order, F.col("_label")).cast("int")
     return labelled.withColumn("segment", number).drop(*axes, "_label")
 
 
-def _scaled_and_banded(
-    rows: DataFrame, axes: Mapping[str, str], band_by: str, n_bands: int
-) -> DataFrame:
-    """Add each measure in units of its deviation, and in ``_label`` the row's band."""
-    shares = [band / n_bands for band in range(1, n_bands + 1)]
-    edges, *deviations = rows.agg(
-        F.percentile_approx(quoted(band_by), shares),
-        *(F.stddev_pop(quoted(name)) for name in axes.values()),
-    ).first()
+def _scaled(rows: DataFrame, axes: Mapping[str, str]) -> tuple[DataFrame, int]:
+    """Add each measure in units of its deviation. Also gives the number of rows."""
+    spreads = [F.stddev_pop(quoted(name)) for name in axes.values()]
+    n_rows, *deviations = rows.agg(F.count("*"), *spreads).first()
     scaled = {
         axis: F.col(quoted(name)) * (1 / deviation if deviation else 0.0)
         for (axis, name), deviation in zip(axes.items(), deviations)
     }
-    edges_below = [(F.col(quoted(band_by)) > edge).cast("int") for edge in (edges or [])[:-1]]
-    return rows.withColumns({**scaled, "_label": sum(edges_below, F.lit(1))})
+    return rows.withColumns(scaled), n_rows
+
+
+def _with_band(points: DataFrame, axis: str, n_bands: int) -> DataFrame:
+    """Cut the points into equally large bands along an axis, numbered from 1 in ``_label``."""
+    shares = [band / n_bands for band in range(1, n_bands + 1)]
+    edges = points.agg(F.percentile_approx(axis, shares)).first()[0] or []
+    edges_below = [(F.col(axis) > edge).cast("int") for edge in edges[:-1]]
+    return points.withColumn("_label", sum(edges_below, F.lit(1)))
+
+
+def _settle(
+    points: DataFrame, axes: Sequence[str], n_segments: int, unsettled_share: float
+) -> tuple[DataFrame, list[_Segment]]:
+    """Improve the points' ``_label`` until few of them would move. Also gives the segments."""
+    labelled = points
+    segments = _summarise(points.withColumn("_nearest", F.col("_label")), axes)
+    if not segments:
+        return labelled, segments
+    n_rows = sum(segment.n_rows for segment in segments)
+    for _ in range(_MOST_PASSES):
+        centres = _replenish(points, [segment.centre for segment in segments], n_segments)
+        proposed = _summarise(_with_nearest(labelled, centres, "_nearest"), axes)
+        n_moving = sum(segment.n_newcomers for segment in proposed)
+        if len(centres) == len(segments) and n_moving <= unsettled_share * n_rows:
+            return labelled, segments
+        labelled, segments = _with_nearest(points, centres, "_label"), proposed
+    log.warning("segments had not settled after %d passes", _MOST_PASSES)
+    return labelled, segments
 
 
 def _summarise(points: DataFrame, axes: Sequence[str]) -> list[_Segment]:
