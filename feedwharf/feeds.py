@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
@@ -83,14 +83,20 @@ class Feed:
         ]
         return replace(self, schema=T.StructType(fields))
 
-    def with_dates_as_text(self) -> Feed:
-        """The same feed with its date fields declared as plain text."""
+    def with_text_for(self, names: Collection[str]) -> Feed:
+        """The same feed with the named fields declared as plain text."""
         fields = [
-            T.StructField(each.name, T.StringType()) if each.name in self.date_fields else each
+            T.StructField(each.name, T.StringType()) if each.name in names else each
             for each in self.schema
         ]
         return replace(self, schema=T.StructType(fields))
 
+    def with_dates_as_text(self) -> Feed:
+        return self.with_text_for(self.date_fields)
+
+
+# CSV options under which a quote inside a field is doubled, and nothing else is escaped.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Field names, types and date patterns of the three delivered data sets.
 CARS = Feed(
@@ -139,7 +145,7 @@ STOCKS = Feed(
     .add("date", "date", nullable=False)
     .add("price", "float", nullable=False),
     date_pattern="MMM d yyyy",
-    options={"header": True, "sep": ",", "nullValue": "", "escape": '"'},
+    options={"header": True, "sep": ",", "nullValue": "", **_DOUBLED_QUOTES},
 )
 
 ALL_FEEDS = (CARS, MOVIES, STOCKS)
@@ -153,8 +159,7 @@ FREE_TEXT_CSV: Options = {
     "header": True,
     "nullValue": "",
     "emptyValue": "",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
+    **_DOUBLED_QUOTES,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",

@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_WHOLE_NUMERAL = r"\A[+-]?\d++\z"
 _DECIMAL_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_AMOUNT = r"\A-?\$?(?:[1-9]\d{0,2}(?:,\d{3})++|\d++)(?:\.\d++)?\z"
 
 
 def quoted(name: str) -> str:
@@ -29,8 +31,14 @@ def equals_ignoring_ascii_case(text: Column, word: str) -> Column:
 def parse_value(text: Column, data_type: T.DataType) -> Column:
     """``text`` as a value of ``data_type``, or null if it isn't one.
 
-    Fractional types take decimal numerals only, where a cast would also take ``12f`` or ``NaN``.
+    Numeric types take plain numerals only, where a cast would also take ``12f`` or ``NaN``.
     """
-    if isinstance(data_type, T.FractionalType):
-        text = F.when(text.rlike(_DECIMAL_NUMERAL), text)
+    if isinstance(data_type, T.NumericType):
+        numeral = _WHOLE_NUMERAL if isinstance(data_type, T.IntegralType) else _DECIMAL_NUMERAL
+        text = F.when(text.rlike(numeral), text)
     return text.try_cast(data_type)
+
+
+def plain_numeral(text: Column) -> Column:
+    """An amount such as ``$1,204.50`` without dollar sign and commas. Other text stays as it is."""
+    return F.when(text.rlike(_AMOUNT), F.translate(text, "$,", "")).otherwise(text)

@@ -141,5 +141,4 @@ def _untyped(feed: Feed, field: str, json_type: T.DataType) -> Feed:
     """A feed that reads ``field`` and finds no misfits. CSV keeps all fields, for their places."""
     if feed.is_json:
         return replace(feed, schema=T.StructType().add(field, json_type))
-    fields = [T.StructField(name, T.StringType()) for name in feed.schema.names]
-    return replace(feed, schema=T.StructType(fields))
+    return feed.with_text_for(feed.schema.names)

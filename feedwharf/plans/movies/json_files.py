@@ -11,6 +11,7 @@ from feedwharf.operators.columns import fill_nulls
 from feedwharf.operators.dialects import repair_dates
 from feedwharf.operators.merge import DELIVERY_ORDER, latest_per_key
 from feedwharf.operators.rows import row_count
+from feedwharf.operators.salvage import salvage_misfits
 from feedwharf.plans import steps
 from feedwharf.sinks.versioned import MergedTable
 from feedwharf.sources.files import read_files
@@ -89,6 +90,12 @@ def movies_release_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.withColumnRenamed("date", "release_date")
 
 
+def movies_salvage_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the records that a load drops only for the way that numbers or dates are written."""
+    lines = read_lines_to_parse(spark, data_dir, MOVIES)
+    return salvage_misfits(lines, MOVIES, RELEASE_DATE_PATTERNS)
+
+
 def movies_merge_latest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: str = steps.MID_YEAR
 ) -> DataFrame:

@@ -1,35 +1,14 @@
 -- The rows of movie_lines with is_record, is_sound, in_clean_file and the movie columns.
 WITH raw_lines AS (FROM movie_lines),
-declared(name, type) AS (
-    VALUES
-        ('Title', 'string'), ('US_Gross', 'bigint'), ('Worldwide_Gross', 'bigint'),
-        ('US_DVD_Sales', 'bigint'), ('Production_Budget', 'bigint'), ('Release_Date', 'd-MMM-yy'),
-        ('MPAA_Rating', 'string'), ('Running_Time_min', 'int'), ('Distributor', 'string'),
-        ('Source', 'string'), ('Major_Genre', 'string'), ('Creative_Type', 'string'),
-        ('Director', 'string'), ('Rotten_Tomatoes_Rating', 'int'), ('IMDB_Rating', 'fraction'),
-        ('IMDB_Votes', 'int')
+declared AS (
+    -- include sources/movie_fields.sql
 )
 SELECT
     * EXCLUDE (field),
     bool_and(line IS NOT NULL AND is_sound = is_record) OVER (PARTITION BY file_name) AS in_clean_file,
-    {
-        title: field['Title'],
-        us_gross: field['US_Gross']::BIGINT,
-        worldwide_gross: field['Worldwide_Gross']::BIGINT,
-        us_dvd_sales: field['US_DVD_Sales']::BIGINT,
-        production_budget: field['Production_Budget']::BIGINT,
-        release_date: field['Release_Date']::DATE,
-        mpaa_rating: field['MPAA_Rating'],
-        running_time_min: field['Running_Time_min']::INTEGER,
-        distributor: field['Distributor'],
-        source: field['Source'],
-        major_genre: field['Major_Genre'],
-        creative_type: field['Creative_Type'],
-        director: field['Director'],
-        rotten_tomatoes_rating: field['Rotten_Tomatoes_Rating']::INTEGER,
-        imdb_rating: field['IMDB_Rating']::FLOAT,
-        imdb_votes: field['IMDB_Votes']::INTEGER
-    } AS movie
+    (
+        -- include sources/typed_movie.sql
+    ) AS movie
 FROM (
     -- include sources/json_records.sql
 )
