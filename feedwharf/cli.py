@@ -9,7 +9,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(master=args.master, jars=args.jar, settings=dict(args.conf))
     try:
         _present(args.compute(spark, args), args)
-    except (FeedwharfError, AnalysisException) as error:
+    except (FeedwharfError, PySparkException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

@@ -20,7 +20,12 @@ def quoted(name: str) -> str:
 
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is empty or holds only spaces and tabs."""
-    return F.ltrim(text, F.lit(" \t")) == ""
+    return _starts_invisibly(text) & text.rlike(r"\A[ \t]*+\z")
+
+
+def is_invisible(text: Column) -> Column:
+    """Whether ``text`` is empty or holds only spaces and control characters."""
+    return _starts_invisibly(text) & text.rlike(r"\A[\x00-\x20]*+\z")
 
 
 def equals_ignoring_ascii_case(text: Column, word: str) -> Column:
@@ -42,3 +47,8 @@ def parse_value(text: Column, data_type: T.DataType) -> Column:
 def plain_numeral(text: Column) -> Column:
     """An amount such as ``$1,204.50`` without dollar sign and commas. Other text stays as it is."""
     return F.when(text.rlike(_AMOUNT), F.translate(text, "$,", "")).otherwise(text)
+
+
+def _starts_invisibly(text: Column) -> Column:
+    """A comparison that spares nearly all texts the cost of a pattern."""
+    return text < "!"

@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwharf.operators.joins import attach, measured
+from feedwharf.operators.joins import attach
+from feedwharf.sinks.files import store_interim
 
 # Tells the rows of a Parquet table apart, equal ones too, however its files are split into tasks.
 PLACE_IN_FILES = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
@@ -36,7 +37,7 @@ def stratified_sample(
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _DRAW_BITS)
     drawn = frame.withColumn("_draw", draw)
-    chosen = attach(drawn, measured(_cut_offs(drawn, strata, fraction)), strata)
+    chosen = attach(drawn, store_interim(_cut_offs(drawn, strata, fraction)), strata)
     return chosen.where("_draw <= _cut_off").drop("_draw", "_cut_off")
 
 

@@ -117,12 +117,15 @@ def read_records(
 ) -> DataFrame:
     """Read a feed's files: ``file_path``, the feed's columns, their text columns and ``status``.
 
+    ``raw_text`` holds the whole line where Spark's parser could not read all of it.
+
     ``drop_malformed`` keeps the sound records, and ``fail_fast`` raises at the first action that
     meets another one. Both look at every declared field, even under a bare ``count()``.
     """
     mode = ParseMode(mode)
     scan = read_files(spark, path, feed.file_format, _parser_schema(feed), **_parser_options(feed))
-    records = _convert(scan.select("_metadata.file_path", F.struct("*").alias(_FIELDS)), feed)
+    evidence = ["_metadata.file_path", F.col(UNPARSED).alias("raw_text")]
+    records = _convert(scan.select(*evidence, F.struct("*").alias(_FIELDS)), feed)
     if mode is ParseMode.PERMISSIVE:
         return records
     records = evaluate_together(records, except_for=["file_path"])

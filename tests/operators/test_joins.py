@@ -4,7 +4,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from feedwharf.operators.joins import attach, with_keys, without_keys
+from feedwharf.operators.joins import attach, measured, with_keys, without_keys
 from feedwharf.sources.rows import from_rows
 from tests.support import bag, first_plan, settings
 
@@ -46,6 +46,6 @@ def test_the_copies_of_one_row_do_not_fall_to_one_task(spark):
 def test_rows_are_not_shuffled_to_meet_a_small_summary_of_their_own(spark):
     rows = spark.range(30_000).selectExpr("id % 100 AS key", "id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        plan = first_plan(attach(rows, rows.groupBy("key").count(), ["key"]))
+        plan = first_plan(attach(rows, measured(rows.groupBy("key").count()), ["key"]))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
