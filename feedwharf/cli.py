@@ -18,6 +18,7 @@ from feedwharf.errors import FeedwharfError
 from feedwharf.feeds import ALL_FEEDS
 from feedwharf.modes import ParseMode, SaveMode
 from feedwharf.operators.columns import require_columns, select_columns
+from feedwharf.operators.dialects import line_ends
 from feedwharf.operators.rows import Preview, keep_rows
 from feedwharf.operators.verdicts import file_verdicts
 from feedwharf.plans.deliveries.routine import PARTS, data_sources_run
@@ -25,11 +26,12 @@ from feedwharf.plans.index import all_jobs
 from feedwharf.session import build_session
 from feedwharf.sinks.files import store_interim, write_files
 from feedwharf.sinks.jdbc import replace_database_table
-from feedwharf.sources.archive import archive_new_files
+from feedwharf.sources.archive import archive_new_files, archive_new_texts
 from feedwharf.sources.files import read_files
 from feedwharf.sources.jdbc import read_database_table
 from feedwharf.sources.records import load_feed
-from feedwharf.sources.tables import lines_path
+from feedwharf.sources.strict import load_clean_files
+from feedwharf.sources.tables import TEXT_TABLE, lines_path, table_path
 
 PASSWORD_VARIABLE = "FEEDWHARF_JDBC_PASSWORD"
 
@@ -72,14 +74,21 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.feed == "text":
+        return line_ends(archive_new_texts(spark, args.path, table_path(args.data_dir, TEXT_TABLE)))
     feed = _FEEDS[args.feed]
     return file_verdicts(archive_new_files(spark, args.path, lines_path(args.data_dir, feed)), feed)
 
 
 def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = dict(args.option)
-    if args.feed:
-        rows = load_feed(spark, args.path, _FEEDS[args.feed].with_options(**options), args.mode)
+    feed = _FEEDS[args.feed].with_options(**options) if args.feed else None
+    if feed and args.refusals:
+        rows = load_clean_files(spark, args.path, feed, args.refusals)
+    elif feed:
+        rows = load_feed(spark, args.path, feed, args.mode)
+    elif args.refusals:
+        raise FeedwharfError("files can be refused only by the schema of a --feed")
     else:
         options.setdefault("mode", args.mode.spark_name)
         rows = read_files(spark, args.path, args.format, args.schema, **options)
@@ -164,7 +173,7 @@ def _build_parser() -> argparse.ArgumentParser:
     archive = commands.add_parser(
         "archive", parents=[common], help="take new files into a feed's archive, and judge them"
     )
-    archive.add_argument("feed", choices=_FEEDS)
+    archive.add_argument("feed", choices=[*_FEEDS, "text"])
     archive.add_argument("path", help="a delivered file, or a folder of them")
     archive.add_argument("--data-dir", required=True, help="the folder of the input tables")
     archive.set_defaults(compute=_archive)
@@ -178,6 +187,9 @@ def _build_parser() -> argparse.ArgumentParser:
     read.add_argument(
         "--mode", type=ParseMode, choices=list(ParseMode), default=ParseMode.PERMISSIVE
     )
+    read.add_argument(
+        "--refusals", metavar="PATH", help="leave out files with a bad record, and list them here"
+    )
     _add_pairs(read, "--option", "an option of Spark's reader")
     read.set_defaults(compute=_read)
 

@@ -15,7 +15,7 @@ from feedwharf.operators.manifest import audit_manifest, punctuality, require_co
 from feedwharf.operators.redelivery import find_redeliveries
 from feedwharf.operators.rows import union_labelled
 from feedwharf.operators.verdicts import field_misfits, file_verdicts, rows_by_parse_mode
-from feedwharf.sources.tables import read_lines, read_lines_to_parse, read_table
+from feedwharf.sources.tables import TEXT_TABLE, read_lines, read_lines_to_parse, read_table
 
 
 def input_manifest_audit(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
@@ -24,7 +24,7 @@ def input_manifest_audit(spark: SparkSession, data_dir: str, gate: bool = False)
     With ``gate``, missing and unreadable files raise an error that names them.
     """
     contents = {feed.name: read_lines(spark, data_dir, feed) for feed in ALL_FEEDS}
-    contents["text"] = read_table(spark, data_dir, "text_files").withColumnRenamed("body", "line")
+    contents["text"] = read_table(spark, data_dir, TEXT_TABLE).withColumnRenamed("body", "line")
     delivered = union_labelled(contents, "dataset").select(
         "dataset", "file_name", "landed_at", F.isnotnull("line").alias("readable")
     )
@@ -78,7 +78,7 @@ def file_date_patterns(
 
 def text_file_line_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each text file's line ends by kind, to spot files that are mixed or may be cut off."""
-    return line_ends(read_table(spark, data_dir, "text_files"))
+    return line_ends(read_table(spark, data_dir, TEXT_TABLE))
 
 
 def _for_each_feed(

@@ -1,58 +1,85 @@
-"""Take delivered files into a line archive, from which the jobs then work.
+"""Take delivered files into an archive, from which the jobs then work.
 
-An archive keeps each line's raw text, file and position. So deliveries can be judged and loaded
+An archive keeps the raw text with its file and position. So deliveries can be judged and loaded
 again at any time, without listing and opening millions of small files once more.
+
+A file's name is its path below the folder that it is taken from, and it has landed at its time of
+modification. Text that isn't UTF-8 is archived as null. Empty files leave no trace.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwharf import storage
 from feedwharf.modes import SaveMode
 from feedwharf.operators.joins import attach, measured, without_keys
 from feedwharf.sinks.files import store_interim, write_files
-from feedwharf.sources.files import read_files
+from feedwharf.sources.files import read_all_below, read_files
 from feedwharf.sources.rows import from_rows
-from feedwharf.sources.tables import LINE_SCHEMA
+from feedwharf.sources.tables import LINE_SCHEMA, TEXT_SCHEMA
 
 # Lines are counted off in this many interleaved series, so that no task has to see all files.
 _ID_SERIES = 1024
 
 
 def archive_new_files(spark: SparkSession, source: str, archive_path: str) -> DataFrame:
-    """Append the files at or below ``source`` whose names are new to the archive.
+    """Append the lines of those files at or below ``source`` whose names are new to the archive.
 
-    Returns the added lines. A file's name is its path below ``source``, and it has landed at its
-    time of modification. A line that isn't UTF-8 is archived as null. Empty files leave no trace.
+    Returns the added rows.
     """
-    if storage.exists(spark, archive_path):
-        archive = read_files(spark, archive_path, "parquet", LINE_SCHEMA)
-    else:
-        archive = from_rows(spark, [], LINE_SCHEMA)
-    last_id = archive.agg(F.max("line_id")).first()[0] or 0
-    known = measured(archive.select("file_name").distinct())
-    # Storing the rows fixes their positions, on which the counts and the numbering must agree.
-    unnumbered = store_interim(without_keys(_read_splits(spark, source), known, ["file_name"]))
-    lines = _number_lines(unnumbered, last_id)
-    write_files(lines, archive_path, "parquet", SaveMode.APPEND)
-    return lines
+    delivered = read_all_below(spark, source, "text").select(
+        *_name_and_time(spark, source),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.try_validate_utf8("value").alias("line"),
+    )
+    new_lines, last_id = _not_yet_in(_read_archive(spark, archive_path, LINE_SCHEMA), delivered)
+    numbered = _number_lines(new_lines, last_id)
+    write_files(numbered, archive_path, "parquet", SaveMode.APPEND)
+    return numbered
+
+
+def archive_new_texts(spark: SparkSession, source: str, archive_path: str) -> DataFrame:
+    """``archive_new_files`` for an archive with a row per file. A file must fit into memory."""
+    delivered = read_all_below(spark, source, "binaryFile").select(
+        F.monotonically_increasing_id().alias("file_id"),
+        *_name_and_time(spark, source),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    )
+    new_files, last_id = _not_yet_in(_read_archive(spark, archive_path, TEXT_SCHEMA), delivered)
+    numbered = new_files.withColumn("file_id", last_id + 1 + F.col("file_id"))
+    write_files(numbered, archive_path, "parquet", SaveMode.APPEND)
+    return numbered
+
 
+def _read_archive(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if storage.exists(spark, path):
+        return read_files(spark, path, "parquet", schema)
+    return from_rows(spark, [], schema)
 
-def _read_splits(spark: SparkSession, source: str) -> DataFrame:
-    """Each line with the ``split`` of its file that held it, and its ``position`` in that task."""
-    root = storage.qualified(spark, storage.require(spark, source))
+
+def _name_and_time(spark: SparkSession, source: str) -> list[Column]:
+    """``file_name`` and ``landed_at`` for a scan of ``source``."""
+    root = storage.qualified(spark, source)
     # The path is a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     below_root = F.nullif(F.substr(path, F.lit(len(f"{root}/") + 1)), F.lit(""))
-    return read_files(spark, source, "text", recursiveFileLookup=True).select(
+    return [
         F.coalesce(below_root, F.substring_index(path, "/", -1)).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.try_validate_utf8("value").alias("line"),
-    )
+    ]
+
+
+def _not_yet_in(archive: DataFrame, delivered: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of the files that an archive lacks, and the greatest id in its first column.
+
+    The rows are stored, which fixes the positions from which they are to be numbered.
+    """
+    known = measured(archive.select("file_name").distinct())
+    last_id = archive.agg(F.max(archive.columns[0])).first()[0] or 0
+    return store_interim(without_keys(delivered, known, ["file_name"])), last_id
 
 
 def _number_lines(lines: DataFrame, last_id: int) -> DataFrame:

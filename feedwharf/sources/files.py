@@ -34,12 +34,16 @@ def read_files(
     return spark.read.load(path, file_format, schema, **options)
 
 
+def read_all_below(spark: SparkSession, location: str, file_format: str) -> DataFrame:
+    """Read the files at or below a location, which must exist, whatever their folders are named."""
+    storage.require(spark, location)
+    return read_files(spark, location, file_format, recursiveFileLookup=True)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` and ``n_bytes`` of each data file below a folder, without opening any.
 
     Markers, checksums and empty files are left out.
     """
-    listing = read_files(
-        spark, storage.require(spark, folder), "binaryFile", recursiveFileLookup=True
-    )
+    listing = read_all_below(spark, folder, "binaryFile")
     return listing.select(F.col("path").alias("file_path"), F.col("length").alias("n_bytes"))

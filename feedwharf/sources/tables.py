@@ -17,13 +17,17 @@ LINE_SCHEMA = (
     "line_id bigint, file_name string, line_no bigint, landed_at timestamp_ntz, line string"
 )
 
+# Plain text is archived with one row per file.
+TEXT_TABLE = "text_files"
+TEXT_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, body string"
+
 # The names under which inputs are registered, and the tables that hold them.
 REGISTERED_INPUTS = {
     "cars.json": "car_lines",
     "more_cars.json": "more_cars",
     "movies.json": "movie_lines",
     "stocks.csv": "stock_lines",
-    "text.txt": "text_files",
+    "text.txt": TEXT_TABLE,
 }
 
 # The usual size of a Parquet row group, and the least Parquet that is worth a task of its own.

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from feedwharf.errors import MissingLocationError
-from feedwharf.sources.archive import archive_new_files
+from feedwharf.sources.archive import archive_new_files, archive_new_texts
 from tests.support import settings, stored_rows, values, write_lines
 
 
@@ -61,6 +61,18 @@ def test_a_single_file_is_archived_with_its_time_and_its_unreadable_lines(spark,
     assert {row["landed_at"] for row in stored_rows(out)} == {landed_at.replace(tzinfo=None)}
 
 
+def test_texts_are_archived_whole_and_once(spark, inbox, out):
+    (inbox / "notes").write_bytes(b"a\r\nb\r")
+    archive_new_texts(spark, str(inbox), out)
+    # The damaged bytes are made up for the test.
+    (inbox / "damaged").write_bytes(b"\xff")
+    archive_new_texts(spark, str(inbox), out)
+
+    rows = sorted(stored_rows(out), key=lambda row: row["file_id"])
+    assert rows[0]["file_id"] < rows[1]["file_id"]
+    assert [row["body"] for row in rows] == ["a\r\nb\r", None]
+
+
 def test_an_absent_source_is_an_error(spark, inbox, out):
     with pytest.raises(MissingLocationError):
         archive_new_files(spark, str(inbox / "absent"), out)
