@@ -73,7 +73,7 @@ class Feed:
     def without_free_text(self) -> Feed:
         """The same feed less its text fields, which take any value. CSV needs their places."""
         kept = [each for each in self.schema if each.dataType != T.StringType()]
-        return replace(self, schema=T.StructType(kept)) if self.is_json else self
+        return replace(self, schema=T.StructType(kept)) if self.is_json and kept else self
 
     def requiring(self, *columns: str) -> Feed:
         """The same feed with some more columns declared as required."""

@@ -89,6 +89,12 @@ def require_columns(frame: DataFrame, schema: StructType, exactly: bool = False)
     return frame.selectExpr(*map(quoted, names))
 
 
+def require_unused(names: Iterable[str], reserved: Iterable[str]) -> None:
+    """Refuse column names that an operator needs for columns of its own."""
+    if clashes := {name.lower() for name in names} & {name.lower() for name in reserved}:
+        raise SchemaMismatchError(f"reserved column names: {', '.join(sorted(clashes))}")
+
+
 def evaluate_together(frame: DataFrame, except_for: Sequence[str] = ()) -> DataFrame:
     """Compute the columns once per row and all together, whatever is done with them afterwards.
 

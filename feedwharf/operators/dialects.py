@@ -16,7 +16,7 @@ from feedwharf.functions.text import is_blank, quoted
 from feedwharf.operators.joins import attach, measured
 from feedwharf.operators.verdicts import spoils_file
 from feedwharf.sinks.files import store_interim
-from feedwharf.sources.records import is_sound, parse_lines, sound_records
+from feedwharf.sources.records import STATUS, is_sound, parse_lines, sound_records
 
 
 def quote_dialects(lines: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def load_by_own_date_pattern(
     """
     column = field.lower()
     parsed = parse_lines(lines, feed.with_dates_as_text())
-    parsed = store_interim(parsed.select("file_name", "status", *map(quoted, feed.columns)))
+    parsed = store_interim(parsed.select("file_name", STATUS, *map(quoted, feed.columns)))
     text = F.col(quoted(column))
     readings = {each: parse_date(text, each, feed.last_year) for each in patterns}
     fitting = [F.when(F.count(day) == F.count(text), each) for each, day in readings.items()]

@@ -12,7 +12,7 @@ from feedwharf.feeds import Feed
 from feedwharf.functions.dates import parse_date
 from feedwharf.functions.text import parse_value, plain_numeral, quoted
 from feedwharf.operators.rows import keep_rows
-from feedwharf.sources.records import MISFIT, judge_lines, parse_lines
+from feedwharf.sources.records import STATUS, is_misfit, judge_lines, parse_lines
 
 
 def salvage_misfits(lines: DataFrame, feed: Feed, date_patterns: Sequence[str]) -> DataFrame:
@@ -22,7 +22,7 @@ def salvage_misfits(lines: DataFrame, feed: Feed, date_patterns: Sequence[str])
     ``date_patterns``. Nothing is rounded, guessed or dropped: a record with a value that still
     doesn't fit, or without a required one, stays out. Only misfit lines are parsed a second time.
     """
-    misfits = judge_lines(lines, feed).where(F.col("status") == MISFIT).drop("status")
+    misfits = judge_lines(lines, feed).where(is_misfit()).drop(STATUS)
     texts = parse_lines(misfits, feed.with_text_for(feed.schema.names))
     values, checks = [], []
     for column, field in zip(feed.columns, feed.schema):

@@ -34,7 +34,7 @@ def file_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def refused_files(lines: DataFrame, feed: Feed) -> DataFrame:
     """The files that a strict read refuses, with number, status and text of the first bad line."""
-    first = F.min(F.struct(F.col("line_no").alias("first_bad_line"), "status", "line"))
+    first = F.min(F.struct(F.col("line_no").alias("first_bad_line"), records.STATUS, "line"))
     return (
         judge_lines(lines, feed)
         .where(spoils_file())
@@ -68,7 +68,7 @@ def rows_by_parse_mode(lines: DataFrame, feed: Feed) -> DataFrame:
 def field_misfits(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per declared field that has misfits: how many, in how many files, and where they begin."""
     feed = feed.without_free_text()
-    misfits = parse_lines(lines, feed).where(F.col("status") == records.MISFIT)
+    misfits = parse_lines(lines, feed).where(records.is_misfit())
     if feed.is_json:
         misfits = misfits.withColumn("_sent", F.from_json("line", "map<string, string>"))
         sent = {name: F.col("_sent")[name] for name in feed.schema.names}
@@ -99,8 +99,7 @@ def rejection_reason(feed: Feed) -> Column:
     reason is the first that applies: ``field_count`` for broken CSV or ``syntax`` for broken JSON,
     then, field by field, ``bad_<column>`` or ``missing_<column>``, and last ``misfit``.
     """
-    broken = F.col("status") == records.BROKEN
-    reason = F.when(broken, "syntax" if feed.is_json else "field_count")
+    reason = F.when(records.is_broken(), "syntax" if feed.is_json else "field_count")
     for column, field in zip(feed.columns, feed.schema):
         is_null = F.isnull(quoted(column))
         if field in records.converted_fields(feed.without_extras()):

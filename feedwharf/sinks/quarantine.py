@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions.text import quoted
+from feedwharf.operators.columns import require_unused
 from feedwharf.sinks.files import store
 
 OUTCOME, ACCEPTED, QUARANTINE = "outcome", "accepted", "quarantine"
@@ -25,6 +26,7 @@ def with_outcome(records: DataFrame, columns: Sequence[str], reason: Column) ->
 
     Lines with a ``reason`` are bound for quarantine, and they alone keep raw text and provenance.
     """
+    require_unused(records.columns, reserved=["reason", OUTCOME])
     rejected = F.col("reason").isNotNull()
     evidence = [name for name in (*PROVENANCE, "line") if name not in columns]
     return records.withColumn("reason", reason).select(

@@ -2,7 +2,7 @@
 
 Spark's own JSON and CSV parsers do the splitting. Dates and CSV numbers are taken from them as text
 and converted afterwards, because those parsers are too lenient about both and cannot place
-two-digit years. Every record gets a ``status``:
+two-digit years. Every record gets a ``parse_status``:
 
 ``sound``
     All declared fields are absent, null or of their declared form.
@@ -35,9 +35,10 @@ from feedwharf.functions.json import (
 )
 from feedwharf.functions.text import is_blank, parse_value, quoted
 from feedwharf.modes import ParseMode
-from feedwharf.operators.columns import evaluate_together
+from feedwharf.operators.columns import evaluate_together, require_unused
 from feedwharf.sources.files import read_files
 
+STATUS = "parse_status"
 SOUND, MISFIT, BROKEN, IGNORED, UNREADABLE = "sound", "misfit", "broken", "ignored", "unreadable"
 
 # How the error of a strict read begins.
@@ -47,15 +48,23 @@ _FIELDS = "_fields"
 
 
 def is_sound() -> Column:
-    return F.col("status") == SOUND
+    return F.col(STATUS) == SOUND
+
+
+def is_misfit() -> Column:
+    return F.col(STATUS) == MISFIT
+
+
+def is_broken() -> Column:
+    return F.col(STATUS) == BROKEN
 
 
 def is_malformed() -> Column:
-    return F.col("status").isin(MISFIT, BROKEN)
+    return F.col(STATUS).isin(MISFIT, BROKEN)
 
 
 def is_unreadable() -> Column:
-    return F.col("status") == UNREADABLE
+    return F.col(STATUS) == UNREADABLE
 
 
 def line_tallies() -> dict[str, Column]:
@@ -87,24 +96,24 @@ def converted_fields(feed: Feed) -> list[T.StructField]:
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's columns, their text columns and ``status`` to each archived line.
+    """Add the feed's columns, their text columns and ``parse_status`` to each archived line.
 
     Each line is parsed once, whatever is filtered or selected afterwards. Works on streams too.
     """
     split = _split_json if feed.is_json else _split_csv
-    status = F.coalesce("status", F.when(F.isnull("line"), UNREADABLE).otherwise(IGNORED))
-    records = _convert(split(lines, feed), feed).withColumn("status", status)
+    status = F.coalesce(STATUS, F.when(F.isnull("line"), UNREADABLE).otherwise(IGNORED))
+    records = _convert(split(lines, feed), feed).withColumn(STATUS, status)
     return evaluate_together(records, except_for=lines.columns)
 
 
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add just the ``status`` to each archived line. That is cheaper than ``parse_lines``."""
-    return parse_lines(lines, feed.without_free_text()).select(*lines.columns, "status")
+    """Add just the status to each archived line. That is cheaper than ``parse_lines``."""
+    return parse_lines(lines, feed.without_free_text()).select(*lines.columns, STATUS)
 
 
 def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """``parse_lines`` for the record lines alone."""
-    return parse_lines(lines, feed).where(~F.col("status").isin(IGNORED, UNREADABLE))
+    return parse_lines(lines, feed).where(~F.col(STATUS).isin(IGNORED, UNREADABLE))
 
 
 def sound_records(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -115,7 +124,7 @@ def sound_records(lines: DataFrame, feed: Feed) -> DataFrame:
 def read_records(
     spark: SparkSession, path: str, feed: Feed, mode: ParseMode | str = ParseMode.PERMISSIVE
 ) -> DataFrame:
-    """Read a feed's files: ``file_path``, the feed's columns, their text columns and ``status``.
+    """Read a feed's files: ``file_path``, the feed's columns, their text columns and a status.
 
     ``raw_text`` holds the whole line where Spark's parser could not read all of it.
 
@@ -197,6 +206,8 @@ def _convert(parsed: DataFrame, feed: Feed) -> DataFrame:
         misfit = F.from_json(unparsed, declared, _parser_options(feed))[UNPARSED].isNotNull()
 
     to_convert = converted_fields(feed)
+    texts = [text_column(field.name) for field in to_convert]
+    require_unused(feed.columns, reserved=[*parsed.columns, *texts, STATUS])
     unpacked, conversions = [], {}
     for column, field in zip(feed.columns, feed.schema):
         value = f"{_FIELDS}.{quoted(field.name)}"
@@ -216,7 +227,7 @@ def _convert(parsed: DataFrame, feed: Feed) -> DataFrame:
         parsed.withColumn("_broken", broken)
         .selectExpr("*", *unpacked)
         .withColumns(conversions)
-        .withColumn("status", status)
+        .withColumn(STATUS, status)
         .drop(_FIELDS, "_broken")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from feedwharf.feeds import ALL_FEEDS, CARS, STOCKS
 from feedwharf.modes import ParseMode
 from feedwharf.sources.landing import land_lines
-from feedwharf.sources.records import load_feed, parse_lines, parse_records, read_records
+from feedwharf.sources.records import STATUS, load_feed, parse_lines, parse_records, read_records
 from feedwharf.sources.tables import read_lines
 from tests.support import archive, bag, first_plan, write_lines
 
@@ -43,7 +43,7 @@ def test_each_json_line_gets_a_status_and_keeps_what_fits(spark):
         " \t": ("ignored", None, None),
         None: ("unreadable", None, None),
     }
-    found = parsed(spark, CARS, list(expected), "status", "name", "cylinders")
+    found = parsed(spark, CARS, list(expected), STATUS, "name", "cylinders")
     assert found == list(expected.values())
 
 
@@ -56,7 +56,7 @@ def test_csv_fields_are_taken_by_position_whatever_their_number(spark):
         "A,Mar 7 2024": ("broken", "A", day, None),
         "A,Mar 7 2024,1,more": ("broken", "A", day, 1.0),
     }
-    found = parsed(spark, STOCKS, list(expected), "status", *STOCKS.columns)
+    found = parsed(spark, STOCKS, list(expected), STATUS, *STOCKS.columns)
     assert found == list(expected.values())
 
 
@@ -67,7 +67,7 @@ def test_extra_fields_never_count_against_a_record(spark):
         '{"Doors":"four","Sold":"never"}': ("sound", None, None),
         '{"Doors":4,"Cylinders":"four"}': ("misfit", 4, None),
     }
-    assert parsed(spark, feed, list(expected), "status", "doors", "sold") == list(expected.values())
+    assert parsed(spark, feed, list(expected), STATUS, "doors", "sold") == list(expected.values())
 
 
 def test_a_tolerant_load_keeps_every_record(spark, feed, delivery):
@@ -88,7 +88,7 @@ def test_a_strict_load_fails_even_under_a_bare_count(spark, feed, delivery):
 @pytest.mark.parametrize("feed", ALL_FEEDS, ids=lambda feed: feed.name)
 def test_files_and_archived_lines_are_read_alike(spark, odd_data, feed):
     lines = read_lines(spark, odd_data, feed)
-    columns = ["status", *feed.columns]
+    columns = [STATUS, *feed.columns]
     from_files = read_records(spark, land_lines(lines, feed), feed)
     assert bag(from_files.select(columns)) == bag(parse_records(lines, feed).select(columns))
 
