@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +15,29 @@ from feedwharf.streaming.sinks import append_to_table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
 
 
 def append_distinct(
-    stream: DataFrame, table: VersionedTable, interval: str | None = None
+    stream: DataFrame,
+    table: VersionedTable,
+    interval: str | None = None,
+    input_bytes: int | None = None,
 ) -> StreamingQuery:
     """Append each row to ``table`` when it is first seen. Null equals null.
 
     A repeat may come at any time, so the state has no expiry. It is kept in RocksDB, off the heap,
-    unless the session names another store.
+    unless the session names another store. Every batch pays for every partition of the state, so
+    ``input_bytes``, the size of all input if it is known, lets a small stream do with fewer.
     """
-    with _default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
+    spark = stream.sparkSession
+    changes = {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}
+    if input_bytes is not None:
+        n_cores = spark.sparkContext.defaultParallelism
+        enough = max(n_cores, input_bytes // _INPUT_BYTES_PER_PARTITION)
+        changes[_PARTITIONS_SETTING] = str(min(enough, int(spark.conf.get(_PARTITIONS_SETTING))))
+    with _settings(spark, changes):
         return append_to_table(_first_sightings(stream), table, interval)
 
 
@@ -46,13 +58,16 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Supply a missing setting while a query starts, which is when it copies the settings."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def _settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings while a query starts, which is when it copies them."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

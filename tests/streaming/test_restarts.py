@@ -79,6 +79,17 @@ def test_rows_that_were_passed_on_are_remembered_after_a_crash(spark, inbox, lin
     assert bag(table.read()) == Counter([("a",), ("A",), (None,)])
 
 
+def test_a_small_stream_keeps_few_partitions_of_state(spark, inbox, lines, out):
+    deliver(inbox, 1, ["a"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        query = append_distinct(lines, VersionedTable(spark, out), input_bytes=1000)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+        query.awaitTermination()
+
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_a_running_stream_takes_corrections_but_no_older_quotes(spark, inbox, lines, out):
     table = LatestPrices(spark, out)
     deliver(inbox, 1, ["header", "A,Mar 7 2024,1", "B,Mar 7 2024,1"])
