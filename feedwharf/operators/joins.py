@@ -1,25 +1,30 @@
 """Joins of many rows against one row per key, in which no task gets all rows of a hot key.
 
 The side with one row per key is broadcast if its size is within the session's limit, and then the
-rows aren't shuffled at all. Beyond that, a sketch finds the hottest keys and their rows are salted.
-Adaptive execution splits what skew remains. It could not do the job alone, since it goes by
-compressed bytes and so overlooks a key whose rows are all alike.
+rows aren't shuffled at all. Beyond that, a sketch finds the keys that would fill a shuffle
+partition on their own, and their rows are salted. Adaptive execution splits what skew remains. It
+could not do the job alone, since it goes by compressed bytes and so overlooks a key whose rows are
+all alike.
 
 In all these joins null equals null.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.functions.text import quoted
-from feedwharf.operators.sketches import frequent_values
+from feedwharf.operators.sketches import frequent_shares
 from feedwharf.sinks.files import store_interim
 
-_HOT_SHARE = 0.01
+# The smallest share of the rows that Spark's largest sketch can tell from none.
+_LEAST_VISIBLE_SHARE = 2e-5
+_SALTS_PER_PARTITION = 4
 
 
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,17 +70,27 @@ def _salted(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key's rows over many values of ``_salt``, and repeat its partner for all."""
-    key_hash = F.xxhash64(*map(quoted, keys))
-    hot = frequent_values(rows.select(key_hash.alias("key_hash")), "key_hash", _HOT_SHARE)
-    is_hot = key_hash.isin([row.key_hash for row in hot.collect()])
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(is_hot, 4 * n_partitions).otherwise(1).cast("bigint")
-    # The task's number parts equal rows. Unlike a random number, it is the same if a task reruns.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)), n_salts)
+    n_salts = _count_salts(rows, F.xxhash64(*map(quoted, keys)))
+    # The task's number parts even equal rows. Unlike a random number it is the same if a task
+    # reruns, and unlike a hash of the row it keeps no column from being pruned.
+    salt = F.spark_partition_id() % n_salts
     all_salts = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return rows.withColumn("_salt", salt), per_key.withColumn("_salt", all_salts)
 
 
+def _count_salts(rows: DataFrame, key_hash: Column) -> Column:
+    """The number of salts for a key: a power of two that follows its share, and 1 unless hot."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_share = max(1 / n_partitions, _LEAST_VISIBLE_SHARE)
+    hashed = rows.select(key_hash.alias("key_hash"))
+    by_salts = defaultdict(list)
+    for key in frequent_shares(hashed, "key_hash", hot_share, tolerance=0.3).collect():
+        wanted = _SALTS_PER_PARTITION * key.approx_share * n_partitions
+        by_salts[2 ** math.ceil(math.log2(wanted))].append(key.key_hash)
+    cases = [F.when(key_hash.isin(hashes), n_salts) for n_salts, hashes in by_salts.items()]
+    return F.coalesce(*cases, F.lit(1))
+
+
 def _join_on(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same_key = [F.equal_null(quoted(key), alias) for key, alias in aliases.items()]

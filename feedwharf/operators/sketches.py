@@ -12,7 +12,8 @@ from feedwharf.functions.text import quoted
 
 # A HyperLogLog sketch of 2**14 buckets has a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-_COUNTERS_PER_FREQUENT_VALUE = 30
+# A summary of k counters overstates no count by more than this many k-ths of all values.
+_SUMMARY_ERROR = 3
 _MERGE_GROUPS = 100
 
 
@@ -44,8 +45,13 @@ def frequent_values(frame: DataFrame, column: str, min_share: float) -> DataFram
     One scan fills a Misra-Gries summary, so the long tail is never shuffled. No frequent value is
     missed. ``approx_rows`` is never too low, and too high by at most a tenth of that share.
     """
+    return frequent_shares(frame, column, min_share, tolerance=0.1).drop("approx_share")
+
+
+def frequent_shares(frame: DataFrame, column: str, min_share: float, tolerance: float) -> DataFrame:
+    """``frequent_values`` and their ``approx_share``, off by ``tolerance * min_share`` at most."""
     n_frequent = math.ceil(1 / min_share)
-    n_counters = _COUNTERS_PER_FREQUENT_VALUE * n_frequent
+    n_counters = round(_SUMMARY_ERROR / tolerance) * n_frequent
     partial = _by_merge_group(frame.where(F.isnotnull(quoted(column)))).agg(
         F.count("*").alias("n_values"),
         F.expr(f"approx_top_k_accumulate({quoted(column)}, {n_counters}) AS sketch"),
@@ -56,8 +62,12 @@ def frequent_values(frame: DataFrame, column: str, min_share: float) -> DataFram
         partial.groupBy(F.lit("all"))
         .agg(F.sum("n_values").alias("n_values"), F.expr(top).alias("top"))
         .select("n_values", F.inline("top"))
-        .where(F.col("count") / F.col("n_values") >= min_share)
-        .select(F.col("item").alias(column), F.col("count").alias("approx_rows"))
+        .select(
+            F.col("item").alias(column),
+            F.col("count").alias("approx_rows"),
+            (F.col("count") / F.col("n_values")).alias("approx_share"),
+        )
+        .where(F.col("approx_share") >= min_share)
     )
 
 

@@ -49,3 +49,19 @@ def test_rows_are_not_shuffled_to_meet_a_small_summary_of_their_own(spark):
         plan = first_plan(attach(rows, measured(rows.groupBy("key").count()), ["key"]))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
+
+
+def test_a_key_is_hot_as_soon_as_it_would_overfill_one_of_many_partitions(spark):
+    rows = spark.range(300_000, numPartitions=32).selectExpr("IF(id % 111 = 0, -1, id) AS key")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": "1000"}):
+        joined = with_keys(rows, spark.range(-1, 300_000).toDF("key"), ["key"])
+        rows_per_task = bag(joined.select(F.spark_partition_id()))
+    assert sum(rows_per_task.values()) == 300_000
+    assert max(rows_per_task.values()) < 2 * 300
+
+
+def test_salting_keeps_no_column_from_being_pruned(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS key", "sha1(string(id)) AS unused")
+    with settings(spark, NO_BROADCASTS):
+        joined = with_keys(rows, spark.range(3).toDF("key"), ["key"])
+        assert "sha1" not in first_plan(joined.select("key"))
