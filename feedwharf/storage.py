@@ -6,6 +6,7 @@ import logging
 import tempfile
 import uuid
 from contextlib import closing
+from functools import cache
 from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -31,10 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedwharf-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session has no executors apart from its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -97,24 +102,34 @@ def count_row_groups(spark: SparkSession, location: str) -> int:
         return reader.getRowGroups().size()
 
 
-def read_note(spark: SparkSession, location: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     file_system, path = _locate(spark, location)
     with closing(file_system.open(path)) as stream:
-        return stream.readAllBytes().decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, location).decode()
 
 
-def publish_note(spark: SparkSession, location: str, text: str) -> bool:
+def publish_note(spark: SparkSession, location: str, content: str | bytes) -> bool:
     """Create a small file that appears whole or not at all. False if it exists already."""
     file_system, path = _locate(spark, location)
     if file_system.exists(path):
         return False
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     return file_system.rename(draft, path)
 
 
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="feedwharf-")
+
+
 def _unused_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/feedwharf/{label}-{uuid.uuid4().hex}"
 
