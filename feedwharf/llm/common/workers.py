@@ -1,0 +1,37 @@
+"""Make the library importable for the Python workers of all executors."""
+
+from __future__ import annotations
+
+import io
+import threading
+import zipfile
+from pathlib import Path
+from urllib.parse import quote
+
+from pyspark.sql import SparkSession
+
+import feedwharf
+from feedwharf import storage
+
+_shipping = threading.Lock()
+_supplied_applications: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's code to the executors, present and future, once per application."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId not in _supplied_applications:
+            location = storage.qualified(spark, f"{storage.scratch_folder(spark)}/feedwharf.zip")
+            storage.publish_note(spark, location, _zipped_sources())
+            context.addPyFile(quote(location, safe=":/@"))
+            _supplied_applications.add(context.applicationId)
+
+
+def _zipped_sources() -> bytes:
+    package = Path(feedwharf.__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+    return content.getvalue()
