@@ -19,7 +19,7 @@ def _byte_set(characters: Iterable[str]) -> np.ndarray:
 
 
 # All that some regular expression engine takes for white space. None lies above U+3000.
-_SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎"]
+_SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + [chr(0x180E)]
 _IS_NARROW_SPACE = _byte_set(filter(str.isascii, _SPACES))
 _WIDE_SPACES = [int.from_bytes(space.encode()) for space in _SPACES if not space.isascii()]
 _IS_LETTER = _byte_set(string.ascii_letters)

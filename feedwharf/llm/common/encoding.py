@@ -32,6 +32,9 @@ _LARGEST_FILE_BYTES = 256 * 2**20
 _SEGMENTS_PER_CALL = 4096
 _ID_LISTS = pa.large_list(pa.uint32())
 
+# How sentencepiece writes the space before a word.
+_WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
+
 # A tokenizer that works word by word must encode these words the same apart as together.
 _PROBE = "One of the things in New York is that it doesn't sleep as we do"
 
@@ -188,7 +191,7 @@ def _load_json(content: bytes) -> Tokenizer:
 def _load_model(content: bytes) -> Tokenizer:
     library = sentencepiece.SentencePieceProcessor(model_proto=content)
     pieces = library.id_to_piece(list(range(len(library))))
-    parts_words = not any("▁" in piece.lstrip("▁") for piece in pieces)
+    parts_words = not any(_WORD_START in piece.lstrip(_WORD_START) for piece in pieces)
     return _word_by_word(lambda texts: library.encode(texts, num_threads=1), parts_words)
 
 
