@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.llm.common.encoding import tokenizer_path
+from feedwharf.llm.common.expressions import text_of
+from feedwharf.llm.embedding_dedup import embedding_groups
+from feedwharf.llm.license_scan import scan_licenses
+from feedwharf.llm.mixing import Mix, plan_mix
 from feedwharf.llm.packing import pack_documents
+from feedwharf.llm.quality_classifier import fit_quality_model, quality_score
+from feedwharf.llm.quality_rules import apply_quality_rules
+from feedwharf.llm.secret_scan import PATTERNS, RANDOM_KIND, scan_secrets
+from feedwharf.llm.simhash_dedup import simhash_groups
 from feedwharf.llm.token_counts import count_tokens
-from feedwharf.sources.tables import read_for_all_cores
+from feedwharf.llm.url_filter import SiteRule, filter_urls, label_by_seed_words, mine_rules
+from feedwharf.sources.tables import read_for_all_cores, read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_all_cores(spark, data_dir, "documents")
+SOURCE_MIX = Mix(weights=(1, 2, 3), share=1.0, max_repeats=3)
+MIN_QUALITY = 0.5
+SITE_RULES = (
+    SiteRule("block", "net", "/"),
+    SiteRule("allow", "example.net", "/en/"),
+    SiteRule("block", "example.com", "/de/"),
+    SiteRule("allow", "org", "/fr/"),
+)
 
 
 def harmonic_packing(
@@ -22,7 +35,7 @@ def harmonic_packing(
 ) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with checksums."""
     tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
-    return pack_documents(read_documents(spark, data_dir), tokenizer).select(
+    return pack_documents(_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         "start",
         "length",
@@ -33,10 +46,106 @@ def harmonic_packing(
     )
 
 
+def cube_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a mix of the sources by weight, and tell how many words it takes from each document."""
+    plan = plan_mix(_documents(spark, data_dir), SOURCE_MIX)
+    return plan.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
+    )
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
 ) -> DataFrame:
     """Count each document's bytes and tokens, and mark those with more tokens than ``limit``."""
     tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
-    counts = count_tokens(read_documents(spark, data_dir), tokenizer)
+    counts = count_tokens(_documents(spark, data_dir), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def lattice_dedup(spark: SparkSession, data_dir: str, min_cosine: float = 0.95) -> DataFrame:
+    """Group near-duplicate embeddings, and keep the one with the least id of each group."""
+    groups = embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=min_cosine)
+    return groups.withColumn("kept", F.equal_null("vec_id", "component_id"))
+
+
+def url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each page's URL by the site rules, or else by rules mined from the crawl itself."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages, SITE_RULES, mine_rules(label_by_seed_words(pages)))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's best-matching licence, and list all that it carries."""
+    ranked = F.transform("findings", lambda each: F.struct(each["dice"], each["license"]))
+    best = F.array_max(ranked).cast("struct<dice: double, license: string>")
+    names = F.array_sort(F.array_distinct("findings.license"))
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        best["license"].alias("license"),
+        best["dice"].alias("dice"),
+        F.size("findings").cast("bigint").alias("n_findings"),
+        F.array_join(names, ",").alias("licenses"),
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, having learnt from two thirds of the labels."""
+    score = learn_quality(spark, data_dir).alias("score")
+    scored = _documents(spark, data_dir).select("doc_id", _is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and its group of near duplicates."""
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return simhash_groups(_documents(spark, data_dir)).withColumn("fingerprint", digits)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it by cutoffs calibrated for its language."""
+    labels = read_table(spark, data_dir, "labels")
+    judged = apply_quality_rules(_documents(spark, data_dir), labels)
+    return judged.withColumn("failed_rules", F.array_join("failed_rules", ","))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list each document's secrets, with a checksum of those that patterns found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(each, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
+
+    return scan_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(counted, PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        counted(RANDOM_KIND),
+    )
+
+
+def learn_quality(spark: SparkSession, data_dir: str) -> Column:
+    """A score for any table with a ``text``, learnt from the labels that aren't held out.
+
+    The only metadata is the text's class of size. Language and source are left out, so that the
+    score cannot come to favour one of them as such.
+    """
+    size_class = F.log2(F.length(text_of("text")) + 1).cast("int")
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    model = fit_quality_model(_documents(spark, data_dir), labels, metadata=[size_class])
+    return quality_score(spark, model)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_all_cores(spark, data_dir, "documents")
+
+
+def _is_held_out() -> Column:
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 3, F.lit(1))
