@@ -22,7 +22,15 @@ class SchemaMismatchError(FeedwharfError):
 
 
 class DeliveryError(FeedwharfError):
-    """Expected files are missing or unreadable."""
+    """Expected files are missing or unreadable. The Parquet table ``faults_path`` has them all."""
+
+    def __init__(self, message: str, faults_path: str) -> None:
+        super().__init__(f"{message}. All are named in the table {faults_path}")
+        self.faults_path = faults_path
+
+
+class NotSettledError(FeedwharfError):
+    """An iteration has not come to rest."""
 
 
 class ReservedNameError(FeedwharfError):

@@ -6,18 +6,14 @@ one measure instead makes the result repeatable, and each pass can only improve
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwharf.errors import NotSettledError
 from feedwharf.functions.text import quoted
-from feedwharf.sinks.files import store_interim
-
-log = logging.getLogger(__name__)
 
 # A point, by the names of the columns that hold the scaled measures.
 Centre = Mapping[str, float]
@@ -25,8 +21,6 @@ Centre = Mapping[str, float]
 # A squared distance below this is only the rounding error of a mean.
 _SAME_POINT = 1e-18
 
-_MOST_PASSES = 200
-
 
 class _Segment(NamedTuple):
     label: int
@@ -41,7 +35,7 @@ def add_segments(
     order_by: str,
     n_segments: int,
     unsettled_share: float = 0.005,
-    sample_rows: int = 100_000,
+    max_passes: int = 10_000,
 ) -> DataFrame:
     """Keep the rows that have all measures, and add their ``segment``.
 
@@ -50,22 +44,16 @@ def add_segments(
     are too few distinct points. Each pass is one aggregation that returns a row per segment. Passes
     end once at most ``unsettled_share`` of the rows are nearer to another centre than to their own.
 
-    A table of over ten times ``sample_rows`` starts from the centres found in a sample of that
-    size, which leaves only the last few passes to be made over all rows.
+    Raises:
+        NotSettledError: If that takes over ``max_passes``, as it can only if rounding errors keep
+            moving rows back and forth.
     """
     axes = [f"_scaled_{no}" for no in range(len(measures))]
     complete = frame.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in measures))
-    points, n_rows = _scaled(complete, dict(zip(axes, measures)))
+    points = _scaled(complete, dict(zip(axes, measures)))
     main_axis = axes[measures.index(order_by)]
-    settle = partial(_settle, axes=axes, n_segments=n_segments, unsettled_share=unsettled_share)
-
-    if n_rows > 10 * sample_rows:
-        sample = store_interim(points.select(*axes).sample(fraction=sample_rows / n_rows, seed=0))
-        _, rough = settle(_with_band(sample, main_axis, n_segments))
-        start = _with_nearest(points, [segment.centre for segment in rough], "_label")
-    else:
-        start = _with_band(points, main_axis, n_segments)
-    labelled, segments = settle(start)
+    start = _with_band(points, main_axis, n_segments)
+    labelled, segments = _settle(start, axes, n_segments, unsettled_share, max_passes)
 
     segments.sort(key=lambda segment: segment.centre[main_axis])
     labels_in_order = F.lit([segment.label for segment in segments]).cast("array<int>")
@@ -73,15 +61,14 @@ def add_segments(
     return labelled.withColumn("segment", number).drop(*axes, "_label")
 
 
-def _scaled(rows: DataFrame, axes: Mapping[str, str]) -> tuple[DataFrame, int]:
-    """Add each measure in units of its deviation. Also gives the number of rows."""
-    spreads = [F.stddev_pop(quoted(name)) for name in axes.values()]
-    n_rows, *deviations = rows.agg(F.count("*"), *spreads).first()
+def _scaled(rows: DataFrame, axes: Mapping[str, str]) -> DataFrame:
+    """Add each measure in units of its deviation."""
+    deviations = rows.agg(*(F.stddev_pop(quoted(name)) for name in axes.values())).first()
     scaled = {
         axis: F.col(quoted(name)) * (1 / deviation if deviation else 0.0)
         for (axis, name), deviation in zip(axes.items(), deviations)
     }
-    return rows.withColumns(scaled), n_rows
+    return rows.withColumns(scaled)
 
 
 def _with_band(points: DataFrame, axis: str, n_bands: int) -> DataFrame:
@@ -93,7 +80,7 @@ def _with_band(points: DataFrame, axis: str, n_bands: int) -> DataFrame:
 
 
 def _settle(
-    points: DataFrame, axes: Sequence[str], n_segments: int, unsettled_share: float
+    points: DataFrame, axes: Sequence[str], n_segments: int, unsettled_share: float, max_passes: int
 ) -> tuple[DataFrame, list[_Segment]]:
     """Improve the points' ``_label`` until few of them would move. Also gives the segments."""
     labelled = points
@@ -101,15 +88,14 @@ def _settle(
     if not segments:
         return labelled, segments
     n_rows = sum(segment.n_rows for segment in segments)
-    for _ in range(_MOST_PASSES):
+    for _ in range(max_passes):
         centres = _replenish(points, [segment.centre for segment in segments], n_segments)
         proposed = _summarise(_with_nearest(labelled, centres, "_nearest"), axes)
         n_moving = sum(segment.n_newcomers for segment in proposed)
         if len(centres) == len(segments) and n_moving <= unsettled_share * n_rows:
             return labelled, segments
         labelled, segments = _with_nearest(points, centres, "_label"), proposed
-    log.warning("segments had not settled after %d passes", _MOST_PASSES)
-    return labelled, segments
+    raise NotSettledError(f"the segments had not settled after {max_passes} passes")
 
 
 def _summarise(points: DataFrame, axes: Sequence[str]) -> list[_Segment]:

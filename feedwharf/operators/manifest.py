@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from feedwharf.errors import DeliveryError
 from feedwharf.operators.rows import union_by_name
+from feedwharf.sinks.files import store
 
 OK, MISSING, UNEXPECTED, UNREADABLE = "ok", "missing_file", "unexpected", "error_loading"
 
+_EXAMPLES_IN_MESSAGE = 10
+
 
 def audit_manifest(expected: DataFrame, delivered: DataFrame) -> DataFrame:
     """Give each listed or delivered file a ``status``, its due date and its time of landing.
@@ -41,23 +44,24 @@ def audit_manifest(expected: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def require_complete_delivery(audit: DataFrame, max_named: int = 100) -> None:
+def require_complete_delivery(audit: DataFrame, faults_path: str) -> None:
     """Raise ``DeliveryError`` if an audit shows missing or unreadable files.
 
-    The error counts them all and names the first ``max_named``. The audit itself has the rest.
+    Their rows of the audit are stored at ``faults_path``, however many there are. The error gives
+    that path, their number and some examples.
     """
-    faults = audit.where(F.col("status").isin(MISSING, UNREADABLE))
-    named = faults.orderBy("dataset", "file_name").take(max_named)
-    if named:
-        total = len(named) if len(named) < max_named else faults.count()
-        listing = ", ".join(f"{row.dataset}/{row.file_name} ({row.status})" for row in named)
-        raise DeliveryError(f"{total} expected files are missing or unreadable: {listing}")
+    faults = store(audit.where(F.col("status").isin(MISSING, UNREADABLE)), faults_path)
+    if examples := faults.orderBy("dataset", "file_name").take(_EXAMPLES_IN_MESSAGE):
+        listing = ", ".join(f"{row.dataset}/{row.file_name} ({row.status})" for row in examples)
+        message = f"{faults.count()} expected files are missing or unreadable, such as {listing}"
+        raise DeliveryError(message, faults_path)
 
 
 def punctuality(audit: DataFrame) -> DataFrame:
     """Per data set and month, how many of an audit's due files came on time, late or never.
 
-    A file is on time if the last of it landed on its due date or before.
+    A file is on time if the last of it landed on its due date or before. ``n_unreadable`` tells how
+    many of those that came, on time or late, were of no use.
     """
     days_late = F.datediff(F.to_date("landed_at"), "due_date")
     return (
@@ -68,6 +72,7 @@ def punctuality(audit: DataFrame) -> DataFrame:
             F.count_if(days_late <= 0).alias("n_on_time"),
             F.count_if(days_late > 0).alias("n_late"),
             F.count_if(F.col("status") == MISSING).alias("n_missing"),
+            F.count_if(F.col("status") == UNREADABLE).alias("n_unreadable"),
             F.max(F.when(days_late > 0, days_late)).alias("most_days_late"),
         )
     )

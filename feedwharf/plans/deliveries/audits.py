@@ -16,12 +16,15 @@ from feedwharf.operators.redelivery import find_redeliveries
 from feedwharf.operators.rows import union_labelled
 from feedwharf.operators.verdicts import field_misfits, file_verdicts, rows_by_parse_mode
 from feedwharf.sources.tables import TEXT_TABLE, read_lines, read_lines_to_parse, read_table
+from feedwharf.storage import output_folder
 
 
-def input_manifest_audit(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
+def input_manifest_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gate: bool = False
+) -> DataFrame:
     """Flag the files that are missing, unreadable or unexpected.
 
-    With ``gate``, missing and unreadable files raise an error that names them.
+    With ``gate``, missing and unreadable files go to the table ``faulty_files`` and raise an error.
     """
     contents = {feed.name: read_lines(spark, data_dir, feed) for feed in ALL_FEEDS}
     contents["text"] = read_table(spark, data_dir, TEXT_TABLE).withColumnRenamed("body", "line")
@@ -30,7 +33,8 @@ def input_manifest_audit(spark: SparkSession, data_dir: str, gate: bool = False)
     )
     audit = audit_manifest(read_table(spark, data_dir, "expected_files"), delivered)
     if gate:
-        require_complete_delivery(audit)
+        out = output_folder(spark, out_dir, "input_manifest_audit")
+        require_complete_delivery(audit, f"{out}/faulty_files")
     return audit
 
 
