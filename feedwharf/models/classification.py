@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwharf.functions.text import quoted
+from feedwharf.sinks.files import store_interim
 from feedwharf.sources.rows import from_rows
 
 # Bounds the collected sums and the broadcast weights, which have a row per pattern of nulls.
@@ -105,26 +107,15 @@ def fit_discriminant(
     return Discriminant(predictors, sizes, means, _pooled(covariances, sizes))
 
 
-def fit_category_shares(
-    frame: DataFrame, category: Column, outcome: Column, n_values: int = 100
-) -> Column:
-    """Turn a category into a predictor: the share of its rows for which ``outcome`` is true.
+def fit_category_shares(frame: DataFrame, category: str, outcome: Column) -> DataFrame:
+    """Turn a category into a predictor: per value, the ``share`` of rows with a true ``outcome``.
 
-    Shares are learnt for the ``n_values`` commonest values, and drawn towards one half where rows
-    are few. Any other value gives null, as if it were unknown.
+    Shares are drawn towards one half where rows are few. Joined to other rows, an unseen value
+    gives null, as if it were unknown.
     """
-    commonest = (
-        frame.select(category.alias("value"), outcome.alias("outcome"))
-        .dropna()
-        .groupBy("value")
-        .agg(F.count("*").alias("n_rows"), F.count_if("outcome").alias("n_true"))
-        .orderBy(F.desc("n_rows"), "value")
-        .take(n_values)
-    )
-    share = F.when(category.isNull(), F.lit(None).cast("double"))
-    for value, n_rows, n_true in commonest:
-        share = share.when(category == value, (n_true + 1) / (n_rows + 2))
-    return share
+    share = (F.count_if("_outcome") + 1) / (F.count("*") + 2)
+    known = frame.select(quoted(category), outcome.alias("_outcome")).dropna()
+    return store_interim(known.groupBy(quoted(category)).agg(share.alias("share")))
 
 
 def _named(predictors: Sequence[Column]) -> dict[str, Column]:

@@ -64,23 +64,15 @@ def movies_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movies_sampled_schema(
-    spark: SparkSession,
-    data_dir: str,
-    seed: int = 0,
-    fraction: float = 0.1,
-    min_lines: int = 1_000,
-    max_lines: int = 1_000_000,
+    spark: SparkSession, data_dir: str, seed: int = 0, fraction: float = 0.1
 ) -> DataFrame:
-    """Infer the schema of the movie files from a random sample of their lines.
+    """Infer the schema of the movie files from a random ``fraction`` of their lines.
 
-    Only the sample is parsed. It holds about ``fraction`` of the lines, within the two bounds. A
-    field that is on a share p of all lines escapes a sample of n with a chance of about exp(-pn).
+    Only the sample is parsed. A field that is on n lines escapes it with a chance of about
+    exp(-n * fraction).
     """
-    lines = read_lines(spark, data_dir, MOVIES)
-    n_lines = max(lines.count(), 1)
-    wanted = min(max(fraction * n_lines, min_lines), max_lines, n_lines)
-    folder = land_lines(lines.sample(fraction=wanted / n_lines, seed=seed), MOVIES)
-    return schema_as_rows(spark, infer_json_schema(spark, folder))
+    sample = read_lines(spark, data_dir, MOVIES).sample(fraction=float(fraction), seed=seed)
+    return schema_as_rows(spark, infer_json_schema(spark, land_lines(sample, MOVIES)))
 
 
 def movies_release_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwharf.functions.measures import is_well_rated
 from feedwharf.models.classification import fit_category_shares, fit_discriminant
+from feedwharf.operators.joins import attach
 from feedwharf.sources.tables import read_table
 
 
@@ -14,11 +15,13 @@ def movies_rating_classifier(
     spark: SparkSession, data_dir: str, newer_from: str = "2015-01-01"
 ) -> DataFrame:
     """Give each newer film its chance of a rating above 6, as learnt from the older films."""
-    movies = read_table(spark, data_dir, "movies")
+    movies = read_table(spark, data_dir, "movies").withColumn("genre", F.trim("major_genre"))
     is_newer = F.col("release_date") >= F.lit(newer_from).cast("date")
+    good_by_genre = fit_category_shares(movies.where(~is_newer), "genre", is_well_rated())
+    movies = attach(movies, good_by_genre, ["genre"], "left")
     older = movies.where(~is_newer)
     predictors = [
-        fit_category_shares(older, F.trim("major_genre"), is_well_rated()),
+        F.col("share"),
         F.col("rotten_tomatoes_rating"),
         F.col("running_time_min"),
         # Amounts span orders of magnitude. Zero and negative ones become null, as if unknown.

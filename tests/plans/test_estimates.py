@@ -89,6 +89,13 @@ def test_a_sampled_schema_has_the_common_fields_wherever_they_begin(spark, tmp_p
     ]
 
 
+def test_the_fraction_alone_sets_the_size_of_a_schema_sample(spark, tmp_path):
+    lines = [f'{{"field {number}":1}}' for number in range(400)]
+    data_dir = tables.write_tables(tmp_path, movie_lines=tables.line_rows({"bulk": lines}))
+    assert 20 <= movies_sampled_schema(spark, data_dir).count() <= 60
+    assert movies_sampled_schema(spark, data_dir, fraction=1).count() == 400
+
+
 def test_no_lines_give_no_sampled_schema(spark, empty_data):
     assert movies_sampled_schema(spark, empty_data).isEmpty()
 
