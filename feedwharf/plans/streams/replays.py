@@ -13,7 +13,7 @@ from feedwharf.feeds import ALL_FEEDS, CARS, MOVIES, STOCKS
 from feedwharf.operators.rows import union_by_name
 from feedwharf.sinks.versioned import VersionedTable
 from feedwharf.sources.tables import lines_path, table_path
-from feedwharf.storage import output_folder, usage
+from feedwharf.storage import output_folder
 from feedwharf.streaming import tables
 from feedwharf.streaming.distinct import append_distinct
 from feedwharf.streaming.sources import replay
@@ -74,10 +74,9 @@ def stream_cars_union_distinct(
     out = output_folder(spark, out_dir, "stream_cars_union_distinct")
     table = VersionedTable(spark, f"{out}/distinct_cars")
     paths = [table_path(data_dir, name) for name in ("cars", "more_cars")]
-    n_bytes = sum(usage(spark, path).n_bytes for path in paths)
 
     def start(*cars: DataFrame) -> StreamingQuery:
-        return append_distinct(union_by_name(*cars), table, input_bytes=n_bytes)
+        return append_distinct(union_by_name(*cars), table)
 
     replay(spark, paths, f"{out}/inbox", start)
     return table.read()

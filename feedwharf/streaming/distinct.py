@@ -15,29 +15,19 @@ from feedwharf.streaming.sinks import append_to_table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_PARTITION = 32 * 2**20
 
 
 def append_distinct(
-    stream: DataFrame,
-    table: VersionedTable,
-    interval: str | None = None,
-    input_bytes: int | None = None,
+    stream: DataFrame, table: VersionedTable, interval: str | None = None
 ) -> StreamingQuery:
     """Append each row to ``table`` when it is first seen. Null equals null.
 
     A repeat may come at any time, so the state has no expiry. It is kept in RocksDB, off the heap,
-    unless the session names another store. Every batch pays for every partition of the state, so
-    ``input_bytes``, the size of all input if it is known, lets a small stream do with fewer.
+    unless the session names another store. It keeps for life the number of shuffle partitions that
+    the session has at the first start.
     """
     spark = stream.sparkSession
-    changes = {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}
-    if input_bytes is not None:
-        n_cores = spark.sparkContext.defaultParallelism
-        enough = max(n_cores, input_bytes // _INPUT_BYTES_PER_PARTITION)
-        changes[_PARTITIONS_SETTING] = str(min(enough, int(spark.conf.get(_PARTITIONS_SETTING))))
-    with _settings(spark, changes):
+    with _settings(spark, {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}):
         return append_to_table(_first_sightings(stream), table, interval)
 
 

@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedwharf import storage
 from feedwharf.concurrency import side_by_side
 from feedwharf.errors import ChangedInputError
-from feedwharf.sinks.files import write_files
+from feedwharf.operators.joins import measured, with_keys, without_keys
+from feedwharf.sinks.versioned import VersionedTable
+from feedwharf.sources.files import list_files
 
 BYTES_PER_BATCH = 256 * 2**30
 
 _MOST_FILES_BEFORE_STOP = 100
 _LEAST_BYTES_PER_PIECE = 2**18
 
+# The columns by which a piece remembers the file that each of its rows was cut from.
+_ORIGIN = {"_source_name": "_metadata.file_name", "_source_bytes": "_metadata.file_size"}
+
 # A stream takes a file name with such a character for a pattern, and reads other files once more.
 _GLOB_CHARACTER = r"[\\{}\[\]*?]"
 
@@ -66,8 +70,8 @@ def replay(
     first sitting sees some of the files. The second resumes from the checkpoint and sees all.
 
     A table of several files is streamed where it lies. A stream takes files whole, so a table of
-    one file is first cut into pieces in ``work_folder``, as is one with unusable file names. A
-    later call adds nothing to the pieces, and raises an error if their table has changed since.
+    one file is first cut into pieces in ``work_folder``, as is one with unusable file names. Either
+    way, a later call takes just the files that the table has gained. Files must not change.
     """
     inboxes = side_by_side(
         spark,
@@ -86,30 +90,34 @@ def replay(
 
 
 def _inbox(spark: SparkSession, path: str, pieces_folder: str) -> _Inbox:
-    table = spark.read.parquet(path)
-    names = _file_names(table)
-    needs_cutting = len(names) < 2 or any(re.search(_GLOB_CHARACTER, name) for name in names)
-    if needs_cutting or storage.exists(spark, pieces_folder):
-        names = _file_names(_cut_into_pieces(table, path, pieces_folder))
-        path = pieces_folder
-    early = names[: min((len(names) + 1) // 2, _MOST_FILES_BEFORE_STOP)]
-    choices = ",".join(name.replace(",", r"\,") for name in early)
+    table, pieces = spark.read.parquet(path), VersionedTable(spark, pieces_folder)
+    names = _first_file_names(spark, path)
+    if len(names) < 2 or re.search(_GLOB_CHARACTER, names[0]) or pieces.n_versions():
+        _cut_new_files(table, pieces)
+        path, names = f"{pieces_folder}/v*", _first_file_names(spark, pieces_folder)
+    choices = ",".join(name.replace(",", r"\,") for name in names[: (len(names) + 1) // 2])
     return _Inbox(path, table.schema, f"{{{choices}}}")
 
 
-def _file_names(table: DataFrame) -> list[str]:
-    return sorted(file.rpartition("/")[2] for file in storage.input_files(table))
-
-
-def _cut_into_pieces(table: DataFrame, path: str, folder: str) -> DataFrame:
-    """Copy the table at ``path`` to several files, unless an earlier call has. Returns the copy."""
-    spark = table.sparkSession
-    usage, note = storage.usage(spark, path), f"{folder}/_SOURCE"
-    if not storage.exists(spark, note):
-        most_pieces = 2 * spark.sparkContext.defaultParallelism
-        n_pieces = max(2, min(usage.n_bytes // _LEAST_BYTES_PER_PIECE, most_pieces))
-        write_files(table, folder, "parquet", maxRecordsPerFile=math.ceil(table.count() / n_pieces))
-        storage.publish_note(spark, note, str(usage))
-    elif storage.read_note(spark, note) != str(usage):
-        raise ChangedInputError(f"{path} has changed since it was copied to {folder}")
-    return spark.read.schema(table.schema).parquet(folder)
+def _first_file_names(spark: SparkSession, path: str) -> list[str]:
+    """Twice as many names as the first sitting may take, any that look like patterns first."""
+    names = list_files(spark, path).select(F.substring_index("file_path", "/", -1).alias("name"))
+    in_order = names.orderBy(~F.col("name").rlike(_GLOB_CHARACTER), "name")
+    return [name for (name,) in in_order.take(2 * _MOST_FILES_BEFORE_STOP)]
+
+
+def _cut_new_files(table: DataFrame, pieces: VersionedTable) -> None:
+    """Add to ``pieces`` the rows of those files of the table that it doesn't hold yet."""
+    rows = table.withColumns({alias: F.col(field) for alias, field in _ORIGIN.items()})
+    if latest := pieces.latest():
+        taken = measured(pieces.read(latest).select(*_ORIGIN).distinct())
+        rows = without_keys(rows, taken, list(_ORIGIN))
+        if changed := with_keys(rows, taken, ["_source_name"]).first():
+            raise ChangedInputError(f"{changed['_source_name']} has changed since it was streamed")
+    files = rows.groupBy(*_ORIGIN).count()
+    n_rows, n_bytes = files.agg(F.sum("count"), F.sum("_source_bytes")).fillna(0).first()
+    if n_rows or not latest:
+        most_pieces = 2 * table.sparkSession.sparkContext.defaultParallelism
+        n_pieces = max(2, min(n_bytes // _LEAST_BYTES_PER_PIECE, most_pieces))
+        piece_rows = math.ceil(n_rows / n_pieces)
+        pieces.commit(pieces.stage(rows, latest, append=True, maxRecordsPerFile=piece_rows))

@@ -79,15 +79,15 @@ def test_rows_that_were_passed_on_are_remembered_after_a_crash(spark, inbox, lin
     assert bag(table.read()) == Counter([("a",), ("A",), (None,)])
 
 
-def test_a_small_stream_keeps_few_partitions_of_state(spark, inbox, lines, out):
+def test_a_stream_that_starts_small_has_all_partitions_of_state(spark, inbox, lines, out):
     deliver(inbox, 1, ["a"])
-    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
-        query = append_distinct(lines, VersionedTable(spark, out), input_bytes=1000)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    n_partitions = spark.sparkContext.defaultParallelism + 3
+    with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        query = append_distinct(lines, VersionedTable(spark, out))
         query.awaitTermination()
 
     [state] = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert state.numShufflePartitions == n_partitions
 
 
 def test_a_running_stream_takes_corrections_but_no_older_quotes(spark, inbox, lines, out):
