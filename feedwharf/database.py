@@ -48,9 +48,45 @@ class Database:
 
     def quote(self, column: str) -> str:
         """A column name as this database needs it to keep its case."""
-        mark = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        mark = "`" if self._is_mysql else '"'
         return mark + column.replace(mark, mark * 2) + mark
 
+    def rename(self, table: str, new_name: str) -> str:
+        """The statement that renames a table within its schema."""
+        old, bare = self.qualify(table), new_name.rpartition(".")[2]
+        if self._is_derby:
+            return f"RENAME TABLE {old} TO {bare}"
+        return f"ALTER TABLE {old} RENAME TO {self.qualify(new_name) if self._is_mysql else bare}"
+
+    def time_as_text(self, time: str) -> str:
+        """The SQL that spells out a timestamp without time zone.
+
+        JDBC would pass it through the zone of each process, which moves it wherever clocks skip or
+        repeat an hour. So such timestamps travel as text.
+        """
+        if not self._is_derby:
+            return f"CAST({time} AS CHAR(32))"
+        # Derby's own cast goes through the zone of its process too.
+        seconds = f"CAST(SECOND({time}) + 1E-10 AS DECIMAL(8, 6))"
+        parts = [f"{unit}({time})" for unit in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE")]
+        year = f"SUBSTR(CHAR(10000 + {parts.pop(0)}), 2, 4)"
+        rest = (f"'{mark}' || TRIM(CHAR({part}))" for mark, part in zip("-- ::", [*parts, seconds]))
+        return " || ".join([year, *rest])
+
+    def time_from_text(self, text: str) -> str:
+        """The SQL that turns ISO text back into a timestamp without time zone."""
+        if self._is_derby:
+            return f"TIMESTAMP(CAST({text} AS VARCHAR(32)))"
+        return f"CAST({text} AS {'DATETIME(6)' if self._is_mysql else 'TIMESTAMP'})"
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    @property
+    def _is_mysql(self) -> bool:
+        return self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+
 
 def default_database(spark: SparkSession) -> Database:
     """The database that the session names in its ``spark.feedwharf.jdbc.*`` settings.
@@ -67,40 +103,26 @@ def default_database(spark: SparkSession) -> Database:
     return Database(**settings, connections=int(connections))
 
 
-def embedded_database(spark: SparkSession) -> Database:
+def embedded_database(spark: SparkSession, name: str = "feedwharf") -> Database:
     """A new, empty schema in the Apache Derby that ships with Spark, for trying jobs out.
 
     It runs inside the session's own process and opens no port, so the executors of a cluster
-    cannot see it.
+    cannot see it. Each ``name`` stands for a separate database.
     """
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not storage.runs_in_one_process(spark):
         raise ConfigurationError(
             f"set {SETTING_PREFIX}url to a database that all executors can reach"
         )
-    url = _embedded_url(spark)
-    _avoid_daylight_saving(spark)
+    url = _embedded_url(spark, name)
     return Database(url, _DERBY_CLASS, schema=f"run_{uuid.uuid4().hex}", connections=4)
 
 
 @cache
-def _embedded_url(spark: SparkSession) -> str:
+def _embedded_url(spark: SparkSession, name: str) -> str:
     scheme, _, folder = storage.qualified(spark, storage.scratch_folder(spark)).partition(":")
     if scheme != "file":
-        return "jdbc:derby:memory:feedwharf;create=true"
+        return f"jdbc:derby:memory:{name};create=true"
     properties = spark._jvm.System.getProperties()
     for key, value in {**_DERBY_SETTINGS, "derby.stream.error.file": f"{folder}/derby.log"}.items():
         properties.putIfAbsent(key, value)
-    return f"jdbc:derby:{folder}/database;create=true"
-
-
-def _avoid_daylight_saving(spark: SparkSession) -> None:
-    """Put the process on UTC if its clock ever shifts, leaving the session's time zone as it is.
-
-    JDBC passes timestamps through the time zone of the process, which would move those that fall
-    into the hour repeated each autumn.
-    """
-    time_zone = spark._jvm.java.util.TimeZone
-    if not time_zone.getDefault().toZoneId().getRules().isFixedOffset():
-        spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-        time_zone.setDefault(time_zone.getTimeZone("UTC"))
+    return f"jdbc:derby:{folder}/{name};create=true"
