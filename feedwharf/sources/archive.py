@@ -4,7 +4,8 @@ An archive keeps the raw text with its file and position. So deliveries can be j
 again at any time, without listing and opening millions of small files once more.
 
 A file's name is its path below the folder that it is taken from, and it has landed at its time of
-modification. Text that isn't UTF-8 is archived as null. Empty files leave no trace.
+modification. Text that isn't UTF-8 is archived as null. Empty and hidden files count like any
+other. Only Hadoop's checksums and the files that it is still writing are no deliveries.
 """
 
 from __future__ import annotations
@@ -17,69 +18,104 @@ from feedwharf.modes import SaveMode
 from feedwharf.operators.joins import attach, measured, without_keys
 from feedwharf.sinks.files import store_interim, write_files
 from feedwharf.sources.files import read_all_below, read_files
+from feedwharf.sources.folders import list_every_file, with_content
 from feedwharf.sources.rows import from_rows
 from feedwharf.sources.tables import LINE_SCHEMA, TEXT_SCHEMA
 
 # Lines are counted off in this many interleaved series, so that no task has to see all files.
 _ID_SERIES = 1024
 
+_CHECKSUM_OR_UNFINISHED = r"(^|/)\.[^/]+\.crc\z|(^|/)_temporary/|\._COPYING_\z"
+_HIDDEN_FROM_SPARK = r"(^|/)(\.|_[^/=]*(/|\z))"
+
 
 def archive_new_files(spark: SparkSession, source: str, archive_path: str) -> DataFrame:
     """Append the lines of those files at or below ``source`` whose names are new to the archive.
 
-    Returns the added rows.
+    An empty file is archived as one empty line. Returns the added rows.
     """
-    delivered = read_all_below(spark, source, "text").select(
-        *_name_and_time(spark, source),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.try_validate_utf8("value").alias("line"),
-    )
-    new_lines, last_id = _not_yet_in(_read_archive(spark, archive_path, LINE_SCHEMA), delivered)
-    numbered = _number_lines(new_lines, last_id)
+    known, last_id = _archived_files(spark, archive_path, LINE_SCHEMA)
+    scanned = without_keys(_scan_lines(spark, source), known, ["file_name"])
+    is_passed_over = (F.col("n_bytes") == 0) | F.col("file_name").rlike(_HIDDEN_FROM_SPARK)
+    others = _new_files(spark, source, known).where(is_passed_over)
+    other_lines = _split_lines(with_content(others, source, F.col("below_source"), unpack=True))
+    # Storing the lines fixes the positions from which they are numbered.
+    numbered = _number_lines(store_interim(scanned.unionByName(other_lines)), last_id)
     write_files(numbered, archive_path, "parquet", SaveMode.APPEND)
     return numbered
 
 
 def archive_new_texts(spark: SparkSession, source: str, archive_path: str) -> DataFrame:
     """``archive_new_files`` for an archive with a row per file. A file must fit into memory."""
-    delivered = read_all_below(spark, source, "binaryFile").select(
-        F.monotonically_increasing_id().alias("file_id"),
-        *_name_and_time(spark, source),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    known, last_id = _archived_files(spark, archive_path, TEXT_SCHEMA)
+    numbered = store_interim(
+        with_content(_new_files(spark, source, known), source, F.col("below_source")).select(
+            (last_id + 1 + F.monotonically_increasing_id()).alias("file_id"),
+            "file_name",
+            "landed_at",
+            _as_text(F.col("content")).alias("body"),
+        )
     )
-    new_files, last_id = _not_yet_in(_read_archive(spark, archive_path, TEXT_SCHEMA), delivered)
-    numbered = new_files.withColumn("file_id", last_id + 1 + F.col("file_id"))
     write_files(numbered, archive_path, "parquet", SaveMode.APPEND)
     return numbered
 
 
-def _read_archive(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _archived_files(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, int]:
+    """The names that an archive holds, and the greatest id in its first column."""
+    archive = from_rows(spark, [], schema)
     if storage.exists(spark, path):
-        return read_files(spark, path, "parquet", schema)
-    return from_rows(spark, [], schema)
+        archive = read_files(spark, path, "parquet", schema)
+    last_id = archive.agg(F.max(archive.columns[0])).first()[0] or 0
+    return measured(archive.select("file_name").distinct()), last_id
+
+
+def _new_files(spark: SparkSession, source: str, known: DataFrame) -> DataFrame:
+    files = list_every_file(spark, source).select(
+        F.col("file_name").alias("below_source"),
+        _file_name(source, F.col("file_name")),
+        F.col("modified_at").cast("timestamp_ntz").alias("landed_at"),
+        "n_bytes",
+    )
+    delivered = files.where(~F.col("file_name").rlike(_CHECKSUM_OR_UNFINISHED))
+    return delivered.join(known, "file_name", "left_anti")
+
+
+def _file_name(source: str, below_source: Column) -> Column:
+    """A source that is a single file goes by its own name."""
+    own_name = F.lit(source.rpartition("/")[2])
+    return F.when(below_source == "", own_name).otherwise(below_source).alias("file_name")
 
 
-def _name_and_time(spark: SparkSession, source: str) -> list[Column]:
-    """``file_name`` and ``landed_at`` for a scan of ``source``."""
-    root = storage.qualified(spark, source)
+def _scan_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of the files that Spark's reader sees, which can split large ones between tasks."""
     # The path is a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    below_root = F.nullif(F.substr(path, F.lit(len(f"{root}/") + 1)), F.lit(""))
-    return [
-        F.coalesce(below_root, F.substring_index(path, "/", -1)).alias("file_name"),
+    below_source = F.substr(path, F.lit(len(f"{storage.qualified(spark, source)}/") + 1))
+    return read_all_below(spark, source, "text").select(
+        _file_name(source, below_source),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    ]
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        _as_text(F.col("value")).alias("line"),
+    )
 
 
-def _not_yet_in(archive: DataFrame, delivered: DataFrame) -> tuple[DataFrame, int]:
-    """The rows of the files that an archive lacks, and the greatest id in its first column.
+def _split_lines(files: DataFrame) -> DataFrame:
+    """The lines of each file's ``content``, as Spark's reader would give them."""
+    # Latin-1 has a character for every byte, so lines can be parted before they are validated.
+    raw = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF|(\r\n?|\n)\z", "")
+    lines = F.posexplode_outer(F.split(raw, r"\r\n?|\n")).alias("position", "raw")
+    return files.select("file_name", "landed_at", lines).select(
+        "file_name",
+        "landed_at",
+        F.lit(0).alias("split"),
+        F.coalesce("position", F.lit(0)).alias("position"),
+        _as_text(F.encode("raw", "ISO-8859-1")).alias("line"),
+    )
 
-    The rows are stored, which fixes the positions from which they are to be numbered.
-    """
-    known = measured(archive.select("file_name").distinct())
-    last_id = archive.agg(F.max(archive.columns[0])).first()[0] or 0
-    return store_interim(without_keys(delivered, known, ["file_name"])), last_id
+
+def _as_text(content: Column) -> Column:
+    return F.try_validate_utf8(content.cast("string"))
 
 
 def _number_lines(lines: DataFrame, last_id: int) -> DataFrame:

@@ -5,7 +5,9 @@ from datetime import UTC, datetime
 import pytest
 
 from feedwharf.errors import MissingLocationError
+from feedwharf.plans.deliveries.audits import input_manifest_audit
 from feedwharf.sources.archive import archive_new_files, archive_new_texts
+from tests import tables
 from tests.support import settings, stored_rows, values, write_lines
 
 
@@ -73,6 +75,32 @@ def test_texts_are_archived_whole_and_once(spark, inbox, out):
     assert [row["body"] for row in rows] == ["a\r\nb\r", None]
 
 
+def test_empty_and_hidden_files_are_archived_but_not_those_of_the_file_system(spark, inbox, out):
+    delivered = {"a": "a\n", "empty": "", "_b.txt": "b\r\n\nc", ".d/e": "é\r", "_f=1/g": "g"}
+    for name, body in (delivered | {"_temporary/h": "h", ".other.crc": "i"}).items():
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_bytes(body.encode())
+
+    for _ in range(2):
+        archive_new_files(spark, str(inbox), f"{out}/lines")
+        archive_new_texts(spark, str(inbox), f"{out}/texts")
+
+    lines = {name: body.splitlines() or [""] for name, body in delivered.items()}
+    assert content(f"{out}/lines") == lines
+    texts = [(row["file_name"], row["body"]) for row in stored_rows(f"{out}/texts")]
+    assert sorted(texts) == sorted(delivered.items())
+
+
+def test_an_empty_delivery_passes_the_audit(spark, inbox, tmp_path):
+    expected = [("empty", "cars", None), ("empty", "text", None)]
+    data_dir = tables.write_tables(tmp_path / "data", expected_files=expected)
+    (inbox / "empty").touch()
+    for archive, table in [(archive_new_files, "car_lines"), (archive_new_texts, "text_files")]:
+        os.remove(f"{data_dir}/{table}.parquet")
+        archive(spark, str(inbox), f"{data_dir}/{table}.parquet")
+    assert values(input_manifest_audit(spark, data_dir), "status") == ["ok", "ok"]
+
+
 def test_an_absent_source_is_an_error(spark, inbox, out):
     with pytest.raises(MissingLocationError):
         archive_new_files(spark, str(inbox / "absent"), out)
