@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from feedwharf.functions.text import quoted
 
 
+def row_hash(columns: Sequence[str], seed: int) -> str:
+    """The SQL for a 64-bit hash of a row's values."""
+    # Spark's hashes skip nulls, so without the flags a value could change columns unnoticed.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return f"xxhash64({seed}, {cells})"
+
+
 def digest(columns: Sequence[str]) -> Column:
     """An aggregate that is equal for groups with the same rows, repeats counted, in any order.
 
     It sums two 64-bit hashes of each row, so accidental matches can be ruled out. It is no defence
     against rows that were crafted to match.
     """
-    # Spark's hashes skip nulls, so without the flags a value could change columns unnoticed.
-    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
-    hashes = [f"xxhash64({seed}, {cells})" for seed in (1, 2)]
+    hashes = [row_hash(columns, seed) for seed in (1, 2)]
     # Summed in pieces of 16 bits, the hashes of up to 2**47 rows cannot overflow.
     pieces = [f"shiftright({each}, {at}) & 65535" for each in hashes for at in range(0, 64, 16)]
     return F.struct(*(F.expr(f"sum({piece})") for piece in pieces))

@@ -56,15 +56,16 @@ def daily_trend(quotes: DataFrame, days: int = 30) -> DataFrame:
 def faulty_quotes(quotes: DataFrame, factor: float) -> DataFrame:
     """The quotes that are not positive, or over ``factor`` times off their ``typical_price``.
 
-    That is the geometric mean of the symbol's positive prices in the same month, which one slipped
-    decimal point hardly moves. Only months whose extremes show a fault are joined to their quotes.
+    That is the median of the symbol's positive prices in the same month, the lower of two middle
+    ones, which faults cannot move while they are the minority. Its rank may be off by one in ten
+    thousand. Only months whose extremes show a fault are joined to their quotes.
     """
     month = ["symbol", "quote_month"]
     dated = _complete(quotes).withColumn("quote_month", F.trunc("date", "month"))
     suspect_months = (
         dated.groupBy(*month)
         .agg(
-            F.exp(F.avg(F.ln("price"))).alias("typical_price"),
+            F.expr("percentile_approx(IF(price > 0, double(price), NULL), 0.5) AS typical_price"),
             F.min("price").alias("low_price"),
             F.max("price").alias("high_price"),
         )

@@ -8,26 +8,24 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwharf.functions.digests import row_hash
+from feedwharf.functions.text import quoted
 from feedwharf.operators.joins import attach
 from feedwharf.sinks.files import store_interim
 
-# Tells the rows of a Parquet table apart, equal ones too, however its files are split into tasks.
-PLACE_IN_FILES = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-
 _DRAW_BITS = 52
 _BUCKET_BITS = 10
+_COPIES_PER_RUN = 10_000
 
 
 def stratified_sample(
-    frame: DataFrame,
-    strata: Sequence[str],
-    fraction: float,
-    seed: int,
-    identity: Sequence[str] = PLACE_IN_FILES,
+    frame: DataFrame, strata: Sequence[str], fraction: float, seed: int
 ) -> DataFrame:
     """Draw ``fraction`` of each stratum, rounded up, without replacement.
 
-    Each row draws a number from the seed and its ``identity``, so a retried task draws the same.
+    Each row draws a number from the seed, its values and its number among its copies. So the same
+    rows give the same sample, whatever their order and whichever files hold them.
+
     The rows with the lowest draws are kept. A histogram of at most 1,024 buckets per stratum
     locates the cut-off, so no stratum is sorted or gathered in one task. Only the bucket that holds
     the cut-off is interpolated: every stratum gives a row, and a stratum of n rows typically misses
@@ -35,10 +33,26 @@ def stratified_sample(
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _DRAW_BITS)
-    drawn = frame.withColumn("_draw", draw)
+    copies = _numbered_copies(frame)
+    draw = F.xxhash64(F.expr(row_hash(frame.columns, seed)), "_copy_no")
+    drawn = copies.withColumn("_draw", F.shiftrightunsigned(draw, 64 - _DRAW_BITS))
     chosen = attach(drawn, store_interim(_cut_offs(drawn, strata, fraction)), strata)
-    return chosen.where("_draw <= _cut_off").drop("_draw", "_cut_off")
+    return chosen.where("_draw <= _cut_off").select(*map(quoted, frame.columns))
+
+
+def _numbered_copies(frame: DataFrame) -> DataFrame:
+    """The rows, with a ``_copy_no`` that tells equal ones apart.
+
+    Copies are counted and then made anew, in runs, so those of one row never meet in one task.
+    """
+    counted = store_interim(frame.groupBy(*map(quoted, frame.columns)).agg(F.expr("count(*) _n")))
+    runs = counted.withColumn("_first", F.lit(1))
+    starts = F.sequence(F.lit(1 + _COPIES_PER_RUN), "_n", F.lit(_COPIES_PER_RUN))
+    further = counted.where(F.col("_n") > _COPIES_PER_RUN).withColumn("_first", F.explode(starts))
+    if not further.isEmpty():
+        runs = runs.union(further.repartition(frame.sparkSession.sparkContext.defaultParallelism))
+    numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_RUN - 1, "_n"))
+    return runs.withColumn("_copy_no", F.explode(numbers))
 
 
 def _cut_offs(drawn: DataFrame, strata: Sequence[str], fraction: float) -> DataFrame:

@@ -4,7 +4,8 @@ SELECT *, CASE
     WHEN price < typical_price / 20 THEN 'too_low'
 END AS fault
 FROM (
-    SELECT *, exp(avg(ln(if(price > 0, price::DOUBLE, NULL))) OVER same_month) AS typical_price
+    SELECT
+        *, quantile_disc(if(price > 0, price::DOUBLE, NULL), 0.5) OVER same_month AS typical_price
     FROM stocks
     WHERE symbol IS NOT NULL AND date IS NOT NULL
     WINDOW same_month AS (PARTITION BY symbol, date_trunc('month', date))

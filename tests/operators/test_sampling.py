@@ -42,6 +42,13 @@ def test_the_seed_alone_decides_the_draw(spark, file):
     assert sample(spark, file, seed=1) != drawn
 
 
+def test_a_renamed_reordered_and_split_copy_gives_the_same_sample(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("string(id % 3) AS stratum", "id % 1000 AS value")
+    rows.coalesce(1).write.parquet(str(tmp_path / "whole"))
+    rows.repartition(5).write.parquet(str(tmp_path / "split"))
+    assert sample(spark, str(tmp_path / "whole")) == sample(spark, str(tmp_path / "split"))
+
+
 def test_a_fraction_of_one_keeps_every_row(spark, file):
     assert sample(spark, file, fraction=1).total() == sum(SIZES.values())
 
