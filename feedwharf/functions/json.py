@@ -14,7 +14,7 @@ UNPARSED = "_feedwharf_unparsed"
 
 _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_RESPELT_NUMBER = r"(?:0|-?\d+\.\d+(?:E-?\d+)?)"
+_RESPELT_NUMBER = r'(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")'
 
 # The types of a variant that settle the kind of a JSON value.
 _KINDS = {
@@ -61,7 +61,7 @@ def may_hold_respelt_number(texts: Sequence[str]) -> Column:
 
     It respells such numbers, 1.50 as 1.5 or 1e3 as 1000.0, where the file reader keeps them.
     """
-    # Digits and the minus sign sort before the colon, which spares most rows the pattern.
+    # Digits, quotes and the minus sign sort before the colon, which spares most rows the pattern.
     starts_like_number = F.least(F.lit(":"), *texts) < ":"
     return starts_like_number & F.concat_ws("\n", *texts).rlike(rf"(?m)^{_RESPELT_NUMBER}$")
 

@@ -36,10 +36,13 @@ def quote_dialects(lines: DataFrame) -> DataFrame:
 
 
 def line_ends(files: DataFrame) -> DataFrame:
-    """Per readable text file: its line ends by kind, and whether text follows the last of them."""
+    """Per text file: its line ends by kind, and whether text follows the last of them.
+
+    All of that is null for a file that could not be read.
+    """
     body = F.col("body")
     kinds = {"n_lf": r"(?<!\r)\n", "n_crlf": r"\r\n", "n_cr": r"\r(?!\n)"}
-    return files.where(body.isNotNull()).select(
+    return files.select(
         "file_id",
         "file_name",
         *(F.regexp_count(body, F.lit(pattern)).alias(name) for name, pattern in kinds.items()),

@@ -40,6 +40,7 @@ def test_each_json_line_gets_a_status_and_keeps_what_fits(spark):
         '{"Cylinders":4.5,"Name":"a"}': ("misfit", "a", None),
         '{"Cylinders":4,"Name":"a"': ("broken", None, None),
         '{"Name":1.50}': ("sound", "1.50", None),
+        '{"Name":1E400}': ("sound", "1E400", None),
         " \t": ("ignored", None, None),
         None: ("unreadable", None, None),
     }
