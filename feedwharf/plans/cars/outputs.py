@@ -20,6 +20,7 @@ from feedwharf.plans.cars.tables import cars_union_all
 from feedwharf.plans.steps import sort_out_deliveries
 from feedwharf.sinks.files import store, write_files
 from feedwharf.sinks.named import NamedOutputs
+from feedwharf.sinks.quarantine import add_to_quarantine
 from feedwharf.sinks.versioned import VersionedTable
 from feedwharf.sources.files import read_files
 from feedwharf.sources.rows import from_rows
@@ -74,10 +75,10 @@ def cars_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def merge_cars(table: VersionedTable, batch: DataFrame, quarantine_path: str) -> None:
     """Replace all stored rows of each car in ``batch`` by the batch's distinct rows for it.
 
-    A car is known by name and year, so rows that lack either go to quarantine. The table's earlier
-    version stays readable during the merge and after it.
+    A car is known by name and year, so rows that lack either join the quarantine. The table's
+    earlier version stays readable during the merge and after it.
     """
-    write_files(batch.where(~has_key(CAR_KEY)), quarantine_path, "parquet")
+    add_to_quarantine(batch.where(~has_key(CAR_KEY)), quarantine_path)
     table.replace(upsert(table.read(), batch.where(has_key(CAR_KEY)).distinct(), CAR_KEY))
 
 

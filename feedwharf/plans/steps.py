@@ -47,21 +47,22 @@ def land_clean_files(spark: SparkSession, data_dir: str, feed: Feed, out: str) -
     return land_lines(clean, feed, compress=fills_all_cores(spark, lines_path(data_dir, feed)))
 
 
-def store_deliveries(
-    spark: SparkSession, data_dir: str, feed: Feed, out: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Store a feed's valid records and its quarantine below ``out/deliveries``, and return both.
+def store_lines(lines: DataFrame, feed: Feed, out: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Store the valid records and the quarantine below ``out/deliveries``, and return both.
 
     ``keep`` names columns of the archive that the records need besides the feed's own.
     """
-    parsed = parse_records(read_lines_to_parse(spark, data_dir, feed), feed)
-    columns = [*feed.columns, *keep]
+    parsed, columns = parse_records(lines, feed), [*feed.columns, *keep]
     return store_by_outcome(parsed, columns, rejection_reason(feed), f"{out}/deliveries")
 
 
+def sort_out_lines(lines: DataFrame, feed: Feed, out: str, keep: Sequence[str] = ()) -> SortedLines:
+    """``store_lines``, with valid records and quarantine as separate tables."""
+    return split_by_outcome(store_lines(lines, feed, out, keep), [*feed.columns, *keep])
+
+
 def sort_out_deliveries(
     spark: SparkSession, data_dir: str, feed: Feed, out: str, keep: Sequence[str] = ()
 ) -> SortedLines:
-    """``store_deliveries``, with valid records and quarantine as separate tables."""
-    stored = store_deliveries(spark, data_dir, feed, out, keep)
-    return split_by_outcome(stored, [*feed.columns, *keep])
+    """``sort_out_lines`` for a feed's whole archive."""
+    return sort_out_lines(read_lines_to_parse(spark, data_dir, feed), feed, out, keep)

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwharf.concurrency import side_by_side
 from feedwharf.feeds import STOCKS
+from feedwharf.functions.digests import digest
+from feedwharf.operators.joins import with_keys
 from feedwharf.operators.merge import DELIVERY_ORDER, latest_per_key, upsert
-from feedwharf.plans.steps import sort_out_deliveries
-from feedwharf.sinks.files import replace_partitions, store, store_interim, write_files
+from feedwharf.plans.steps import sort_out_lines
+from feedwharf.sinks.files import store, store_interim, write_files
 from feedwharf.sinks.layout import file_layout, partition_layout
+from feedwharf.sinks.partitioned import PartitionedTable
+from feedwharf.sinks.quarantine import add_to_quarantine
+from feedwharf.sinks.versioned import VersionedTable
 from feedwharf.sources.files import read_files
-from feedwharf.sources.tables import read_table
-from feedwharf.storage import exists, output_folder
+from feedwharf.sources.tables import read_lines, read_lines_to_parse, read_table
+from feedwharf.storage import output_folder, scratch_folder
 
 YEAR = "quote_year"
 QUOTE_KEY = ("symbol", "date")
 
-# line_id names the delivered line that a row came from, if any.
-HISTORY_SCHEMA = f"symbol string, date date, price float, line_id bigint, {YEAR} int"
-
 
 def stocks_parquet_scan(
     spark: SparkSession,
@@ -60,38 +65,61 @@ def stocks_merge_late_quotes(
 ) -> DataFrame:
     """Merge the delivered quotes, late ones and corrections too, into a history stored by year.
 
-    The first run starts that history from the stored quotes.
+    The first run starts that history from the stored quotes. Each run parses only the files that
+    are new or have gained lines, and adds their bad lines to the table ``quarantine``. It records
+    those files last, since all steps before can safely be repeated.
     """
     out = output_folder(spark, out_dir, "stocks_merge_late_quotes")
-    history = f"{out}/history"
-    if not exists(spark, f"{history}/_SUCCESS"):
+    history = quote_history(spark, f"{out}/history")
+    if not history.exists():
         start_history(read_table(spark, data_dir, "stocks"), history)
-    delivered = sort_out_deliveries(spark, data_dir, STOCKS, out, keep=DELIVERY_ORDER).accepted
-    merge_into_history(delivered, history)
-    return read_history(spark, history).drop(YEAR)
+
+    merged_files = VersionedTable(spark, f"{out}/merged_files")
+    lines_by_file = read_lines(spark, data_dir, STOCKS).groupBy("file_name")
+    files = lines_by_file.agg(digest(DELIVERY_ORDER).alias("digest"))
+    if merged_files.n_versions():
+        files = files.join(merged_files.read(), files.columns, "left_anti")
+    new_files = store_interim(files)
+    if not new_files.isEmpty():
+        lines = with_keys(read_lines_to_parse(spark, data_dir, STOCKS), new_files, ["file_name"])
+        quotes, rejected = sort_out_lines(lines, STOCKS, scratch_folder(spark), DELIVERY_ORDER)
+        set_aside = partial(add_to_quarantine, rejected, f"{out}/quarantine")
+        side_by_side(spark, [set_aside, partial(merge_into_history, quotes, history)])
+        merged_files.append(new_files)
+    return history.read().select(*STOCKS.columns, "line_id")
 
 
-def start_history(quotes: DataFrame, path: str) -> None:
-    """Store quotes as a history that has a folder per year."""
-    rows = _with_year(quotes.withColumn("line_id", F.lit(None).cast("bigint")))
-    write_files(rows, path, "parquet", partition_by=[YEAR])
+def quote_history(spark: SparkSession, path: str) -> PartitionedTable:
+    """Quotes by year. ``landed_at`` and ``line_id`` tell the delivered line behind one, if any."""
+    return PartitionedTable(spark, path, YEAR)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return read_files(spark, path, "parquet", HISTORY_SCHEMA)
+def start_history(quotes: DataFrame, history: PartitionedTable) -> None:
+    undelivered = ["CAST(NULL AS timestamp_ntz) AS landed_at", "bigint(NULL) AS line_id"]
+    history.create(_with_year(quotes.selectExpr("*", *undelivered)))
 
 
-def merge_into_history(delivered: DataFrame, path: str) -> None:
+def merge_into_history(delivered: DataFrame, history: PartitionedTable) -> None:
     """Let the last delivered quote of each symbol and date replace all stored ones.
 
-    Years without a delivered quote are neither read nor written.
+    A quote that is no later than the one merged before changes nothing. Years without a delivered
+    quote aren't read, and years without a change aren't written.
     """
-    latest = latest_per_key(delivered, QUOTE_KEY, DELIVERY_ORDER).drop("landed_at")
-    # Stored, the winners have a known size. If they are few, the history isn't shuffled.
-    winners = store_interim(_with_year(latest))
-    if years := winners.agg(F.collect_set(YEAR)).first()[0]:
-        affected = read_history(delivered.sparkSession, path).where(F.col(YEAR).isin(years))
-        replace_partitions(upsert(affected, winners, QUOTE_KEY), path, [YEAR])
+    offered = _with_year(delivered)
+    merged = history.read().where(F.col(YEAR).isin(_years(offered)) & F.isnotnull("line_id"))
+    rivals = offered.withColumn("is_merged", F.lit(False)).unionByName(
+        merged.withColumn("is_merged", F.lit(True))
+    )
+    winners = latest_per_key(rivals, QUOTE_KEY, [*DELIVERY_ORDER, "is_merged"])
+    # Stored, the changes have a known size. If they are few, the history isn't shuffled.
+    changes = store_interim(winners.where("NOT is_merged").drop("is_merged"))
+    if years := _years(changes):
+        affected = history.read().where(F.col(YEAR).isin(years))
+        history.replace_partitions(years, upsert(affected, changes, QUOTE_KEY))
+
+
+def _years(quotes: DataFrame) -> list[int]:
+    return quotes.agg(F.collect_set(YEAR)).first()[0]
 
 
 def _with_year(quotes: DataFrame) -> DataFrame:

@@ -70,18 +70,12 @@ def store_interim(frame: DataFrame) -> DataFrame:
     return store(frame, f"{storage.scratch_folder(frame.sparkSession)}/rows")
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace just those subfolders of a Parquet table for which ``frame`` has rows.
-
-    Spark swaps them in after all tasks have succeeded, so ``frame`` may read the table itself.
-    """
-    writer = frame.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", list(partition_by), "snappy")
-
-
 def _reads_from(frame: DataFrame, path: str) -> bool:
     spark = frame.sparkSession
     if not storage.exists(spark, path):
         return False
     folder = storage.qualified(spark, path)
-    return any(storage.lies_within(file, folder) for file in storage.input_files(frame))
+    return any(
+        storage.lies_within(root, folder) or storage.lies_within(folder, root)
+        for root in storage.input_roots(frame)
+    )

@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwharf import storage
 from feedwharf.functions.text import quoted
+from feedwharf.modes import SaveMode
 from feedwharf.operators.columns import require_unused
-from feedwharf.sinks.files import store
+from feedwharf.sinks.files import store, store_interim, write_files
 
 OUTCOME, ACCEPTED, QUARANTINE = "outcome", "accepted", "quarantine"
 PROVENANCE = ("line_id", "file_name", "line_no")
@@ -55,3 +57,13 @@ def store_by_outcome(
     is published without the other. Returns the content of both.
     """
     return store(with_outcome(records, columns, reason), path, partition_by=[OUTCOME])
+
+
+def add_to_quarantine(rows: DataFrame, path: str) -> None:
+    """Add to a Parquet folder those rows that it lacks, so that doing it twice changes nothing."""
+    spark = rows.sparkSession
+    if storage.exists(spark, path):
+        rows = store_interim(rows.exceptAll(spark.read.schema(rows.schema).parquet(path)))
+        if rows.isEmpty():
+            return
+    write_files(rows, path, "parquet", SaveMode.APPEND)

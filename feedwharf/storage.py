@@ -93,6 +93,19 @@ def input_files(frame: DataFrame) -> list[str]:
     return [unquote(uri) for uri in frame.inputFiles()]
 
 
+def input_roots(frame: DataFrame) -> list[str]:
+    """The files and folders that ``frame`` was told to read, without a list of their content."""
+    as_list = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    leaves = as_list(frame._jdf.queryExecution().analyzed().collectLeaves())
+    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return [
+        root.toString()
+        for relation in relations
+        if relation.getClass().getSimpleName() == "HadoopFsRelation"
+        for root in as_list(relation.location().rootPaths())
+    ]
+
+
 def count_row_groups(spark: SparkSession, location: str) -> int:
     """The number of row groups of one Parquet file, according to its footer."""
     _, path = _locate(spark, location)

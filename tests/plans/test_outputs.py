@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from feedwharf.errors import DeliveryError
+from feedwharf.errors import DeliveryError, VerificationError
 from feedwharf.plans.cars import json_files as car_files
 from feedwharf.plans.cars.outputs import cars_upsert
 from feedwharf.plans.cars.tables import add_entered_cars
@@ -56,6 +56,27 @@ def test_a_copy_keeps_undeclared_fields_and_names_refused_and_written_files(spar
     assert listed == [file.name for file in data_files(f"{out}/cars_copy.json")]
 
 
+def test_fields_of_any_name_are_inferred_and_copied(spark, tmp_path, out):
+    record = {"": 2, "Name": "a", "_corrupt_record": "z", "_metadata": 1, "a.b": 1}
+    lines = tables.line_rows({"odd names": [json.dumps(record)]})
+    data_dir = tables.write_tables(tmp_path / "data", car_lines=lines)
+
+    car_files.cars_json_copy(spark, data_dir, out)
+    inferred = car_files.cars_inferred_schema(spark, data_dir).select("field_name", "data_type")
+
+    assert list(map(json.loads, written_lines(f"{out}/cars_copy.json"))) == [record]
+    assert inferred.collect() == list(zip(record, "bigint string string bigint bigint".split()))
+
+
+def test_a_rewrite_is_refused_if_the_usual_pattern_could_misread_it(
+    spark, deliveries, out, monkeypatch
+):
+    swapped = car_files.CARS.with_options(dateFormat="yyyy-dd-MM")
+    monkeypatch.setattr(car_files, "DAY_FIRST_CARS", swapped)
+    with pytest.raises(VerificationError, match="1981-03-02 .* passes as yyyy-MM-dd"):
+        car_files.cars_date_pattern_rewrite(spark, deliveries, out)
+
+
 def test_the_quarantine_tells_where_each_bad_line_came_from(spark, deliveries, out):
     car_files.cars_json_quarantine(spark, deliveries, out)
     quarantine = stored_rows(f"{out}/deliveries/outcome=quarantine")
@@ -67,7 +88,8 @@ def test_the_quarantine_tells_where_each_bad_line_came_from(spark, deliveries, o
 
 def test_valid_quotes_are_stored_beside_the_rejected_lines(spark, deliveries, out):
     assert values(stocks_csv_rejects(spark, deliveries, out), "reason") == ["field_count"]
-    assert stored_rows(f"{out}/quotes") == [{"symbol": "A", "date": date(2024, 3, 7), "price": 1.5}]
+    [quote] = stored_rows(f"{out}/deliveries/outcome=accepted")
+    assert (quote["symbol"], quote["date"], quote["price"]) == ("A", date(2024, 3, 7), 1.5)
 
 
 def test_stock_files_can_be_read_in_another_dialect(spark, deliveries):
@@ -139,16 +161,17 @@ def test_a_correction_leaves_the_files_of_other_years_untouched(spark, out):
     kept = [("A", date(2021, 1, 4), 1.0), ("A", None, 1.0), ("B", date(2022, 1, 3), 1.0)]
     stored = [*kept, *[("A", date(2022, 1, 3), 1.0)] * 2]
     schema = "symbol string, date date, price float"
-    history.start_history(from_rows(spark, stored, schema), out)
+    table = history.quote_history(spark, out)
+    history.start_history(from_rows(spark, stored, schema), table)
     before = set(data_files(out))
     correction = [("A", date(2022, 1, 3), 2.0, datetime(2024, 1, 1), 7)]
     delivered = from_rows(spark, correction, f"{schema}, landed_at timestamp_ntz, line_id bigint")
 
     for _ in range(2):
-        history.merge_into_history(delivered, out)
+        history.merge_into_history(delivered, table)
 
     assert {file.parent.name for file in before ^ set(data_files(out))} == {"quote_year=2022"}
-    assert bag(history.read_history(spark, out).drop(history.YEAR)) == Counter(
+    assert bag(table.read().drop(history.YEAR, "landed_at")) == Counter(
         [*((*quote, None) for quote in kept), ("A", date(2022, 1, 3), 2.0, 7)]
     )
 

@@ -57,3 +57,10 @@ def test_a_busy_symbol_is_reduced_to_days_before_it_is_gathered(plan_of):
     plan = re.sub(r"#\d+", "", plan_of("stocks_daily_trend"))
     shuffle_keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
     assert shuffle_keys[::-1] == ["symbol, date, price", "symbol, date", "symbol"]
+
+
+def test_a_preview_of_changes_shuffles_little_even_without_broadcasts(spark, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of("cars_batch_changes")
+    assert len(re.findall(r"\bExchange ", plan)) == 3
+    assert "/cars.parquet" not in plan

@@ -8,7 +8,13 @@ from tests.support import assert_same_table, run_sql, settings
 
 @pytest.mark.parametrize(
     "name",
-    ["cars_json_strict_load", "cars_upsert", "redelivered_files", "stocks_merge_late_quotes"],
+    [
+        "cars_batch_changes",
+        "cars_json_strict_load",
+        "cars_upsert",
+        "redelivered_files",
+        "stocks_merge_late_quotes",
+    ],
 )
 def test_a_job_with_salted_joins_matches_its_sql(spark, odd_data, name):
     job = all_jobs()[name]

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from feedwharf import storage
 from feedwharf.errors import OverwritesInputError
 from feedwharf.feeds import MOVIES_TSV, STOCKS_EXPORT
-from feedwharf.sinks.files import replace_partitions, store, store_interim, write_feed, write_files
+from feedwharf.sinks.files import store, store_interim, write_feed, write_files
 from feedwharf.sources.files import read_files
 from feedwharf.sources.rows import from_rows
 from tests.support import bag, data_files, settings, values
@@ -64,16 +64,6 @@ def test_replacing_a_folder_leaves_no_old_subfolder_whatever_the_session_says(sp
     assert values(table, "part") == [2]
 
 
-def test_single_subfolders_can_be_replaced_from_their_own_rows(spark, out):
-    table = store(spark.range(2).selectExpr("id", "int(id) AS part"), out, ["part"])
-    untouched = data_files(Path(out, "part=0"))
-
-    replace_partitions(table.where("part = 1").selectExpr("id + 10 AS id", "part"), out, ["part"])
-
-    assert values(read_files(spark, out), "id") == [0, 11]
-    assert data_files(Path(out, "part=0")) == untouched
-
-
 @pytest.mark.parametrize("file_format", ["json", "csv"])
 def test_text_formats_keep_microseconds(spark, out, file_format):
     times = from_rows(spark, [(datetime(2024, 3, 7, 1, 2, 3, 456_789),)], "time timestamp_ntz")
