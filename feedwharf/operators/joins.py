@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedwharf.functions.text import quoted
@@ -55,6 +55,26 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if _fits_broadcast(summary) else store_interim(summary)
 
 
+def for_hot_keys(rows: DataFrame, keys: Sequence[str], amount: Callable[[Row], float]) -> Column:
+    """An amount, rounded up to a power of two, for the rows of hot keys, and null for the others.
+
+    A key is hot if it would fill a shuffle partition. ``amount`` gets its ``approx_rows`` and
+    ``approx_share``, which a sketch finds in one scan and never understates.
+    """
+    key_hash = F.xxhash64(*map(quoted, keys))
+    hot_share = max(1 / _n_partitions(rows), _LEAST_VISIBLE_SHARE)
+    hashed = rows.select(key_hash.alias("key_hash"))
+    by_amount = defaultdict(list)
+    for key in frequent_shares(hashed, "key_hash", hot_share, tolerance=0.3).collect():
+        by_amount[2 ** math.ceil(math.log2(amount(key)))].append(key.key_hash)
+    cases = [F.when(key_hash.isin(hashes), rounded) for rounded, hashes in by_amount.items()]
+    return F.coalesce(*cases, F.lit(None).cast("int"))
+
+
+def _n_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     if _fits_broadcast(per_key):
         return _join_on(rows, per_key, keys, how)
@@ -70,7 +90,9 @@ def _salted(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key's rows over many values of ``_salt``, and repeat its partner for all."""
-    n_salts = _count_salts(rows, F.xxhash64(*map(quoted, keys)))
+    most_salts = _SALTS_PER_PARTITION * _n_partitions(rows)
+    if_hot = for_hot_keys(rows, keys, lambda key: key.approx_share * most_salts)
+    n_salts = F.coalesce(if_hot, F.lit(1))
     # The task's number parts even equal rows. Unlike a random number it is the same if a task
     # reruns, and unlike a hash of the row it keeps no column from being pruned.
     salt = F.spark_partition_id() % n_salts
@@ -78,19 +100,6 @@ def _salted(
     return rows.withColumn("_salt", salt), per_key.withColumn("_salt", all_salts)
 
 
-def _count_salts(rows: DataFrame, key_hash: Column) -> Column:
-    """The number of salts for a key: a power of two that follows its share, and 1 unless hot."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_share = max(1 / n_partitions, _LEAST_VISIBLE_SHARE)
-    hashed = rows.select(key_hash.alias("key_hash"))
-    by_salts = defaultdict(list)
-    for key in frequent_shares(hashed, "key_hash", hot_share, tolerance=0.3).collect():
-        wanted = _SALTS_PER_PARTITION * key.approx_share * n_partitions
-        by_salts[2 ** math.ceil(math.log2(wanted))].append(key.key_hash)
-    cases = [F.when(key_hash.isin(hashes), n_salts) for n_salts, hashes in by_salts.items()]
-    return F.coalesce(*cases, F.lit(1))
-
-
 def _join_on(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
     same_key = [F.equal_null(quoted(key), alias) for key, alias in aliases.items()]
