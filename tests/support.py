@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -66,7 +66,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Only doubles may differ, by rounding."""
     assert _columns(found) == _columns(expected)
-    found_rows, expected_rows = Counter(_rows(found)), Counter(_rows(expected))
+    assert_same_rows(_rows(found), _rows(expected))
+
+
+def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """Equal rows in any order. Only doubles may differ, by rounding."""
+    found_rows, expected_rows = Counter(found), Counter(expected)
     surplus = sorted((found_rows - expected_rows).elements(), key=_rounded)
     lacking = sorted((expected_rows - found_rows).elements(), key=_rounded)
     assert len(surplus) == len(lacking), f"surplus: {surplus[:3]}, lacking: {lacking[:3]}"
