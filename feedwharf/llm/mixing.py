@@ -12,7 +12,6 @@ undecided is pooled into fewer blocks, until one block per source can land.
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -29,7 +28,8 @@ from feedwharf.sinks.files import store_interim
 from feedwharf.workers import ship_library
 
 _UNIT = ["id", "source", "unit_hash"]
-_LANDING_UNITS = 10
+_LANDING_UNITS = 6
+_HEAVY_SHARE = 0.02
 # In the landing, a document too many weighs as much as this share of a mean document's words.
 _DOCUMENT_PENALTY = 0.1
 _ROUNDING = 1e-9
@@ -101,27 +101,31 @@ def mix_sources(
 def fly(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """The flight phase: decide all but a few units, keeping ``totals @ chances`` as it is.
 
-    ``totals`` has a row of words and a row of documents, and the units come longest first. Each
-    step moves the two longest undecided units and the shortest, so that outliers go first and the
-    landing is left with units of ordinary size. Each chance keeps its expected value.
+    ``totals`` has a row of words and a row of documents, and the units come shortest first. Each
+    step decides at least one unit, the longest ones first, and each chance keeps its expected
+    value. Moving three units is enough, unless the longest is so heavy that it takes all the
+    others to make up for it.
     """
-    pending = deque(np.flatnonzero(_is_undecided(chances)).tolist())
+    pending = np.flatnonzero(_is_undecided(chances)).tolist()
     chances, (words, rows) = chances.tolist(), totals.tolist()
     while len(pending) > _LANDING_UNITS:
-        i, j, k = pending.popleft(), pending.popleft(), pending.pop()
-        # The cross product of the two constraints is orthogonal to both, unless they are parallel.
-        direction = [words[a] * rows[b] - words[b] * rows[a] for a, b in ((j, k), (k, i), (i, j))]
-        moves = [(unit, rate) for unit, rate in zip((i, j, k), direction) if rate]
-        moves = moves or [(i, rows[j]), (j, -rows[i])]
+        usual_total = len(pending) * words[pending[len(pending) // 2]]
+        if 0 < _HEAVY_SHARE * usual_total < words[pending[-1]]:
+            moved = pending
+            direction = _projected(totals[:, moved], np.array([chances[unit] for unit in moved]))
+        else:
+            moved = i, j, k = pending[-3:]
+            # The cross product of the constraints is orthogonal to both, unless they are parallel.
+            cross = [words[a] * rows[b] - words[b] * rows[a] for a, b in ((j, k), (k, i), (i, j))]
+            direction = cross if any(cross) else [0, rows[k], -rows[j]]
+        moves = [(unit, rate) for unit, rate in zip(moved, direction) if rate]
         ahead = min(((rate > 0) - chances[unit]) / rate for unit, rate in moves)
         back = min((chances[unit] - (rate < 0)) / rate for unit, rate in moves)
         step = ahead if random.random() * (ahead + back) < back else -back
         for unit, rate in moves:
-            moved = chances[unit] + step * rate
-            chances[unit] = moved if _is_undecided(moved) else round(moved)
-        pending.extendleft(unit for unit in (j, i) if _is_undecided(chances[unit]))
-        if _is_undecided(chances[k]):
-            pending.append(k)
+            chance = chances[unit] + step * rate
+            chances[unit] = chance if _is_undecided(chance) else round(chance)
+        pending[-len(moved) :] = [unit for unit in moved if _is_undecided(chances[unit])]
     return np.array(chances, np.float64)
 
 
@@ -137,6 +141,17 @@ def land(chances: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _projected(totals: np.ndarray, chances: np.ndarray) -> list[float]:
+    """Project a move of the longest unit that can move onto the null space of the constraints.
+
+    Units that are nearly decided take a smaller part in making up for it.
+    """
+    freedom = np.sqrt(chances * (1 - chances))
+    basis, _ = np.linalg.qr((totals * freedom).T)
+    lead = np.flatnonzero(np.square(basis).sum(axis=1) < 0.999)[-1]
+    return (freedom * ((np.arange(len(chances)) == lead) - basis @ basis[lead])).tolist()
+
+
 def _is_undecided(chance: float | np.ndarray | Column) -> bool | np.ndarray | Column:
     return (chance > _ROUNDING) & (chance < 1 - _ROUNDING)
 
@@ -181,7 +196,7 @@ def _draw(sized: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _balance(block: pa.Table) -> pa.Table:
-    block = block.sort_by([("words", "descending"), ("draw", "ascending")])
+    block = block.sort_by([("words", "ascending"), ("draw", "ascending")])
     totals = np.stack([block["words"].to_numpy(), block["rows"].to_numpy()])
     random = np.random.default_rng(abs(block["draw"][0].as_py()))
     chances = fly(block["chance"].to_numpy(), totals, random)
