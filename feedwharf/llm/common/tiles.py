@@ -64,7 +64,8 @@ def compare_in_tiles(
             yield from compare(Tiles(rows, start, end - n_right, start + n_left, end))
 
     ship_library(members.sparkSession)
-    in_order = placed.repartition(*keys).sortWithinPartitions(*keys, "side")
+    # Sorted down to the node, a task that is run again yields exactly what it did before.
+    in_order = placed.repartition(*keys).sortWithinPartitions(*keys, "side", "node")
     return in_order.mapInArrow(compare_all, schema)
 
 
