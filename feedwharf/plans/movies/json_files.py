@@ -10,10 +10,11 @@ from feedwharf.modes import ParseMode
 from feedwharf.operators.columns import fill_nulls
 from feedwharf.operators.dialects import repair_dates
 from feedwharf.operators.merge import DELIVERY_ORDER, latest_per_key
+from feedwharf.operators.revisions import merge_versions, number_versions
 from feedwharf.operators.rows import row_count
 from feedwharf.operators.salvage import salvage_misfits
 from feedwharf.plans import steps
-from feedwharf.sinks.versioned import MergedTable
+from feedwharf.sinks.versioned import MergedTable, VersionedTable
 from feedwharf.sources.files import read_files
 from feedwharf.sources.inference import infer_json_schema
 from feedwharf.sources.landing import land_lines
@@ -106,6 +107,25 @@ def movies_merge_latest(
     return table.read()
 
 
+def movies_revision_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: str = steps.MID_YEAR
+) -> DataFrame:
+    """Keep every version of each film's record, with the period in which it was the current one.
+
+    The history starts from what landed before ``cut_off``, and all else is merged into it.
+    """
+    out = output_folder(spark, out_dir, "movies_revision_history")
+    feed = MOVIES.requiring(*FILM_KEY)
+    films = steps.sort_out_deliveries(spark, data_dir, feed, out, ["line_id", "landed_at"]).accepted
+    table = VersionedTable(spark, f"{out}/revisions")
+    if not table.n_versions():
+        is_early = steps.is_before("landed_at", cut_off)
+        table.replace(number_versions(films.where(is_early), FILM_KEY))
+        films = films.where(~is_early)
+    table.replace(merge_versions(table.read(), films, FILM_KEY))
+    return table.read().where("version_no IS NOT NULL").drop("landed_at")
+
+
 def film_table(spark: SparkSession, path: str) -> MergedTable:
     """A table of each film's last delivered record. Batches may come in any order, or twice."""
     return MergedTable(spark, path, lambda rows: latest_per_key(rows, FILM_KEY, DELIVERY_ORDER))

@@ -239,6 +239,10 @@ MOVIE_JOBS = {
         (30, "7-Aug-98", "d-MMM-yy", RELEASE),
         (31, "1998-08-07", "yyyy-MM-dd", RELEASE),
     ],
+    "movies_revision_history": [
+        (*FIRST_CUT, 10, 1, MARCH, AUGUST),
+        (*RESTATED, 30, 2, AUGUST, None),
+    ],
     "movies_row_count": [(4,)],
     "movies_salvage_misfits": [(31, "misfit", *movie(release_date=RELEASE))],
     "movies_select_by_pattern": [
