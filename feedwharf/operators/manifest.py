@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.errors import DeliveryError
 from feedwharf.operators.rows import union_by_name
 from feedwharf.sinks.files import store
+from feedwharf.sources.folders import list_every_file, with_content
 
 OK, MISSING, UNEXPECTED, UNREADABLE = "ok", "missing_file", "unexpected", "error_loading"
 
@@ -25,12 +28,6 @@ def audit_manifest(expected: DataFrame, delivered: DataFrame) -> DataFrame:
     Both sides go through one aggregation, in which a file's rows shrink to one per task.
     """
     listed = expected.select("dataset", "file_name", "due_date", F.lit(True).alias("listed"))
-    status = (
-        F.when(F.isnull("readable"), MISSING)
-        .when(F.isnull("listed"), UNEXPECTED)
-        .when(F.col("readable"), OK)
-        .otherwise(UNREADABLE)
-    )
     return (
         union_by_name(listed, delivered)
         .groupBy("dataset", "file_name")
@@ -40,19 +37,39 @@ def audit_manifest(expected: DataFrame, delivered: DataFrame) -> DataFrame:
             F.min("due_date").alias("due_date"),
             F.max("landed_at").alias("landed_at"),
         )
-        .select("dataset", "file_name", status.alias("status"), "due_date", "landed_at")
+        .select("dataset", "file_name", _status(), "due_date", "landed_at")
+    )
+
+
+def audit_folder(folder: str, expected: DataFrame) -> DataFrame:
+    """Load every file below a folder whole, and check it against a list of each ``file_path``.
+
+    Gives each listed or present file its ``status``, ``n_bytes`` and ``body``. Empty and hidden
+    files count like any other. One that cannot be opened or isn't UTF-8 has neither size nor body.
+    """
+    files = with_content(list_every_file(expected.sparkSession, folder), folder, F.col("file_name"))
+    body = F.try_validate_utf8(F.col("content").cast("string")).alias("body")
+    present = files.select(F.col("file_name").alias("file_path"), body)
+    listed = expected.select("file_path", F.lit(True).alias("listed")).distinct()
+    return (
+        present.withColumn("readable", F.isnotnull("body"))
+        .join(listed, "file_path", "full")
+        .select("file_path", _status(), F.expr("bigint(octet_length(body)) AS n_bytes"), "body")
     )
 
 
-def require_complete_delivery(audit: DataFrame, faults_path: str) -> None:
+def require_complete_delivery(
+    audit: DataFrame, faults_path: str, name_columns: Sequence[str] = ("dataset", "file_name")
+) -> None:
     """Raise ``DeliveryError`` if an audit shows missing or unreadable files.
 
     Their rows of the audit are stored at ``faults_path``, however many there are. The error gives
     that path, their number and some examples.
     """
     faults = store(audit.where(F.col("status").isin(MISSING, UNREADABLE)), faults_path)
-    if examples := faults.orderBy("dataset", "file_name").take(_EXAMPLES_IN_MESSAGE):
-        listing = ", ".join(f"{row.dataset}/{row.file_name} ({row.status})" for row in examples)
+    named = faults.select(F.concat_ws("/", *name_columns).alias("name"), "status")
+    if examples := named.orderBy("name").take(_EXAMPLES_IN_MESSAGE):
+        listing = ", ".join(f"{name} ({status})" for name, status in examples)
         message = f"{faults.count()} expected files are missing or unreadable, such as {listing}"
         raise DeliveryError(message, faults_path)
 
@@ -76,3 +93,14 @@ def punctuality(audit: DataFrame) -> DataFrame:
             F.max(F.when(days_late > 0, days_late)).alias("most_days_late"),
         )
     )
+
+
+def _status() -> Column:
+    """From ``readable`` and ``listed``, which are null for files that are absent or not listed."""
+    return (
+        F.when(F.isnull("readable"), MISSING)
+        .when(F.isnull("listed"), UNEXPECTED)
+        .when(F.col("readable"), OK)
+        .otherwise(UNREADABLE)
+        .alias("status")
+    )
