@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from feedwharf.operators.dialects import line_ends
 from feedwharf.operators.rows import Preview, keep_rows
 from feedwharf.operators.verdicts import file_verdicts
 from feedwharf.plans.deliveries.routine import PARTS, data_sources_run
-from feedwharf.plans.index import all_jobs
+from feedwharf.plans.index import Job, all_jobs
 from feedwharf.session import build_session
 from feedwharf.sinks.files import store_interim, write_files
 from feedwharf.sinks.jdbc import replace_database_table
@@ -38,11 +38,13 @@ PASSWORD_VARIABLE = "FEEDWHARF_JDBC_PASSWORD"
 _FEEDS = {feed.name: feed for feed in ALL_FEEDS}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run a command. ``jobs`` are those that can be listed and run, by default all of ``plans``."""
+    jobs = jobs or all_jobs()
+    parser = _build_parser(jobs)
     args = parser.parse_args(argv)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
+        for name, job in jobs.items():
             print(f"{name:36} {inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -62,7 +64,7 @@ def _run_sources(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = all_jobs()[args.job]
+    job = args.jobs[args.job]
     accepted = list(inspect.signature(job).parameters)[2:]
     parameters = {name: _json_or_text(value) for name, value in args.set}
     if unknown := [name for name in parameters if name not in accepted]:
@@ -150,7 +152,7 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, purpose: str) -> None
     )
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedwharf", description="Run data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     common, for_jobs = _common_arguments(), _job_arguments()
@@ -158,9 +160,9 @@ def _build_parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs")
 
     run = commands.add_parser("run", parents=[for_jobs, common], help="run one job")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     _add_pairs(run, "--set", "a parameter of the job, as JSON or plain text")
-    run.set_defaults(compute=_run_job)
+    run.set_defaults(compute=_run_job, jobs=jobs)
 
     sources = commands.add_parser(
         "sources", parents=[for_jobs, common], help="run source and sink jobs; no flag means all"

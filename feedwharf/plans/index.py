@@ -8,6 +8,8 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,23 +24,28 @@ def all_jobs() -> dict[str, Job]:
     """Every public function under ``plans`` that turns ``(spark, data_dir)`` into a DataFrame."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        jobs.update(inspect.getmembers(module, _is_job))
+        jobs |= jobs_of(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module itself defines."""
+    members = inspect.getmembers(module, _is_job)
+    return {name: job for name, job in members if job.__module__ == module.__name__}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement in the ``.sql`` file beside a job, if it has one.
 
     The statement reads the input tables under their names. A line ``-- include PATH`` stands for
     the text of a file of this package, which lets statements share their parsing of lines.
     """
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return _with_includes(file.read_text("utf-8")) if file.is_file() else None
 
 
 def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or not member.__module__.startswith(plans.__name__):
+    if not inspect.isfunction(member):
         return False
     signature = inspect.signature(member)
     required = [name for name, each in signature.parameters.items() if each.default is each.empty]
