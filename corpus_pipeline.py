@@ -6,9 +6,12 @@ but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwharf.cli import main
 from feedwharf.llm.common.encoding import tokenizer_path
 from feedwharf.llm.mixing import mix_sources
 from feedwharf.llm.packing import pack_documents
@@ -60,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_interim(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(["run", "pipeline", *sys.argv[1:]], jobs={"pipeline": run})
