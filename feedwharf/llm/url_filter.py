@@ -12,13 +12,15 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedwharf.functions.digests import digest
 from feedwharf.llm.common.expressions import column, text_of
 from feedwharf.sinks.files import store_interim
 from feedwharf.workers import ship_library
@@ -35,7 +37,7 @@ SEED_WORDS = (
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = r"\p{L}+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_BASKET_TOKENS = 12
 
 
 class SiteRule(NamedTuple):
@@ -58,29 +60,25 @@ class AssociationRule(NamedTuple):
 class Mining:
     """Which combinations of tokens become rules.
 
-    These settings also bound the number of rules, whatever the data. With the defaults a URL
-    supports at most 175 combinations, so at most 175 / 0.005 can be frequent.
-
     Attributes:
         min_support: The least share of the blocked URLs that a rule must match.
         min_count: The least number of them.
         min_confidence: The least share of a rule's labelled matches that must be blocked.
         max_rule_tokens: The most tokens in a rule.
-        max_basket_tokens: FP-growth lists every subset of a frequent set, so a long URL that
-            recurs would stall it. It is shown only this many of a URL's frequent tokens, those most
-            confined to blocked URLs. Counting and matching use all tokens.
+        max_candidates: Rules are sent to every executor. If more combinations than this are
+            frequent, mining raises an error rather than drop any.
     """
 
     min_support: float = 0.005
     min_count: int = 3
     min_confidence: float = 0.9
     max_rule_tokens: int = 3
-    max_basket_tokens: int = 10
+    max_candidates: int = 500_000
 
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A to Z lower-cased."""
-    return F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), _CAPITALS, _CAPITALS.lower())
+    return F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:
@@ -121,17 +119,19 @@ def mine_rules(
     no rules.
     """
     ship_library(labelled.sparkSession)
-    baskets = store_interim(
+    urls = store_interim(
         labelled.where(column(label_col).isNotNull()).select(
             url_tokens(text_of(url_col)).alias("tokens"),
+            F.xxhash64(column(url_col)).alias("url_hash"),
             column(label_col).cast("boolean").alias("blocked"),
         )
     )
-    candidates = _frequent_combinations(baskets, mining)
-    counts = _count_labels(baskets, _matches(F.col("tokens"), candidates))
+    min_count = max(mining.min_count, mining.min_support * urls.where("blocked").count(), 1)
+    candidates = _frequent_combinations(urls, min_count, mining)
+    counts = _count_frequent(urls, _matches(F.col("tokens"), candidates), min_count)
     confident = {
         candidates[number]: AssociationRule(candidates[number], n_blocked, n_matched)
-        for number, n_blocked, n_matched in counts.collect()
+        for number, n_blocked, n_matched in counts.drop("urls").collect()
         if n_blocked / n_matched >= mining.min_confidence
     }
     general = (
@@ -186,34 +186,64 @@ def filter_urls(
     )
 
 
-def _count_labels(baskets: DataFrame, items: Column) -> DataFrame:
+def _count_frequent(urls: DataFrame, items: Column, min_count: float) -> DataFrame:
+    """Per item of enough blocked URLs: its counts, and a digest of the ``urls`` that have it."""
     return (
-        baskets.select(F.explode(items).alias("item"), "blocked")
+        urls.withColumn("item", F.explode(items))
         .groupBy("item")
-        .agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n_matched"))
+        .agg(
+            F.count_if("blocked").alias("n_blocked"),
+            F.count("*").alias("n_matched"),
+            digest(["url_hash"]).alias("urls"),
+        )
+        .where(F.col("n_blocked") >= min_count)
     )
 
 
-def _frequent_combinations(baskets: DataFrame, mining: Mining) -> list[tuple[str, ...]]:
-    blocked = baskets.where("blocked")
-    n_blocked = blocked.count()
-    min_count = max(mining.min_count, mining.min_support * n_blocked, 1)
-    if n_blocked < min_count:
+def _frequent_combinations(
+    urls: DataFrame, min_count: float, mining: Mining
+) -> list[tuple[str, ...]]:
+    tokens = _collect_all(_count_frequent(urls, F.col("tokens"), min_count), mining)
+    if not tokens:
         return []
-    frequent = _count_labels(baskets, F.col("tokens")).where(F.col("n_blocked") >= min_count)
-    doubt = {token: (n_all / n_bad, token) for token, n_bad, n_all in frequent.collect()}
+    frequent = {token.item for token in tokens}
+    weak = (each for each in tokens if each.n_blocked / each.n_matched < mining.min_confidence)
+    combinable = set({token.urls: token.item for token in weak}.values())
 
-    @F.arrow_udf("array<string>")
-    def most_telling(urls: pa.Array) -> pa.Array:
-        ranked = (sorted(filter(doubt.get, tokens), key=doubt.get) for tokens in urls.to_pylist())
-        kept = [tokens[: mining.max_basket_tokens] for tokens in ranked]
-        return pa.array(kept, pa.list_(pa.string()))
+    @F.arrow_udf("array<array<string>>")
+    def to_baskets(urls: pa.Array) -> pa.Array:
+        own = (sorted(frequent.intersection(each)) for each in urls.to_pylist())
+        baskets = [_baskets(each, combinable, mining.max_rule_tokens) for each in own]
+        return pa.array(baskets, pa.list_(pa.list_(pa.string())))
 
+    baskets = urls.where("blocked").select(F.explode(to_baskets("tokens")).alias("items"))
     # The margin keeps rounding from raising the count that FP-growth works out from this share.
-    miner = FPGrowth(itemsCol="tokens", minSupport=min_count / n_blocked * (1 - 1e-12))
-    itemsets = miner.fit(blocked.select(most_telling("tokens").alias("tokens"))).freqItemsets
-    short = itemsets.where(F.size("items") <= mining.max_rule_tokens)
-    return sorted(tuple(sorted(tokens)) for tokens, _ in short.collect())
+    miner = FPGrowth(minSupport=min_count / baskets.count() * (1 - 1e-12))
+    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= mining.max_rule_tokens)
+    return sorted(tuple(sorted(items)) for items, _ in _collect_all(itemsets, mining))
+
+
+def _baskets(tokens: list[str], combinable: set[str], rule_tokens: int) -> list[list[str]]:
+    """A URL's frequent tokens as one basket, or as small ones that hold every possible rule.
+
+    FP-growth lists all subsets of a frequent basket, so a long URL that recurs would stall it.
+    Tokens that are rules on their own, or occur in just the same URLs as another, need no partner.
+    The several baskets overstate some counts, which the exact count puts right.
+    """
+    if len(tokens) <= _BASKET_TOKENS:
+        return [tokens]
+    rest = [token for token in tokens if token in combinable]
+    size = max(_BASKET_TOKENS // rule_tokens, 1)
+    parts = [rest[start : start + size] for start in range(0, len(rest), size)]
+    together = [sum(some, []) for some in combinations(parts, min(rule_tokens, len(parts)))]
+    return together + [[token] for token in tokens if token not in combinable]
+
+
+def _collect_all(candidates: DataFrame, mining: Mining) -> list[Row]:
+    rows = candidates.take(mining.max_candidates + 1)
+    if len(rows) > mining.max_candidates:
+        raise ValueError(f"over {mining.max_candidates} candidates for rules; raise min_support")
+    return sorted(rows)
 
 
 def _matches(tokens: Column, rules: Sequence[tuple[str, ...]]) -> Column:
