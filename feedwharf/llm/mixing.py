@@ -19,11 +19,12 @@ from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.llm.common.expressions import WORD, column, text_of, whole_row
 from feedwharf.operators.joins import attach
+from feedwharf.operators.ordering import with_neighbours
 from feedwharf.sinks.files import store_interim
 from feedwharf.workers import ship_library
 
@@ -212,20 +213,10 @@ def _with_weights(sources: DataFrame, weights: Mapping | Sequence[float]) -> Dat
         weighed = sources.join(named, F.equal_null("source", "name"), "left")
         return weighed.drop("name").fillna({"weight": 0.0})
     cycle = F.array(*(F.lit(float(weight)) for weight in weights))
-    weight = cycle[F.col("rank") % len(weights)].alias("weight")
-    return _ranked(sources).select(*sources.columns, weight)
-
-
-def _ranked(sources: DataFrame) -> DataFrame:
-    """Number the sources in order from 0. There may be too many of them for a single task."""
-    in_order = F.col("source").asc_nulls_last()
-    ranges = sources.repartitionByRange(in_order).withColumn("range", F.spark_partition_id())
-    ranges = store_interim(ranges)
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n_before = F.sum("count").over(earlier) - F.col("count")
-    offsets = ranges.groupBy("range").count().select("range", n_before.alias("n_before"))
-    within = F.row_number().over(Window.partitionBy("range").orderBy(in_order))
-    return ranges.join(offsets, "range").withColumn("rank", F.col("n_before") + within - 1)
+    weight = cycle[(F.col("position") - 1) % len(weights)].alias("weight")
+    flagged = sources.withColumn("comes_last", F.isnull("source"))
+    numbered = with_neighbours(flagged, [], ["comes_last", "source"], F.col("source"))
+    return numbered.select(*sources.columns, weight)
 
 
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
