@@ -7,10 +7,10 @@ only for those that the worker doesn't remember, which makes encoding several ti
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,17 +23,18 @@ from pyspark.sql import SparkSession
 from feedwharf import storage
 from feedwharf.errors import ConfigurationError
 from feedwharf.llm.common import boundaries
+from feedwharf.llm.common.segment_memory import BatchEncoder, SegmentMemory
 from feedwharf.workers import ship_library
 
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 3 * 2**20
+ID_TYPE = np.dtype("<u4")
 
-_MEMORY_BYTES = 48 * 2**20
+_MEMORY_BYTES = 40 * 2**20
 _LARGEST_FILE_BYTES = 256 * 2**20
-_SEGMENTS_PER_CALL = 4096
-_ID_LISTS = pa.large_list(pa.uint32())
 
-# How sentencepiece writes the space before a word.
-_WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
+# How sentencepiece and byte-level vocabularies write a space.
+_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+_BYTE_LEVEL_SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
 
 # A tokenizer that works word by word must encode these words the same apart as together.
 _PROBE = "One of the things in New York is that it doesn't sleep as we do"
@@ -46,11 +47,18 @@ class Tokenizer(NamedTuple):
     a cut has to be left out.
     """
 
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: BatchEncoder
     find_cuts: boundaries.CutFinder = boundaries.nowhere
     restores_space: bool = False
 
 
+class _Batch(NamedTuple):
+    """How many tokens each text has in a batch, and the ids of each segment."""
+
+    lengths: np.ndarray
+    ids: pa.DictionaryArray
+
+
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """The location of a tokenizer file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -97,24 +105,29 @@ class Encoder:
     ) -> None:
         self._tokenizer = tokenizer
         self._batch_bytes = batch_bytes
-        self._memory_bytes = memory_bytes
-        self._segments = pa.array([], pa.large_binary())
-        self._ids = pa.array([], _ID_LISTS)
+        self._memory = SegmentMemory(tokenizer.encode, memory_bytes, batch_bytes)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text. The texts' ids are never put together."""
-        return sum((lengths for lengths, _ in self._batches(texts)), np.zeros(len(texts), np.int64))
-
-    def ids(self, texts: pa.Array) -> list[np.ndarray]:
-        """The token ids of each text."""
-        totals, parts = np.zeros(len(texts), np.int64), [np.empty(0, np.uint32)]
-        for lengths, entries in self._batches(texts):
-            totals += lengths
-            parts.append(self._ids.take(entries).flatten().to_numpy())
-        return np.split(np.concatenate(parts), np.cumsum(totals))[:-1]
-
-    def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per batch, the tokens that each text has in it, and its segments' entries in memory."""
+        per_batch = (batch.lengths for batch in self._batches(texts))
+        return sum(per_batch, np.zeros(len(texts), np.int64))
+
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of one text after the other, holding no more than a text and a batch."""
+        current, parts = 0, []
+        for batch in self._batches(texts):
+            ids = np.asarray(batch.ids.dictionary_decode().flatten(), ID_TYPE)
+            present = np.flatnonzero(batch.lengths)
+            for text, part in zip(present, np.split(ids, np.cumsum(batch.lengths[present]))):
+                while current < text:
+                    yield np.frombuffer(b"".join(parts), ID_TYPE)
+                    current, parts = current + 1, []
+                parts.append(part)
+        for _ in range(current, len(texts)):
+            yield np.frombuffer(b"".join(parts), ID_TYPE)
+            parts = []
+
+    def _batches(self, texts: pa.Array) -> Iterator[_Batch]:
         data, offsets = _buffers(texts)
         n_batches = -(-len(data) // self._batch_bytes)
         limits = np.linspace(0, len(data), n_batches + 1).astype(np.int64)
@@ -129,9 +142,11 @@ class Encoder:
             ends = start + np.flatnonzero(is_bound)
             bounds = np.append(done, ends[ends > done])
             if len(bounds) > 1:
-                entries = self._look_up(self._split(data, bounds, offsets))
-                before = np.append(0, np.cumsum(self._ids.value_lengths().to_numpy()[entries]))
-                yield np.diff(before.take(np.searchsorted(bounds, offsets), mode="clip")), entries
+                segments = self._split(data, bounds, offsets).dictionary_encode()
+                ids = self._memory.ids(segments.dictionary)
+                before = np.append(0, np.cumsum(ids.value_lengths().take(segments.indices)))
+                lengths = np.diff(before.take(np.searchsorted(bounds, offsets), mode="clip"))
+                yield _Batch(lengths, pa.DictionaryArray.from_arrays(segments.indices, ids))
                 done = bounds[-1]
 
     def _split(self, data: np.ndarray, bounds: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -142,22 +157,6 @@ class Encoder:
         buffers = [None, pa.py_buffer(ends), pa.py_buffer(part)]
         return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers)
 
-    def _look_up(self, segments: pa.Array) -> np.ndarray:
-        """Each segment's entry in memory, after encoding those that had none."""
-        # Segments met early tend to be the common ones, so it is the later half that is forgotten.
-        while len(self._ids) and self._segments.nbytes + self._ids.nbytes > self._memory_bytes:
-            half = len(self._ids) // 2
-            self._segments, self._ids = self._segments[:half], self._ids[:half]
-        n_known = len(self._segments)
-        numbered = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        parts = [self._ids]
-        for start in range(n_known, len(numbered.dictionary), _SEGMENTS_PER_CALL):
-            unknown = numbered.dictionary[start : start + _SEGMENTS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode([each.decode(errors="replace") for each in unknown])
-            parts.append(pa.array(encoded, _ID_LISTS))
-        self._segments, self._ids = numbered.dictionary, pa.concat_arrays(parts)
-        return numbered.indices.to_numpy()[n_known:]
-
 
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, and the positions where they begin and the last one ends."""
@@ -180,22 +179,42 @@ def _load_json(content: bytes) -> Tokenizer:
     added = library.get_added_tokens_decoder().values()
     if any(token.rstrip or token.single_word or " " in token.content for token in added):
         return Tokenizer(encode)
-    splitter = json.loads(content).get("pre_tokenizer") or {}
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if is_byte_level and not splitter["add_prefix_space"] and library.normalizer is None:
-        return Tokenizer(encode, boundaries.word_ends(token.content for token in added))
-    parts_words = bool(splitter) and len(library.pre_tokenizer.pre_tokenize_str("of the")) > 1
+    splitter = library.pre_tokenizer
+    is_byte_level = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and splitter.use_regex
+    if is_byte_level and not splitter.add_prefix_space and library.normalizer is None:
+        joining = _joining_words(encode, library.get_vocab(with_added_tokens=False))
+        return Tokenizer(joining, boundaries.word_ends(token.content for token in added))
+    parts_words = splitter is not None and len(splitter.pre_tokenize_str("of the")) > 1
     return _word_by_word(encode, parts_words)
 
 
 def _load_model(content: bytes) -> Tokenizer:
     library = sentencepiece.SentencePieceProcessor(model_proto=content)
     pieces = library.id_to_piece(list(range(len(library))))
-    parts_words = not any(_WORD_START in piece.lstrip(_WORD_START) for piece in pieces)
+    parts_words = not any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in pieces)
     return _word_by_word(lambda texts: library.encode(texts, num_threads=1), parts_words)
 
 
-def _word_by_word(encode: Callable[[list[str]], list[list[int]]], parts_words: bool) -> Tokenizer:
+def _joining_words(encode: BatchEncoder, vocabulary: dict[str, int]) -> BatchEncoder:
+    """Encode a batch's plain words as one text, which takes half the time, and then part them.
+
+    Each has one space, in front, and so exactly one byte-level token that starts with a space.
+    """
+    openers = {number for token, number in vocabulary.items() if token[0] == _BYTE_LEVEL_SPACE}
+
+    def encode_joined(texts: list[str]) -> list[list[int]]:
+        is_word = [text[:1] == " " and text[1:].isalnum() for text in texts]
+        rest = (text for text, word in zip(texts, is_word) if not word)
+        others = iter(encode(["".join(compress(texts, is_word)), *rest]))
+        joined = next(others)
+        starts = [position for position, number in enumerate(joined) if number in openers]
+        words = (joined[start:end] for start, end in pairwise([*starts, len(joined)]))
+        return [next(words if word else others) for word in is_word]
+
+    return encode_joined
+
+
+def _word_by_word(encode: BatchEncoder, parts_words: bool) -> Tokenizer:
     if parts_words and encode([_PROBE]) == [sum(encode(_PROBE.split()), [])]:
         return Tokenizer(encode, boundaries.lone_spaces, restores_space=True)
     return Tokenizer(encode)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import accumulate, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from feedwharf.llm.common.encoding import BATCH_BYTES, share_tokenizer, worker_encoder
+from feedwharf.llm.common.encoding import BATCH_BYTES, ID_TYPE, share_tokenizer, worker_encoder
 from feedwharf.llm.common.expressions import column, utf8_of
 
-ID_TYPE = np.dtype("<u4")
-
 _PIECE_COLUMNS = (
     "start bigint, length bigint, doc_tokens bigint, ids binary, sequence_id bigint, offset bigint"
 )
 _SEQUENCES_PER_TASK = 2**32
+_SEQUENCES_PER_BATCH = 256
 
 
 class Piece(NamedTuple):
@@ -133,7 +132,7 @@ def pack_documents(
         packer = HarmonicPacker(capacity, n_classes, max_slack)
         numbers = count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
         for batch in batches:
-            ended = (np.append(ids, ending).astype(ID_TYPE) for ids in encoder.ids(batch["text"]))
+            ended = (np.append(ids, ending) for ids in encoder.ids(batch["text"]))
             pieces = (
                 Piece(doc_id, start, length, len(ids), ids[start : start + length].tobytes())
                 for doc_id, ids in zip(batch["id"].to_pylist(), ended)
@@ -164,11 +163,10 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
 def _laid_out(
     sequences: Iterable[list[Piece]], numbers: Iterator[int], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for sequence, number in zip(sequences, numbers):
-        offset = 0
-        for piece in sequence:
-            rows.append((*piece, number, offset))
-            offset += piece.length
-    if rows:
+    numbered = zip(sequences, numbers)
+    while some := list(islice(numbered, _SEQUENCES_PER_BATCH)):
+        rows = []
+        for sequence, number in some:
+            offsets = accumulate((piece.length for piece in sequence), initial=0)
+            rows += [(*piece, number, offset) for piece, offset in zip(sequence, offsets)]
         yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
