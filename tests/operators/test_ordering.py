@@ -9,8 +9,8 @@ def test_a_hot_key_is_ordered_across_tasks_as_one_window_would_order_it(spark):
     rows = spark.range(3000).selectExpr(
         "IF(id % 2 = 0, NULL, id % 50) AS key", "xxhash64(id) AS time", "nullif(id % 3, 0) AS value"
     )
-    whole_key = Window.partitionBy("key").orderBy("time")
-    neighbours = (each.over(whole_key) for each in (F.row_number(), F.lag("value"), F.lead("value")))
+    window = Window.partitionBy("key").orderBy("time")
+    neighbours = (each.over(window) for each in (F.row_number(), F.lag("value"), F.lead("value")))
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = with_neighbours(rows, ["key"], ["time"], F.col("value"))

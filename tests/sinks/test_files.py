@@ -1,6 +1,5 @@
 from collections import Counter
 from datetime import date, datetime
-from pathlib import Path
 
 import hypothesis
 import pytest
