@@ -10,18 +10,22 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-import feedwharf
 from feedwharf import storage
 
+_PACKAGE = Path(__file__).parent
+
 _shipping = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, present and future, once per application."""
+    """Send the library's code to the executors, present and future, once per application.
+
+    If it was imported from an archive, it has come by ``--py-files`` and is there already.
+    """
     context = spark.sparkContext
     with _shipping:
-        if context.applicationId not in _supplied_applications:
+        if _PACKAGE.is_dir() and context.applicationId not in _supplied_applications:
             location = storage.qualified(spark, f"{storage.scratch_folder(spark)}/feedwharf.zip")
             storage.publish_note(spark, location, _zipped_sources())
             context.addPyFile(quote(location, safe=":/@"))
@@ -29,9 +33,8 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def _zipped_sources() -> bytes:
-    package = Path(feedwharf.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for file in sorted(package.rglob("*.py")):
-            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        for file in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(file.relative_to(_PACKAGE.parent).as_posix(), file.read_bytes())
     return content.getvalue()
