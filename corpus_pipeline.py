@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, scrub, mix and pack.
 
 Each stage takes a session, the documents that the stage before has kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever further ones there are and however
+they are named. Any column may hold nulls, texts are used whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -23,27 +24,42 @@ from feedwharf.sources.tables import read_for_all_cores
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts. It learns from the data folder's labelled texts."""
+    """Keep what the quality classifier accepts. It learns from the data folder's labelled texts.
+
+    Only the text counts, null as empty, so repeated rows share their fate. A tie at 0.5 stays.
+    """
     return docs.where(learn_quality(spark, sf_dir) >= MIN_QUALITY)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts form one group, null ids come last, and one copy of a repeated row stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker, and bring ``n_chars`` of those documents up to date."""
+    """Replace every secret by a marker, and bring ``n_chars`` of those documents up to date.
+
+    No row is dropped. Those without a secret, null and empty texts included, stay as they are.
+    """
     return redact_secrets(docs, length_col="n_chars")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share. Repeats keep their id."""
+    """Drop and repeat documents until each source has its share. Repeats keep their id.
+
+    Null is a source, null and empty texts have no words, and repeated rows share their fate.
+    """
     return mix_sources(docs, SOURCE_MIX)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and give each piece its ids, their checksum and its place."""
+    """Tokenize every row, and give each piece its ids, their checksum and its place.
+
+    A null or empty text is just the closing token, and each copy of a repeated row is packed.
+    """
     pieces = pack_documents(docs, tokenizer_path(TOKENIZER_FILE))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
