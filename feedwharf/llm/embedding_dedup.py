@@ -14,18 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwharf.llm.common.components import EDGE_SCHEMA, component_ids, smallest_reachable
 from feedwharf.llm.common.expressions import column
 from feedwharf.llm.common.tiles import Tiles, compare_in_tiles
 from feedwharf.llm.lattice import LatticeHash
-from feedwharf.operators.joins import attach
+from feedwharf.operators.joins import attach, for_hot_keys
 from feedwharf.sinks.files import store_interim
 from feedwharf.workers import ship_library
 
-_CELL = ["n_dims", "cell"]
 _PAIRS_AT_A_TIME = 2**18
 _LEAST_DISTANCE = 0.01
 
@@ -87,11 +86,23 @@ def _digest_if_usable(vector: Column) -> Column:
 def _links(nodes: DataFrame, search: _Search, slice_rows: int) -> DataFrame:
     """Rows of a ``node``, some of its ``n_links``, and a ``parent`` that they connect it to."""
     vectors = nodes.select("node", "vector", "n_rows")
-    entries = store_interim(vectors.mapInArrow(search.file, "node bigint, n_dims int, cell bigint"))
-    sizes = entries.groupBy(_CELL).agg(F.count("*").alias("n_members"))
-    members = attach(entries, store_interim(sizes.where("n_members > 1")), _CELL)
+    entries = vectors.mapInArrow(search.file, "node bigint, cell bigint")
+    members = _in_shared_cells(store_interim(entries)).join(vectors, "node")
+    members = members.withColumn("n_dims", F.size("vector"))
     schema = f"{EDGE_SCHEMA}, n_links bigint"
-    return compare_in_tiles(members.join(vectors, "node"), _CELL, slice_rows, search.link, schema)
+    return compare_in_tiles(members, ["cell", "n_dims"], slice_rows, search.link, schema)
+
+
+def _in_shared_cells(entries: DataFrame) -> DataFrame:
+    """The entries that aren't alone in their cell, with its ``n_members``.
+
+    The size of a hot cell is known well enough from a sketch, so its entries never gather.
+    """
+    hot_size = for_hot_keys(entries, ["cell"], lambda cell: cell.approx_rows)
+    hot = entries.where(hot_size.isNotNull()).withColumn("n_members", hot_size)
+    size = F.count("*").over(Window.partitionBy("cell"))
+    others = entries.where(hot_size.isNull()).withColumn("n_members", size)
+    return others.union(hot).where("n_members > 1")
 
 
 @dataclass(frozen=True)
@@ -107,8 +118,7 @@ class _Search:
                 for table in range(self.hashing.n_tables):
                     cells = self._cells(units, table)
                     nodes = np.repeat(batch["node"].to_numpy()[positions], cells.shape[1])
-                    n_dims = np.full(cells.size, units.shape[1], np.int32)
-                    yield pa.record_batch({"node": nodes, "n_dims": n_dims, "cell": cells.ravel()})
+                    yield pa.record_batch({"node": nodes, "cell": cells.ravel()})
 
     def link(self, tiles: Tiles) -> Iterator[pa.RecordBatch]:
         for positions, units in _unit_vectors(tiles.rows["vector"]):
