@@ -55,7 +55,7 @@ def test_a_short_notice_rules_out_the_long_templates_at_once():
     "text, expected",
     [
         ("# RELEASED!! under\n# the MIT licence", ["MIT"]),
-        ("All rights reserved. Licensed under CC BY-NC 4.0.", [ALL_RIGHTS_RESERVED, "CC-BY-NC-4.0"]),
+        ("All rights reserved. Licensed under CC BY 4.0.", [ALL_RIGHTS_RESERVED, "CC-BY-4.0"]),
         ("Made available under the GNU General Public License, version 2", ["GPL-2.0"]),
         ("This work is licensed under the GNU General Public License.", [UNCERTAIN]),
         (wording.MIT_GRANT.replace("free of charge", "gratis"), ["MIT"]),

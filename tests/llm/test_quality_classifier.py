@@ -74,8 +74,8 @@ def test_a_bounded_sample_gives_the_same_model_however_the_rows_are_split(exampl
 
 
 def test_odd_rows_and_labels_give_scores_that_depend_on_the_text_alone(spark, odd_docs):
-    labels = from_rows(spark, [(1, 0), (5, 1), (8, 1), (8, 1), (4, None), (None, 0), (99, 1)], LABELS)
-    model = fit_quality_model(odd_docs, labels)
+    labels = [(1, 0), (5, 1), (8, 1), (8, 1), (4, None), (None, 0), (99, 1)]
+    model = fit_quality_model(odd_docs, from_rows(spark, labels, LABELS))
     scored = odd_docs.select("text", quality_score(spark, model)).collect()
     scores = {text or "": score for text, score in scored}
 

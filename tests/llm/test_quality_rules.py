@@ -2,7 +2,6 @@ import math
 import random
 import re
 from collections import Counter
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,9 +56,8 @@ def test_an_empty_table_gives_no_rows(spark, no_docs):
 
 
 def test_binomial_tails_are_exact_for_few_trials_and_for_a_billion(spark):
-    chance = Fraction(1, 20)
     expected = {
-        (k, n): float(sum(math.comb(n, i) * chance**i * (1 - chance) ** (n - i) for i in range(k + 1)))
+        (k, n): sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)) / 20**n
         for k, n in [(0, 1), (1, 1), (0, 59), (3, 200), (120, 3000), (190, 6000), (0, 6000)]
     }
     expected[50_000_000, 10**9] = 0.5 + (2 - 0.05) / 3 / math.sqrt(2 * math.pi * 47_500_000)

@@ -77,7 +77,8 @@ def test_the_pivot_table_discards_far_pairs_and_never_a_near_one():
 
 @pytest.mark.parametrize("n_fingerprints", [0, 10**5, 10**8, 10**11])
 def test_buckets_stay_small_and_complete_at_every_size(n_fingerprints):
-    masks, draw = [mask % 2**64 for mask in simhash.bucket_masks(n_fingerprints, 4)], random.Random(0)
+    draw = random.Random(0)
+    masks = [mask % 2**64 for mask in simhash.bucket_masks(n_fingerprints, 4)]
     assert n_fingerprints / 2 ** min(mask.bit_count() for mask in masks) < 100
     for difference in (flipped(0, 4, draw) for _ in range(2000)):
         assert any(mask & difference == 0 for mask in masks)
