@@ -24,6 +24,7 @@ from feedwharf.sources.tables import read_lines, read_lines_to_parse
 from feedwharf.storage import output_folder
 
 FILM_KEY = ("title", "release_date")
+IDENTIFIED_MOVIES = MOVIES.requiring(*FILM_KEY)
 
 # The patterns in which release dates have been seen to arrive.
 RELEASE_DATE_PATTERNS = ("d-MMM-yy", "dd MMM yy", "yyyy-MM-dd")
@@ -98,12 +99,14 @@ def movies_merge_latest(
     film go to quarantine.
     """
     out = output_folder(spark, out_dir, "movies_merge_latest")
-    feed = MOVIES.requiring(*FILM_KEY)
-    films = steps.sort_out_deliveries(spark, data_dir, feed, out, ["line_id", "landed_at"]).accepted
-    is_early = steps.is_before("landed_at", cut_off)
     table = film_table(spark, f"{out}/films")
-    table.merge(films.where(is_early))
-    table.merge(films.where(~is_early))
+
+    def merge(films: DataFrame) -> None:
+        is_early = steps.is_before("landed_at", cut_off)
+        table.merge(films.where(is_early))
+        table.merge(films.where(~is_early))
+
+    steps.merge_new_deliveries(spark, data_dir, IDENTIFIED_MOVIES, out, merge)
     return table.read()
 
 
@@ -115,14 +118,16 @@ def movies_revision_history(
     The history starts from what landed before ``cut_off``, and all else is merged into it.
     """
     out = output_folder(spark, out_dir, "movies_revision_history")
-    feed = MOVIES.requiring(*FILM_KEY)
-    films = steps.sort_out_deliveries(spark, data_dir, feed, out, ["line_id", "landed_at"]).accepted
     table = VersionedTable(spark, f"{out}/revisions")
-    if not table.n_versions():
-        is_early = steps.is_before("landed_at", cut_off)
-        table.replace(number_versions(films.where(is_early), FILM_KEY))
-        films = films.where(~is_early)
-    table.replace(merge_versions(table.read(), films, FILM_KEY))
+
+    def merge(films: DataFrame) -> None:
+        if not table.n_versions():
+            is_early = steps.is_before("landed_at", cut_off)
+            table.replace(number_versions(films.where(is_early), FILM_KEY))
+            films = films.where(~is_early)
+        table.replace(merge_versions(table.read(), films, FILM_KEY))
+
+    steps.merge_new_deliveries(spark, data_dir, IDENTIFIED_MOVIES, out, merge)
     return table.read().where("version_no IS NOT NULL").drop("landed_at")
 
 

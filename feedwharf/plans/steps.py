@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwharf.concurrency import side_by_side
 from feedwharf.feeds import Feed
-from feedwharf.operators.joins import without_keys
+from feedwharf.functions.digests import digest
+from feedwharf.operators.joins import with_keys, without_keys
 from feedwharf.operators.verdicts import refused_files, rejection_reason
-from feedwharf.sinks.files import store
-from feedwharf.sinks.quarantine import SortedLines, split_by_outcome, store_by_outcome
+from feedwharf.sinks.files import store, store_interim
+from feedwharf.sinks.quarantine import (
+    SortedLines,
+    add_to_quarantine,
+    split_by_outcome,
+    store_by_outcome,
+)
+from feedwharf.sinks.versioned import VersionedTable
 from feedwharf.sources.landing import land_lines
 from feedwharf.sources.records import parse_records
 from feedwharf.sources.tables import fills_all_cores, lines_path, read_lines, read_lines_to_parse
+from feedwharf.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
 # Where the jobs that work in two instalments divide their input, unless told otherwise.
 MID_YEAR = "2024-07-01"
 
+_LINE_IDENTITY = ("line_id", "landed_at")
+
 
 def is_before(column: str, moment: str) -> Column:
     """Whether a ``timestamp_ntz`` column lies before a day or time given in ISO form."""
@@ -61,8 +73,30 @@ def sort_out_lines(lines: DataFrame, feed: Feed, out: str, keep: Sequence[str] =
     return split_by_outcome(store_lines(lines, feed, out, keep), [*feed.columns, *keep])
 
 
-def sort_out_deliveries(
-    spark: SparkSession, data_dir: str, feed: Feed, out: str, keep: Sequence[str] = ()
-) -> SortedLines:
+def sort_out_deliveries(spark: SparkSession, data_dir: str, feed: Feed, out: str) -> SortedLines:
     """``sort_out_lines`` for a feed's whole archive."""
-    return sort_out_lines(read_lines_to_parse(spark, data_dir, feed), feed, out, keep)
+    return sort_out_lines(read_lines_to_parse(spark, data_dir, feed), feed, out)
+
+
+def merge_new_deliveries(
+    spark: SparkSession, data_dir: str, feed: Feed, out: str, merge: Callable[[DataFrame], None]
+) -> None:
+    """Parse the files that are new or have gained lines since the last run on ``out``.
+
+    ``merge`` gets their valid records with ``line_id`` and ``landed_at``, and the other record
+    lines join the table ``out/quarantine``. The files are noted last, so ``merge`` must be safe to
+    repeat. A later run that finds nothing new writes nothing.
+    """
+    merged_files = VersionedTable(spark, f"{out}/merged_files")
+    lines_by_file = read_lines(spark, data_dir, feed).groupBy("file_name")
+    files = lines_by_file.agg(digest(_LINE_IDENTITY).alias("digest"))
+    if earlier := merged_files.latest():
+        files = files.join(merged_files.read(earlier), files.columns, "left_anti")
+    new_files = store_interim(files)
+    if earlier and new_files.isEmpty():
+        return
+    lines = with_keys(read_lines_to_parse(spark, data_dir, feed), new_files, ["file_name"])
+    valid, rejected = sort_out_lines(lines, feed, scratch_folder(spark), _LINE_IDENTITY)
+    set_aside = partial(add_to_quarantine, rejected, f"{out}/quarantine")
+    side_by_side(spark, [set_aside, partial(merge, valid)])
+    merged_files.append(new_files)

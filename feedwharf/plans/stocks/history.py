@@ -7,20 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwharf.concurrency import side_by_side
 from feedwharf.feeds import STOCKS
-from feedwharf.functions.digests import digest
-from feedwharf.operators.joins import with_keys
 from feedwharf.operators.merge import DELIVERY_ORDER, latest_per_key, upsert
-from feedwharf.plans.steps import sort_out_lines
+from feedwharf.plans.steps import merge_new_deliveries
 from feedwharf.sinks.files import store, store_interim, write_files
 from feedwharf.sinks.layout import file_layout, partition_layout
 from feedwharf.sinks.partitioned import PartitionedTable
-from feedwharf.sinks.quarantine import add_to_quarantine
-from feedwharf.sinks.versioned import VersionedTable
 from feedwharf.sources.files import read_files
-from feedwharf.sources.tables import read_lines, read_lines_to_parse, read_table
-from feedwharf.storage import output_folder, scratch_folder
+from feedwharf.sources.tables import read_table
+from feedwharf.storage import output_folder
 
 YEAR = "quote_year"
 QUOTE_KEY = ("symbol", "date")
@@ -66,26 +61,13 @@ def stocks_merge_late_quotes(
     """Merge the delivered quotes, late ones and corrections too, into a history stored by year.
 
     The first run starts that history from the stored quotes. Each run parses only the files that
-    are new or have gained lines, and adds their bad lines to the table ``quarantine``. It records
-    those files last, since all steps before can safely be repeated.
+    are new or have gained lines, and adds their bad lines to the table ``quarantine``.
     """
     out = output_folder(spark, out_dir, "stocks_merge_late_quotes")
     history = quote_history(spark, f"{out}/history")
     if not history.exists():
         start_history(read_table(spark, data_dir, "stocks"), history)
-
-    merged_files = VersionedTable(spark, f"{out}/merged_files")
-    lines_by_file = read_lines(spark, data_dir, STOCKS).groupBy("file_name")
-    files = lines_by_file.agg(digest(DELIVERY_ORDER).alias("digest"))
-    if merged_files.n_versions():
-        files = files.join(merged_files.read(), files.columns, "left_anti")
-    new_files = store_interim(files)
-    if not new_files.isEmpty():
-        lines = with_keys(read_lines_to_parse(spark, data_dir, STOCKS), new_files, ["file_name"])
-        quotes, rejected = sort_out_lines(lines, STOCKS, scratch_folder(spark), DELIVERY_ORDER)
-        set_aside = partial(add_to_quarantine, rejected, f"{out}/quarantine")
-        side_by_side(spark, [set_aside, partial(merge_into_history, quotes, history)])
-        merged_files.append(new_files)
+    merge_new_deliveries(spark, data_dir, STOCKS, out, partial(merge_into_history, history=history))
     return history.read().select(*STOCKS.columns, "line_id")
 
 
