@@ -129,7 +129,7 @@ def scan_licenses(
 
     Texts are searched from end to end, and a null or empty one has no findings. A passage that
     ties between licences is reported as ``NOASSERTION``. Rows with null or repeated ids are scanned
-    like any other, and an empty table gives no rows.
+    like any other, further columns are ignored, and an empty table gives no rows.
     """
     index = TemplateIndex(templates, min_dice)
     arrow_type = to_arrow_type(T.DataType.fromDDL(_FINDINGS))

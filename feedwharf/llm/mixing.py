@@ -77,7 +77,7 @@ def plan_mix(
     Documents are taken whole, however long, and at most ``max_repeats`` times. A null or empty
     text has size 0, a null source is a source like any other, and a source of size 0 gives
     nothing. Rows that agree in id, source and text get the same number of copies, and ids may be
-    null. An empty table gives no rows.
+    null. Ties in size go by a hash, further columns are ignored, and an empty table gives no rows.
     """
     sized = _sizes(docs, _unit_columns(id_col, text_col, source_col), text_col)
     planned = attach(sized, _draw(sized, mix), _UNIT)

@@ -111,7 +111,8 @@ def pack_documents(
     are unique but not consecutive. A task that is run again packs its rows the same way.
 
     A null or empty text is the one token ``end_id``, and a long one spans several sequences. Every
-    row is packed, whether its id is null or repeated. An empty table gives no rows.
+    row is packed, whether its id is null or repeated. Further columns are ignored, and an empty
+    table gives no rows.
 
     Args:
         capacity: The most tokens in a sequence.

@@ -84,7 +84,8 @@ def scan_secrets(
     ``PATTERNS`` with ``random`` last. Those of different kinds may overlap.
 
     A null or empty text has no spans, and a long one is searched to its end. Rows with null or
-    repeated ids are scanned like any other, and an empty table gives no rows.
+    repeated ids are scanned like any other, further columns are ignored, and an empty table gives
+    no rows.
     """
     needed = _needed_grades(docs, text_col, false_discovery_rate)
     return docs.select(column(id_col), _spans(text_of(text_col), needed).alias("spans"))

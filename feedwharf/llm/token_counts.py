@@ -25,7 +25,7 @@ def count_tokens(
     size, splitting long ones where no token can span the cut, and hands back only the lengths.
 
     A null or empty text has no bytes and no tokens. Rows with null or repeated ids are counted
-    like any other, and an empty table gives no rows.
+    like any other, further columns are ignored, and an empty table gives no rows.
 
     Args:
         tokenizer_file: A ``.json`` file of tokenizers or a ``.model`` file of sentencepiece.

@@ -157,7 +157,8 @@ def filter_urls(
     where a site rule overrides it.
 
     A URL that is null or has no ``://`` has an empty host and path and no tokens, and is allowed.
-    Rows with null or repeated ids are judged like any other, and an empty table gives no rows.
+    Rows with null or repeated ids are judged like any other, URLs are read whole, further columns
+    are ignored, and an empty table gives no rows.
     """
     ship_library(pages.sparkSession)
     url, host, path = text_of(url_col), F.col("host"), F.col("path")
