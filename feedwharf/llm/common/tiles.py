@@ -43,7 +43,7 @@ def compare_in_tiles(
     Args:
         members: A row per ``node`` and bucket, with the bucket's ``n_members``. That may be null
             for a bucket of at most ``slice_rows`` members.
-        bucket: The integer columns that identify a bucket.
+        bucket: The integer or boolean columns that identify a bucket.
     """
     n_slices = F.coalesce(F.ceil(F.col("n_members") / slice_rows), F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), n_slices), F.col("other_slice")
@@ -82,5 +82,5 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
 
 
 def _group_starts(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
-    values = np.stack([rows[key].to_numpy() for key in keys])
+    values = np.stack([np.asarray(rows[key]) for key in keys])
     return np.flatnonzero(np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0)))

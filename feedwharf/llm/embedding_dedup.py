@@ -3,7 +3,8 @@
 Equal vectors are merged first. Each distinct one is filed under its own and its neighbouring E8
 cells in several tables. Only keys travel at that stage, since most cells hold a single vector. The
 vectors of shared cells are then compared in tiles. A pair may share many cells, but counts only in
-the first, so tasks can report a count per vector and no list of pairs is ever made.
+the first, or in their union if they are crowded. So tasks can report a count per vector, and no
+list of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from feedwharf.llm.common.components import EDGE_SCHEMA, component_ids, smallest
 from feedwharf.llm.common.expressions import column
 from feedwharf.llm.common.tiles import Tiles, compare_in_tiles
 from feedwharf.llm.lattice import LatticeHash
-from feedwharf.operators.joins import attach, for_hot_keys
+from feedwharf.operators.joins import attach, for_hot_keys, measured
 from feedwharf.sinks.files import store_interim
 from feedwharf.workers import ship_library
 
+_CROWDED_CELL_ROWS = 64
 _PAIRS_AT_A_TIME = 2**18
 _LEAST_DISTANCE = 0.01
 
@@ -45,7 +47,8 @@ def embedding_groups(
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing,
     nor do vectors of different lengths link. Repeated rows link with each other, a null id is
-    never the least unless the group has no other, and an empty table gives no rows.
+    never the least unless the group has no other, further columns are ignored, and an empty table
+    gives no rows.
 
     Args:
         slice_rows: A cell with more vectors than this is split between tasks.
@@ -77,6 +80,33 @@ def embedding_groups(
     )
 
 
+def merge_crowded_cells(members: DataFrame) -> DataFrame:
+    """Replace overlapping crowded cells by their union, wherever that has fewer pairs than they do.
+
+    Near copies share dozens of cells, and would meet in each. Every member gets the id of its
+    ``crowd``, or else its own node's. ``is_crowd`` marks the unions.
+    """
+    is_crowded = F.col("n_members") > _CROWDED_CELL_ROWS
+    crowded, members = members.where(is_crowded), members.withColumn("is_crowd", F.lit(False))
+    if crowded.isEmpty():
+        return members.withColumn("crowd", F.col("node"))
+    meetings = crowded.groupBy("node").agg(F.sum("n_members").alias("n_meetings"))
+    edges = crowded.selectExpr("node", "cell AS parent")
+    joined = component_ids(meetings.withColumn("first_id", F.col("node")), edges)
+    joined = store_interim(joined.toDF("node", "crowd").join(meetings, "node"))
+    crowds = joined.groupBy("crowd").agg(
+        F.count("*").alias("n_members"), F.avg("n_meetings").alias("mean_meetings")
+    )
+    merged = attach(joined, measured(crowds.where("n_members <= mean_meetings")), ["crowd"])
+    cells = (
+        members.join(merged.select("node", "crowd"), "node", "left")
+        .where(F.isnull("crowd") | ~is_crowded)
+        .withColumn("crowd", F.coalesce("crowd", "node"))
+    )
+    unions = merged.selectExpr("node", "crowd", "crowd AS cell", "n_members", "true AS is_crowd")
+    return cells.unionByName(unions)
+
+
 def _digest_if_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     digest = F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")))
@@ -87,10 +117,10 @@ def _links(nodes: DataFrame, search: _Search, slice_rows: int) -> DataFrame:
     """Rows of a ``node``, some of its ``n_links``, and a ``parent`` that they connect it to."""
     vectors = nodes.select("node", "vector", "n_rows")
     entries = vectors.mapInArrow(search.file, "node bigint, cell bigint")
-    members = _in_shared_cells(store_interim(entries)).join(vectors, "node")
-    members = members.withColumn("n_dims", F.size("vector"))
-    schema = f"{EDGE_SCHEMA}, n_links bigint"
-    return compare_in_tiles(members, ["cell", "n_dims"], slice_rows, search.link, schema)
+    members = merge_crowded_cells(store_interim(_in_shared_cells(store_interim(entries))))
+    members = members.join(vectors, "node").withColumn("n_dims", F.size("vector"))
+    bucket, schema = ["cell", "is_crowd", "n_dims"], f"{EDGE_SCHEMA}, n_links bigint"
+    return compare_in_tiles(members, bucket, slice_rows, search.link, schema)
 
 
 def _in_shared_cells(entries: DataFrame) -> DataFrame:
@@ -122,14 +152,19 @@ class _Search:
 
     def link(self, tiles: Tiles) -> Iterator[pa.RecordBatch]:
         for positions, units in _unit_vectors(tiles.rows["vector"]):
-            node, cell, n_rows = (
-                tiles.rows[name].to_numpy()[positions] for name in ("node", "cell", "n_rows")
+            node, cell, crowd, is_crowd, n_rows = (
+                np.asarray(tiles.rows[name])[positions]
+                for name in ("node", "cell", "crowd", "is_crowd", "n_rows")
             )
             nodes, first, number = np.unique(node, return_index=True, return_inverse=True)
+            distinct_units = units[first]
             bounds = np.searchsorted(positions, tiles[1:])[:, np.isin(tiles.start, positions)]
             for left, right in self._similar_pairs(units, bounds):
-                shared = self._first_shared_cell(units[first], number[left], number[right])
-                left, right = (side[shared == cell[side]] for side in (left, right))
+                counts_here, apart = is_crowd[left], np.flatnonzero(crowd[left] != crowd[right])
+                pairs = number[left[apart]], number[right[apart]]
+                first_cell = self._first_shared_cell(distinct_units, *pairs)
+                counts_here[apart] = first_cell == cell[left[apart]]
+                left, right = left[counts_here], right[counts_here]
                 n_links = np.zeros(len(nodes), np.int64)
                 np.add.at(n_links, number[left], n_rows[right])
                 np.add.at(n_links, number[right], n_rows[left])
