@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from feedwharf.functions.text import quoted
 from feedwharf.operators.sketches import frequent_shares
@@ -24,6 +25,7 @@ from feedwharf.sinks.files import store_interim
 
 # The smallest share of the rows that Spark's largest sketch can tell from none.
 _LEAST_VISIBLE_SHARE = 2e-5
+_SKETCHED_ROWS_PER_PARTITION = 1000
 _SALTS_PER_PARTITION = 4
 
 
@@ -59,13 +61,17 @@ def for_hot_keys(rows: DataFrame, keys: Sequence[str], amount: Callable[[Row], f
     """An amount, rounded up to a power of two, for the rows of hot keys, and null for the others.
 
     A key is hot if it would fill a shuffle partition. ``amount`` gets its ``approx_rows`` and
-    ``approx_share``, which a sketch finds in one scan and never understates.
+    ``approx_share``. A sketch of a thousand rows per partition estimates them to a few percent,
+    and stays small however many tasks contribute to it.
     """
+    n_rows, n_partitions = rows.count(), _n_partitions(rows)
+    fraction = min(_SKETCHED_ROWS_PER_PARTITION * n_partitions / max(n_rows, 1), 1.0)
     key_hash = F.xxhash64(*map(quoted, keys))
-    hot_share = max(1 / _n_partitions(rows), _LEAST_VISIBLE_SHARE)
-    hashed = rows.select(key_hash.alias("key_hash"))
+    hashed = rows.sample(fraction=fraction, seed=0).select(key_hash.alias("key_hash"))
+    hot_share = max(1 / n_partitions, _LEAST_VISIBLE_SHARE)
+    hot = frequent_shares(hashed, "key_hash", hot_share, tolerance=0.3)
     by_amount = defaultdict(list)
-    for key in frequent_shares(hashed, "key_hash", hot_share, tolerance=0.3).collect():
+    for key in hot.withColumn("approx_rows", F.round(F.col("approx_share") * n_rows)).collect():
         by_amount[2 ** math.ceil(math.log2(amount(key)))].append(key.key_hash)
     cases = [F.when(key_hash.isin(hashes), rounded) for rounded, hashes in by_amount.items()]
     return F.coalesce(*cases, F.lit(None).cast("int"))
@@ -93,9 +99,10 @@ def _salted(
     most_salts = _SALTS_PER_PARTITION * _n_partitions(rows)
     if_hot = for_hot_keys(rows, keys, lambda key: key.approx_share * most_salts)
     n_salts = F.coalesce(if_hot, F.lit(1))
-    # The task's number parts even equal rows. Unlike a random number it is the same if a task
-    # reruns, and unlike a hash of the row it keeps no column from being pruned.
-    salt = F.spark_partition_id() % n_salts
+    # The task's number parts even equal rows, and unlike a random number it is the same if a task
+    # reruns. Wide columns stay out of the hash, which would keep them from being pruned.
+    narrow = [quoted(each.name) for each in rows.schema if isinstance(each.dataType, NumericType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *narrow), n_salts).cast("int")
     all_salts = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return rows.withColumn("_salt", salt), per_key.withColumn("_salt", all_salts)
 

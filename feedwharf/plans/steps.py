@@ -55,7 +55,8 @@ def land_clean_files(spark: SparkSession, data_dir: str, feed: Feed, out: str) -
     report = f"{out}/refused_files"
     refused = store(refused_files(read_lines_to_parse(spark, data_dir, feed), feed), report)
     log.info("refused %s files are named in %s", feed.name, report)
-    clean = without_keys(read_lines(spark, data_dir, feed), refused, ["file_name"])
+    lines = read_lines(spark, data_dir, feed).drop(*_LINE_IDENTITY)
+    clean = without_keys(lines, refused, ["file_name"])
     return land_lines(clean, feed, compress=fills_all_cores(spark, lines_path(data_dir, feed)))
 
 

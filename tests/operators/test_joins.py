@@ -60,7 +60,7 @@ def test_a_key_is_hot_as_soon_as_it_would_overfill_one_of_many_partitions(spark)
     assert max(rows_per_task.values()) < 2 * 300
 
 
-def test_salting_keeps_no_column_from_being_pruned(spark):
+def test_salting_keeps_no_wide_column_from_being_pruned(spark):
     rows = spark.range(1000).selectExpr("id % 3 AS key", "sha1(string(id)) AS unused")
     with settings(spark, NO_BROADCASTS):
         joined = with_keys(rows, spark.range(3).toDF("key"), ["key"])
