@@ -52,7 +52,7 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.
     return root
 
 
-def spanning_edges(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def _spanning_edges(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """At most one edge per node, connecting the same nodes as the given edges do."""
     nodes, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
     parents = nodes[smallest_reachable(*np.split(numbers, 2), len(nodes))]
@@ -63,7 +63,7 @@ def spanning_edges(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
 def _stars(edges: DataFrame, batch_edges: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _resized(batches, batch_edges):
-            yield spanning_edges(batch["node"].to_numpy(), batch["parent"].to_numpy())
+            yield _spanning_edges(batch["node"].to_numpy(), batch["parent"].to_numpy())
 
     ship_library(edges.sparkSession)
     edges = edges.select("node", "parent")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from feedwharf.llm.common.components import EDGE_SCHEMA, component_ids, spanning_edges
+from feedwharf.llm.common.components import EDGE_SCHEMA, component_ids, smallest_reachable
 from feedwharf.llm.common.expressions import column, utf8_of, whole_row
 from feedwharf.llm.common.tiles import Tiles, compare_in_tiles
 from feedwharf.operators.joins import attach, with_keys, without_keys
@@ -34,8 +34,9 @@ MAX_DISTANCE = 4
 
 _BITS = 64
 _SEED = 42
+_N_PIVOTS = 24
 _SHINGLES_AT_A_TIME = 2**16
-_PAIRS_AT_A_TIME = 2**20
+_PAIRS_AT_A_TIME = 2**16
 _USUAL_BUCKET_ROWS = 64
 
 
@@ -68,7 +69,7 @@ def simhash_groups(
     Texts link if their fingerprints differ in at most ``max_distance`` bits. Every shingle of a
     text counts, however long it is. Null, empty and blank texts have the fingerprint zero and so
     form a group. Repeated rows each get their row, a null id is never the least unless the group
-    has no other, and an empty table gives no rows.
+    has no other, further columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprints(docs, text_col, shingle_words, column(id_col).alias("id"))
     grouped = group_fingerprints(prints, max_distance)
@@ -107,12 +108,12 @@ def drop_near_duplicates(
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, n_pivots: int = 24, slice_rows: int = 1024
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows: int = 1024
 ) -> DataFrame:
     """Add to rows of ``id`` and ``fingerprint`` the least id each reaches, as ``component_id``.
 
     Equal fingerprints are merged before the search, and a task reports only enough links to
-    connect what it has found. ``n_pivots`` and ``slice_rows`` affect the cost, never the result.
+    connect what it has found. A bucket of over ``slice_rows`` is split between tasks.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}")
@@ -121,7 +122,7 @@ def group_fingerprints(
             F.min("id").alias("first_id"), F.count("*").alias("n_rows")
         )
     )
-    pivots = np.random.default_rng(_SEED).integers(2**_BITS, size=n_pivots, dtype=np.uint64)
+    pivots = np.random.default_rng(_SEED).integers(2**_BITS, size=_N_PIVOTS, dtype=np.uint64)
     search = partial(_search, pivots=pivots, max_distance=max_distance)
     members = _bucket_members(nodes, max_distance, slice_rows)
     edges = compare_in_tiles(members, ["bucket"], slice_rows, search, EDGE_SCHEMA)
@@ -151,8 +152,12 @@ def bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
 
 
 def pivot_distances(prints: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The table of Hamming distances, with a row per pivot and a column per fingerprint."""
-    return np.bitwise_count(pivots[:, None] ^ prints).astype(np.int8)
+    """The table of Hamming distances, with a column per fingerprint.
+
+    A row stands for eight pivots, a byte for each, so that one lookup fetches them all.
+    """
+    distances = np.bitwise_count(prints[:, None] ^ pivots)
+    return np.ascontiguousarray(distances.view(np.uint64).T)
 
 
 def surviving_pairs(
@@ -160,7 +165,8 @@ def surviving_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of columns of a pivot table that nowhere differ by more than ``max_distance``."""
     for distances in table:
-        close = np.flatnonzero(np.abs(distances[left] - distances[right]) <= max_distance)
+        differences = np.abs(distances[left].view(np.int8) - distances[right].view(np.int8))
+        close = np.flatnonzero((differences > max_distance).view(np.uint64) == 0)
         left, right = left[close], right[close]
     return left, right
 
@@ -190,10 +196,12 @@ def _search(tiles: Tiles, pivots: np.ndarray, max_distance: int) -> Iterator[pa.
     nodes = tiles.rows["node"].to_numpy()
     prints = nodes.view(np.uint64)
     table = pivot_distances(prints, pivots)
+    root = np.arange(len(nodes))
     for pairs in _pairs(tiles):
         left, right = surviving_pairs(table, *pairs, max_distance)
         linked = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
-        yield spanning_edges(nodes[left[linked]], nodes[right[linked]])
+        root = smallest_reachable(root[left[linked]], root[right[linked]], len(nodes))[root]
+    yield pa.record_batch({"node": nodes, "parent": nodes[root]}).filter(nodes != nodes[root])
 
 
 def _pairs(tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
