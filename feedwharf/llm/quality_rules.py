@@ -12,7 +12,7 @@ Everything is computed by Spark's built-in functions, and no text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,8 @@ NOMINAL_LIMITS = {
     "repeated_word_share": 0.2,
 }
 
+_POSITION_BITS = 31
+
 
 @dataclass(frozen=True)
 class RiskControl:
@@ -77,7 +79,8 @@ def apply_quality_rules(
     labels to prove any scale has none, and only the base rules apply to it.
 
     Texts are measured whole, and one exactly at a cutoff passes. Null is a stratum like any other.
-    Rows with null or repeated ids are judged like others, and an empty table gives no rows.
+    Rows with null or repeated ids are judged like others, further columns are ignored, and an empty
+    table gives no rows.
 
     Args:
         labels: Ids with a label, 1 for good and 0 for poor. Repeats count once, and null or
@@ -193,24 +196,34 @@ def measure(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort a text's windows, so that equal ones become neighbours, and count the words in those."""
+    """How many words lie in a three-word window that occurs twice or more.
+
+    Numbers sort much faster than text, so windows are first matched by a hash, with their position
+    in its low bits. Only those that seem to recur are then compared by their words.
+    """
 
-    def window(at: Column) -> Column:
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), _POSITION_BITS) + at
+
+    def spelt(code: Column) -> Column:
+        at = code.bitwiseAND(2**_POSITION_BITS - 1)
         joined = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
         return F.struct(joined.alias("words"), at.alias("at"))
 
-    def count_covered(windows: Column) -> Column:
-        repeats = F.filter(
-            F.sequence(F.lit(1), F.size(windows) - 1),
-            lambda no: windows[no]["words"] == windows[no - 1]["words"],
-        )
-        covered = F.transform(
-            repeats,
-            lambda no: F.array(
-                *(windows[no - back]["at"] + ahead for back in (0, 1) for ahead in (0, 1, 2))
-            ),
-        )
-        return F.size(F.array_distinct(F.flatten(covered)))
+    codes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _recurring(codes, lambda code: F.shiftright(code, _POSITION_BITS))
+    repeats = _recurring(F.transform(suspects, spelt), lambda window: window["words"])
+    covered = F.transform(repeats["at"], lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Sorting must bring equal keys together."""
+
+    def keep(in_order: Column) -> Column:
+        def has_twin(item: Column, no: Column) -> Column:
+            return key(item).isin(key(F.get(in_order, no - 1)), key(F.get(in_order, no + 1)))
+
+        return F.filter(in_order, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return let(F.sort_array(windows), count_covered)
+    return let(F.sort_array(items), keep)
