@@ -8,7 +8,8 @@ import pytest
 from feedwharf.llm import queries
 from feedwharf.llm.mixing import Mix, fly, land, mix_sources, plan_mix
 from feedwharf.sources.rows import from_rows
-from tests.llm.corpus import CLASHING_NAMES, DOCUMENT_SCHEMA, ODD_DOCUMENTS, words_of
+from tests.llm.brute_force import shared_out, words_of
+from tests.llm.corpus import CLASHING_NAMES, DOCUMENT_SCHEMA, ODD_DOCUMENTS
 from tests.support import bag, settings
 
 SIZES = np.sort(np.random.default_rng(0).lognormal(5, 1, 200).astype(int))
@@ -20,19 +21,6 @@ def sized_documents(spark, sources_and_sizes):
     return from_rows(spark, rows, DOCUMENT_SCHEMA)
 
 
-def shared_out(sizes):
-    """The targets for weights 1, 2, 3, found by capping one source at a time."""
-    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([1, 2, 3])))
-    capped = {}
-    while True:
-        rest, free = sum(sizes.values()) - sum(capped.values()), weights.keys() - capped.keys()
-        targets = {name: rest * weights[name] / sum(map(weights.get, free)) for name in free}
-        above = [name for name in free if targets[name] > 3 * sizes[name]]
-        if not above:
-            return targets | capped
-        capped[above[0]] = 3 * sizes[above[0]]
-
-
 def test_the_flight_keeps_both_totals_and_each_units_chance():
     flights = [fly(np.full(200, 0.3), TOTALS, np.random.default_rng(seed)) for seed in range(500)]
     for chances in flights:

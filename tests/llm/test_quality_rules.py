@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from feedwharf.llm import queries
 from feedwharf.llm.quality_rules import RiskControl, apply_quality_rules, binomial_cdf, calibrate
 from feedwharf.sources.rows import from_rows
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_DOCUMENTS, prose, words_of
+from tests.llm.brute_force import words_of
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_DOCUMENTS, prose
 
 LABELS = "doc_id bigint, quality int"
 HOLDOUT = "stratum int, severity double, is_good boolean"

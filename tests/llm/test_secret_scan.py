@@ -13,27 +13,16 @@ from pyspark.sql import functions as F
 from feedwharf.llm import queries
 from feedwharf.llm import secret_scan as scan
 from feedwharf.sources.rows import from_rows
+from tests.llm.brute_force import KINDS, plain_spans
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.support import applied, bag, first_plan
 
-ASSIGNED = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-KINDS = [("assign", ASSIGNED, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
 FRAGMENTS = [
     *"Token secret API_KEY apikey passwd PASSWORD AKIA AKIAQRSTUVW 0123abcd 99887766 x".split(),
     *"  ==:\"'.\né\N{AUTOMOBILE}\N{KELVIN SIGN}\N{BYTE ORDER MARK}",
 ]
 
 
-def plain_spans(text):
-    found = [
-        (match.start(1), order, kind, match.end(1))
-        for order, (kind, pattern, min_length) in enumerate(KINDS)
-        for match in re.finditer(pattern, text or "")
-        if len(match[1]) >= min_length
-    ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
-
-
 def key(encoding, length, seed):
     return "".join(random.Random(f"{encoding}{seed}").choices(scan.ALPHABETS[encoding], k=length))
 

@@ -1,7 +1,6 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +9,8 @@ from xxhash import xxh64
 from feedwharf.llm import queries
 from feedwharf.llm import simhash_dedup as simhash
 from feedwharf.sources.rows import from_rows
-from tests.llm.corpus import CLASHING_NAMES, ODD_DOCUMENTS, least_reachable, words_of
+from tests.llm.brute_force import all_pairs_components, words_of
+from tests.llm.corpus import CLASHING_NAMES, ODD_DOCUMENTS
 from tests.support import bag, settings
 
 
@@ -21,12 +21,6 @@ def plain_fingerprint(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-def all_pairs_components(prints, max_distance=4):
-    pairs = combinations(prints, 2)
-    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
-    return least_reachable(prints, links)
-
-
 def signed(value):
     return (value + 2**63) % 2**64 - 2**63
 
