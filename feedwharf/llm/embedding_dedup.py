@@ -22,7 +22,8 @@ from feedwharf.llm.common.components import EDGE_SCHEMA, component_ids, smallest
 from feedwharf.llm.common.expressions import column
 from feedwharf.llm.common.tiles import Tiles, compare_in_tiles
 from feedwharf.llm.lattice import LatticeHash
-from feedwharf.operators.joins import attach, for_hot_keys, measured
+from feedwharf.llm.shared_cells import PARCEL_SCHEMA, in_shared_cells, n_cell_ids, parcels
+from feedwharf.operators.joins import attach, measured
 from feedwharf.sinks.files import store_interim
 from feedwharf.workers import ship_library
 
@@ -64,7 +65,8 @@ def embedding_groups(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = store_interim(_links(nodes, _Search(hashing, min_cosine), slice_rows))
+    n_ids = n_cell_ids(nodes.count() * hashing.n_tables * hashing.n_probes)
+    links = store_interim(_links(nodes, _Search(hashing, min_cosine, n_ids), slice_rows))
     n_links = F.col("n_rows") - 1 + F.coalesce("n_links", F.lit(0))
     shared = store_interim(
         nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -84,9 +86,10 @@ def merge_crowded_cells(members: DataFrame) -> DataFrame:
     """Replace overlapping crowded cells by their union, wherever that has fewer pairs than they do.
 
     Near copies share dozens of cells, and would meet in each. Every member gets the id of its
-    ``crowd``, or else its own node's. ``is_crowd`` marks the unions.
+    ``crowd``, or else its own node's. ``is_crowd`` marks the unions. ``n_members`` may be null for
+    a cell that isn't crowded.
     """
-    is_crowded = F.col("n_members") > _CROWDED_CELL_ROWS
+    is_crowded = F.coalesce("n_members", F.lit(0)) > _CROWDED_CELL_ROWS
     crowded, members = members.where(is_crowded), members.withColumn("is_crowd", F.lit(False))
     if crowded.isEmpty():
         return members.withColumn("crowd", F.col("node"))
@@ -116,39 +119,28 @@ def _digest_if_usable(vector: Column) -> Column:
 def _links(nodes: DataFrame, search: _Search, slice_rows: int) -> DataFrame:
     """Rows of a ``node``, some of its ``n_links``, and a ``parent`` that they connect it to."""
     vectors = nodes.select("node", "vector", "n_rows")
-    entries = vectors.mapInArrow(search.file, "node bigint, cell bigint")
-    members = merge_crowded_cells(store_interim(_in_shared_cells(store_interim(entries))))
+    members = store_interim(in_shared_cells(vectors.mapInArrow(search.file, PARCEL_SCHEMA)))
+    sizes = members.groupBy("cell").agg(F.count("*").alias("n_members"))
+    large = store_interim(sizes.where(F.col("n_members") > min(slice_rows, _CROWDED_CELL_ROWS)))
+    members = merge_crowded_cells(attach(members, large, ["cell"], "left"))
     members = members.join(vectors, "node").withColumn("n_dims", F.size("vector"))
     bucket, schema = ["cell", "is_crowd", "n_dims"], f"{EDGE_SCHEMA}, n_links bigint"
     return compare_in_tiles(members, bucket, slice_rows, search.link, schema)
 
 
-def _in_shared_cells(entries: DataFrame) -> DataFrame:
-    """The entries that aren't alone in their cell, with its ``n_members``.
-
-    The size of a hot cell is known well enough from a sketch, so its entries never gather.
-    """
-    hot_size = for_hot_keys(entries, ["cell"], lambda cell: cell.approx_rows)
-    hot = entries.where(hot_size.isNotNull()).withColumn("n_members", hot_size)
-    size = F.count("*").over(Window.partitionBy("cell"))
-    others = entries.where(hot_size.isNull()).withColumn("n_members", size)
-    return others.union(hot).where("n_members > 1")
-
-
 @dataclass(frozen=True)
 class _Search:
     """The two steps that run inside tasks."""
 
     hashing: LatticeHash
     min_cosine: float
+    n_cell_ids: int
 
     def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for positions, units in _unit_vectors(batch["vector"]):
-                for table in range(self.hashing.n_tables):
-                    cells = self._cells(units, table)
-                    nodes = np.repeat(batch["node"].to_numpy()[positions], cells.shape[1])
-                    yield pa.record_batch({"node": nodes, "cell": cells.ravel()})
+                cells = [self._cells(units, table) for table in range(self.hashing.n_tables)]
+                yield from parcels(batch["node"].to_numpy()[positions], np.hstack(cells))
 
     def link(self, tiles: Tiles) -> Iterator[pa.RecordBatch]:
         for positions, units in _unit_vectors(tiles.rows["vector"]):
@@ -204,7 +196,7 @@ class _Search:
 
     def _cells(self, units: np.ndarray, table: int) -> np.ndarray:
         distance = max(math.sqrt(2 - 2 * self.min_cosine), _LEAST_DISTANCE)
-        return self.hashing.cells(units, table, distance)
+        return self.hashing.cells(units, table, distance) % self.n_cell_ids
 
 
 def _unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
