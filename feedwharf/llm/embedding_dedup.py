@@ -65,7 +65,7 @@ def embedding_groups(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    n_ids = n_cell_ids(nodes.count() * hashing.n_tables * hashing.n_probes)
+    n_ids = n_cell_ids(nodes.sparkSession, nodes.count() * hashing.n_tables * hashing.n_probes)
     links = store_interim(_links(nodes, _Search(hashing, min_cosine, n_ids), slice_rows))
     n_links = F.col("n_rows") - 1 + F.coalesce("n_links", F.lit(0))
     shared = store_interim(

@@ -14,19 +14,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 PARCEL_SCHEMA = "shard bigint, salt bigint, first_node bigint, entries binary"
 
 _CELL_BITS, _NODE_BITS = 32, 16
 _ENTRY = np.dtype([("cell", "<u4"), ("node", "<u2")])
 _SHARD_ENTRIES = 2**19
+_SHARDS_PER_TASK = 4
 _UNSALTED = -1
 
 
-def n_cell_ids(n_entries: int) -> int:
-    """How many ids to hash cells to, so that shards stay small and few cells get the same id."""
-    return (n_entries // _SHARD_ENTRIES + 1) << _CELL_BITS
+def n_cell_ids(spark: SparkSession, n_entries: int) -> int:
+    """How many ids to hash cells to, so that shards stay small and fill all tasks evenly.
+
+    At most one cell in 8,000 gets the id of another, which costs a needless comparison.
+    """
+    fewest_shards = _SHARDS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_entries // _SHARD_ENTRIES + 1, fewest_shards) << _CELL_BITS
 
 
 def parcels(nodes: np.ndarray, cells: np.ndarray) -> Iterator[pa.RecordBatch]:
