@@ -24,8 +24,11 @@ from feedwharf.operators.verdicts import file_verdicts
 from feedwharf.plans.deliveries.routine import PARTS, data_sources_run
 from feedwharf.plans.index import Job, all_jobs
 from feedwharf.session import build_session
+from feedwharf.sinks.compaction import TARGET_BYTES, compact
 from feedwharf.sinks.files import store_interim, write_files
 from feedwharf.sinks.jdbc import replace_database_table
+from feedwharf.sinks.layout import partition_layout
+from feedwharf.sinks.partitioned import PartitionedTable
 from feedwharf.sources.archive import archive_new_files, archive_new_texts
 from feedwharf.sources.files import read_files
 from feedwharf.sources.jdbc import read_database_table
@@ -82,6 +85,12 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return file_verdicts(archive_new_files(spark, args.path, lines_path(args.data_dir, feed)), feed)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    table = PartitionedTable(spark, args.path, args.by)
+    compact(table, args.target_bytes)
+    return partition_layout(table.files(), [args.by])
+
+
 def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = dict(args.option)
     feed = _FEEDS[args.feed].with_options(**options) if args.feed else None
@@ -180,6 +189,14 @@ def _build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     archive.add_argument("--data-dir", required=True, help="the folder of the input tables")
     archive.set_defaults(compute=_archive)
 
+    merge = commands.add_parser(
+        "compact", parents=[common], help="merge the small files of a partitioned table"
+    )
+    merge.add_argument("path", help="a versioned table, such as the history of quotes")
+    merge.add_argument("--by", required=True, help="the column that names its subfolders")
+    merge.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="the size of a file")
+    merge.set_defaults(compute=_compact)
+
     for_readers = [_narrowing_arguments(), common]
     read = commands.add_parser("read", parents=for_readers, help="look at or convert any files")
     read.add_argument("path")

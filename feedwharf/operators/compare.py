@@ -53,6 +53,12 @@ def difference_counts(source: DataFrame, copies: Mapping[str, DataFrame], label:
     return counts.union(_count_by_record(source, others, label)) if others else counts
 
 
+def is_faithful(source: DataFrame, copy: DataFrame) -> bool:
+    """Whether a copy has the rows of its source, going by their fingerprints."""
+    original, found = _fingerprints(source, {"copy": copy})
+    return found == original
+
+
 def _fingerprints(source: DataFrame, copies: Mapping[str, DataFrame]) -> list[_Fingerprint]:
     """The fingerprint of the source, and then that of each copy."""
     per_side = _stack(source, copies).groupBy("_side").agg(F.count("*"), digest(source.columns))

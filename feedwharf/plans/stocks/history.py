@@ -1,15 +1,17 @@
-"""Store the quote history, scan it and correct it."""
+"""Store the quote history, scan it, correct it and compact it."""
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwharf.feeds import STOCKS
+from feedwharf.operators.compare import differing_records
 from feedwharf.operators.merge import DELIVERY_ORDER, latest_per_key, upsert
 from feedwharf.plans.steps import merge_new_deliveries
+from feedwharf.sinks.compaction import TARGET_BYTES, compact
 from feedwharf.sinks.files import store, store_interim, write_files
 from feedwharf.sinks.layout import file_layout, partition_layout
 from feedwharf.sinks.partitioned import PartitionedTable
@@ -49,7 +51,7 @@ def stocks_output_layout(
     single files are listed in the table ``written_files``.
     """
     out = output_folder(spark, out_dir, "stocks_output_layout")
-    quotes = _with_year(read_table(spark, data_dir, "stocks"))
+    quotes = with_year(read_table(spark, data_dir, "stocks"))
     write_files(quotes, f"{out}/quotes", "parquet", partition_by=[YEAR])
     files = file_layout(spark, f"{out}/quotes", [YEAR], quotes.schema)
     return partition_layout(store(files, f"{out}/written_files"), [YEAR])
@@ -78,7 +80,7 @@ def quote_history(spark: SparkSession, path: str) -> PartitionedTable:
 
 def start_history(quotes: DataFrame, history: PartitionedTable) -> None:
     undelivered = ["CAST(NULL AS timestamp_ntz) AS landed_at", "bigint(NULL) AS line_id"]
-    history.create(_with_year(quotes.selectExpr("*", *undelivered)))
+    history.create(with_year(quotes.selectExpr("*", *undelivered)))
 
 
 def merge_into_history(delivered: DataFrame, history: PartitionedTable) -> None:
@@ -87,7 +89,7 @@ def merge_into_history(delivered: DataFrame, history: PartitionedTable) -> None:
     A quote that is no later than the one merged before changes nothing. Years without a delivered
     quote aren't read, and years without a change aren't written.
     """
-    offered = _with_year(delivered)
+    offered = with_year(delivered)
     merged = history.read().where(F.col(YEAR).isin(_years(offered)) & F.isnotnull("line_id"))
     rivals = offered.withColumn("is_merged", F.lit(False)).unionByName(
         merged.withColumn("is_merged", F.lit(True))
@@ -100,9 +102,32 @@ def merge_into_history(delivered: DataFrame, history: PartitionedTable) -> None:
         history.replace_partitions(years, upsert(affected, changes, QUOTE_KEY))
 
 
-def _years(quotes: DataFrame) -> list[int]:
-    return quotes.agg(F.collect_set(YEAR)).first()[0]
-
+def compact_history(
+    history: PartitionedTable, quotes: DataFrame, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
+    """Merge each year's small files into large ones, and hold the result against ``quotes``.
 
-def _with_year(quotes: DataFrame) -> DataFrame:
+    Returns a row per year: its rows and days, in ``n_different`` the quotes lost plus those gained,
+    its files before and after, and their size now.
+    """
+    before = store_interim(history.files().groupBy(YEAR).agg(F.count("*").alias("n_files_before")))
+    compact(history, target_bytes)
+    rows = history.read()
+    differing = differing_records(with_year(quotes), {"history": rows}, "copy")
+    figures = [
+        rows.groupBy(YEAR).agg(F.expr("count(*) n_rows"), F.expr("count(DISTINCT date) n_days")),
+        differing.selectExpr(YEAR, "abs(n_source - n_copy) AS n_different"),
+        before,
+        history.files().selectExpr(YEAR, "1 AS n_files_after", "n_bytes"),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in stacked.drop(YEAR).columns)
+    return stacked.groupBy(YEAR).agg(*totals)
+
+
+def with_year(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn(YEAR, F.year("date"))
+
+
+def _years(quotes: DataFrame) -> list[int]:
+    return quotes.agg(F.collect_set(YEAR)).first()[0]

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwharf import storage
+from feedwharf.sinks.layout import files_behind
 from feedwharf.sinks.versioned import Version, VersionedTable
 
+# How Spark spells null in the name of a subfolder.
+_NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 class PartitionedTable:
-    """A Parquet table with a subfolder for each value of an integer column.
+    """A Parquet table with a subfolder for each value of an integer column, null included.
 
     The first version holds all partitions, and each later one just those that it replaces. Old
     files stay as they are, so a job that stops midway leaves the table as it was.
@@ -21,37 +27,75 @@ class PartitionedTable:
 
     def __init__(self, spark: SparkSession, path: str, column: str) -> None:
         self._versions = VersionedTable(spark, path)
-        self._column = column
+        self.column = column
 
     def exists(self) -> bool:
         return self._versions.n_versions() > 0
 
     def create(self, frame: DataFrame) -> None:
-        self._versions.commit(self._stage(frame, None))
+        self.commit(self._stage(frame, None))
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on the partition column spares the other subfolders."""
-        writers, column = _writers(self._versions.latest()), F.col(self._column)
-        rows = self._written_by(0).where(column.isNull() | ~column.isin(list(writers)))
-        for number in sorted(set(writers.values())):
-            current = [value for value, writer in writers.items() if writer == number]
-            rows = rows.unionByName(self._written_by(number).where(column.isin(current)))
-        return rows
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default of the latest.
+
+        A filter on the partition column spares the other subfolders.
+        """
+        return reduce(DataFrame.unionByName, self._scans(version))
 
-    def replace_partitions(self, values: Sequence[int], frame: DataFrame) -> None:
+    def files(self, version: Version | None = None) -> DataFrame:
+        """The files behind ``read``: their partition, ``file_path``, ``n_bytes`` and ``n_rows``."""
+        listings = (files_behind(scan, [self.column]) for scan in self._scans(version))
+        return reduce(DataFrame.unionByName, listings)
+
+    def replace_partitions(self, values: Sequence[int | None], frame: DataFrame) -> None:
         """Make ``frame`` the content of these partitions. It may be computed from the table."""
+        self.commit(self.stage_partitions(values, frame))
+
+    def stage_partitions(
+        self, values: Sequence[int | None], frame: DataFrame, **options: object
+    ) -> Version:
+        """Write a replacement without publishing it. ``options`` are those of Spark's writer."""
         latest = self._versions.latest()
-        staged = self._stage(frame, latest)
+        staged = self._stage(frame, latest, **options)
         writers = _writers(latest) | dict.fromkeys(values, staged.number)
-        self._versions.commit(replace(staged, mark=json.dumps(sorted(writers.items()))))
+        return replace(staged, mark=json.dumps(list(writers.items())))
+
+    def commit(self, version: Version) -> None:
+        self._versions.commit(version)
+
+    def superseded_folders(self) -> list[str]:
+        """The subfolders that only earlier versions need."""
+        folders = (
+            f"{self._versions.folder(number)}/{self.column}={_NULL_NAME if key is None else key}"
+            for key, writer in _writers(self._versions.latest()).items()
+            for number in range(writer)
+        )
+        return [folder for folder in folders if storage.exists(self._versions.spark, folder)]
+
+    def _stage(self, frame: DataFrame, previous: Version | None, **options: object) -> Version:
+        return self._versions.stage(
+            frame, previous, append=True, partition_by=[self.column], **options
+        )
+
+    def _scans(self, version: Version | None) -> Iterator[DataFrame]:
+        """For each folder that a version draws on, the rows that it takes from there."""
+        version = version or self._versions.current()
+        writers = _writers(version)
+        yield self._written_by(0, version).where(~self._is_among(writers))
+        for number in sorted(set(writers.values())):
+            current = [value for value, writer in writers.items() if writer == number]
+            yield self._written_by(number, version).where(self._is_among(current))
 
-    def _stage(self, frame: DataFrame, previous: Version | None) -> Version:
-        return self._versions.stage(frame, previous, append=True, partition_by=[self._column])
+    def _written_by(self, number: int, version: Version) -> DataFrame:
+        writer = version if number == version.number else self._versions.version(number)
+        return self._versions.read(replace(writer, base=number))
 
-    def _written_by(self, number: int) -> DataFrame:
-        return self._versions.read(replace(self._versions.version(number), base=number))
+    def _is_among(self, values: Collection[int | None]) -> Column:
+        numbers = [value for value in values if value is not None]
+        column = F.col(self.column)
+        return F.when(column.isNull(), None in values).otherwise(column.isin(numbers))
 
 
-def _writers(version: Version | None) -> dict[int, int]:
+def _writers(version: Version | None) -> dict[int | None, int]:
     """For each partition that was ever replaced, the version that last did so."""
     return dict(json.loads(version.mark)) if version and version.mark else {}
