@@ -75,14 +75,16 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
 def _nearby_cells(points: np.ndarray, multiplier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each point's own and nearest cells, and how much farther their centres are."""
     centres, row = nearest_lattice_points(points), np.arange(len(points))
-    extra_distances = 1 - (points - centres) @ ROOTS.T
-    cells, costs = [centres], [np.zeros(len(points))]
+    # Offsets within a cell are small and lie on the grid, so single precision is exact for them.
+    towards = (points - centres).astype(np.float32) @ ROOTS.T.astype(np.float32)
+    own_keys, step_keys = ((2 * each).astype(np.int64) @ multiplier for each in (centres, ROOTS))
+    keys, costs = [own_keys], [np.zeros(len(points))]
     for _ in range(_NEIGHBOURS_PER_BLOCK):
-        nearest = extra_distances.argmin(axis=1)
-        cells.append(centres + ROOTS[nearest])
-        costs.append(extra_distances[row, nearest])
-        extra_distances[row, nearest] = np.inf
-    return (2 * np.stack(cells, axis=1)).astype(np.int64) @ multiplier, np.stack(costs, axis=1)
+        nearest = towards.argmax(axis=1)
+        keys.append(own_keys + step_keys[nearest])
+        costs.append(1 - towards[row, nearest])
+        towards[row, nearest] = -np.inf
+    return np.stack(keys, axis=1), np.stack(costs, axis=1)
 
 
 @lru_cache(maxsize=64)
