@@ -28,6 +28,7 @@ from feedwharf.sinks.files import store_interim
 from feedwharf.workers import ship_library
 
 _CROWDED_CELL_ROWS = 64
+_KEYS_AT_A_TIME = 2**20
 _PAIRS_AT_A_TIME = 2**18
 _LEAST_DISTANCE = 0.01
 
@@ -36,7 +37,7 @@ def embedding_groups(
     vectors: DataFrame,
     *,
     min_cosine: float = 0.95,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     slice_rows: int = 512,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -44,7 +45,7 @@ def embedding_groups(
     """Per row: its id, ``n_links`` to other rows, and the least id it reaches, ``component_id``.
 
     No pair below ``min_cosine`` is linked, computed in double precision. A pair at or above it is
-    missed with the small chance that ``hashing`` states, and equal vectors never are.
+    missed with the small chance that ``LatticeHash`` states, and equal vectors never are.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing,
     nor do vectors of different lengths link. Repeated rows link with each other, a null id is
@@ -52,6 +53,7 @@ def embedding_groups(
     gives no rows.
 
     Args:
+        hashing: By default, ``LatticeHash.for_size`` of the number of distinct vectors.
         slice_rows: A cell with more vectors than this is split between tasks.
     """
     if not -1 <= min_cosine <= 1:
@@ -65,7 +67,9 @@ def embedding_groups(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    n_ids = n_cell_ids(nodes.sparkSession, nodes.count() * hashing.n_tables * hashing.n_probes)
+    n_nodes = nodes.count()
+    hashing = hashing or LatticeHash.for_size(n_nodes)
+    n_ids = n_cell_ids(nodes.sparkSession, n_nodes * hashing.n_keys)
     links = store_interim(_links(nodes, _Search(hashing, min_cosine, n_ids), slice_rows))
     n_links = F.col("n_rows") - 1 + F.coalesce("n_links", F.lit(0))
     shared = store_interim(
@@ -137,7 +141,8 @@ class _Search:
     n_cell_ids: int
 
     def file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        size = math.ceil(_KEYS_AT_A_TIME / self.hashing.n_keys)
+        for batch in (each[at : at + size] for each in batches for at in range(0, len(each), size)):
             for positions, units in _unit_vectors(batch["vector"]):
                 cells = [self._cells(units, table) for table in range(self.hashing.n_tables)]
                 yield from parcels(batch["node"].to_numpy()[positions], np.hstack(cells))

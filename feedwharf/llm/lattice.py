@@ -7,6 +7,7 @@ with an even sum, and each has 240 nearest neighbours.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import product
@@ -21,6 +22,11 @@ ROOTS = np.array(
 
 _NEIGHBOURS_PER_BLOCK = 3
 
+# Measured on random vectors. A further block needs this many times the tables for the same recall,
+# and then leaves room for this many times the vectors before they meet by chance as often.
+_TABLES_PER_BLOCK, _ROOM_PER_BLOCK = 2.5, 80
+_ROOM_OF_DEFAULTS = 10**6
+
 
 def nearest_lattice_points(points: np.ndarray) -> np.ndarray:
     """The nearest E8 point to each row, by the decoder of Conway and Sloane (1982)."""
@@ -38,8 +44,8 @@ class LatticeHash:
 
     Attributes:
         n_tables: More tables find more links, at a proportional cost.
-        n_blocks: A cell is one E8 point for each of so many eight-dimensional projections. One
-            more block makes chance meetings some hundred times rarer and needs twice the tables.
+        n_blocks: A cell is one E8 point for each of so many eight-dimensional projections. More
+            blocks make chance meetings rarer but need more tables, which ``for_size`` works out.
         n_probes: The cells per table that a vector is filed under: its own and the nearest others.
         cell_size: The lattice's unit, in multiples of the linking distance.
     """
@@ -50,6 +56,20 @@ class LatticeHash:
     cell_size: float = 5.5
     seed: int = 0
 
+    @classmethod
+    def for_size(cls, n_vectors: int) -> LatticeHash:
+        """Tables with the recall of the defaults, in which a vector meets few others by chance.
+
+        With keys of a fixed length, such meetings would grow with the square of ``n_vectors``.
+        """
+        n_further = math.ceil(math.log(max(n_vectors / _ROOM_OF_DEFAULTS, 1), _ROOM_PER_BLOCK))
+        return cls(math.ceil(cls.n_tables * _TABLES_PER_BLOCK**n_further), cls.n_blocks + n_further)
+
+    @property
+    def n_keys(self) -> int:
+        """How many cells a vector is filed under."""
+        return self.n_tables * self.n_probes
+
     def cells(self, units: np.ndarray, table: int, distance: float) -> np.ndarray:
         """For unit vectors, the keys of their probed cells in one table, the own cell first."""
         projection, multipliers = _table(self.seed, table, self.n_blocks, units.shape[1])
@@ -87,7 +107,7 @@ def _nearby_cells(points: np.ndarray, multiplier: np.ndarray) -> tuple[np.ndarra
     return np.stack(keys, axis=1), np.stack(costs, axis=1)
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=256)
 def _table(seed: int, table: int, n_blocks: int, n_dims: int) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng([seed, table, n_dims])
     projection = _on_grid(random.standard_normal((n_dims, 8 * n_blocks)))
