@@ -7,7 +7,9 @@ nor the expected documents, until all but a handful are 0 or 1. That handful is
 trying out all choices.
 
 Each source is dealt into blocks of bounded size, which fly independently. What they leave
-undecided is pooled into fewer blocks, until one block per source can land.
+undecided is pooled into fewer blocks, until one block per source can land. Where one document is
+so long that no landing comes near the target, the shorter ones fly again, at the rate that makes
+up for it.
 """
 
 from __future__ import annotations
@@ -23,12 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwharf.llm.common.expressions import WORD, column, text_of, whole_row
-from feedwharf.operators.joins import attach
+from feedwharf.operators.joins import attach, measured, with_keys, without_keys
 from feedwharf.operators.ordering import with_neighbours
 from feedwharf.sinks.files import store_interim
 from feedwharf.workers import ship_library
 
 _UNIT = ["id", "source", "unit_hash"]
+_WORDS_TAKEN = "sum(words * copies)"
 _LANDING_UNITS = 6
 _HEAVY_SHARE = 0.02
 # In the landing, a document too many weighs as much as this share of a mean document's words.
@@ -48,6 +51,7 @@ class Mix:
             is shared among the others by weight, as far as they can give it.
         seed: The same rows and seed give the same mix, however the rows are split into files.
         block_docs: About how many documents a task balances at a time.
+        tolerance: The share of its target by which a source may miss it without a second draw.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -55,10 +59,11 @@ class Mix:
     max_repeats: int = 3
     seed: int = 0
     block_docs: int = 4096
+    tolerance: float = 0.01
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.share, self.max_repeats) < 0:
+        if not weights or min(*weights, self.share, self.max_repeats, self.tolerance) < 0:
             raise ValueError("a mix needs weights, and none of its numbers may be negative")
         if self.block_docs < 2 * _LANDING_UNITS:
             raise ValueError(f"block_docs must be at least {2 * _LANDING_UNITS}")
@@ -78,6 +83,8 @@ def plan_mix(
     text has size 0, a null source is a source like any other, and a source of size 0 gives
     nothing. Rows that agree in id, source and text get the same number of copies, and ids may be
     null. Ties in size go by a hash, further columns are ignored, and an empty table gives no rows.
+
+    A source of only a few documents may have no choice of whole copies that is near its target.
     """
     sized = _sizes(docs, _unit_columns(id_col, text_col, source_col), text_col)
     planned = attach(sized, _draw(sized, mix), _UNIT)
@@ -176,10 +183,58 @@ def _draw(sized: DataFrame, mix: Mix) -> DataFrame:
     sources = _with_targets(store_interim(_with_weights(sources, mix.weights)), mix)
     units = sized.groupBy(_UNIT).agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    pending = attach(units, sources, ["source"]).withColumns(
-        {"copies": F.floor(rate), "chance": rate - F.floor(rate)}
+    drawn = _made_up(_cube(attach(units, sources, ["source"]), rate, mix), mix)
+    return drawn.select(*_UNIT, "source_size", "target", "copies")
+
+
+def _made_up(drawn: DataFrame, mix: Mix) -> DataFrame:
+    """Give each source that has missed its target a second draw, and keep the nearer one."""
+    longest = F.max(F.struct("words", "unit_hash", "copies")).alias("longest")
+    miss = F.col("target") - F.expr(_WORDS_TAKEN)
+    misses = drawn.groupBy("source", "target").agg(miss.alias("miss"), longest)
+    misses = store_interim(misses.where(F.abs("miss") > mix.tolerance * F.col("target")))
+    if misses.isEmpty():
+        return drawn
+    again = _drawn_again(store_interim(attach(drawn, misses.drop("target"), ["source"])), mix)
+    outcome = again.groupBy("source", "target", "miss").agg(miss.alias("new_miss"))
+    nearer = store_interim(outcome.where("abs(new_miss) < abs(miss)"))
+    improved = with_keys(again, nearer, ["source"]).select(drawn.columns)
+    return without_keys(drawn, nearer, ["source"]).union(improved)
+
+
+def _drawn_again(units: DataFrame, mix: Mix) -> DataFrame:
+    """Draw the units no longer than their source's ``miss`` at the rate that makes up for it.
+
+    If the others could come nearer to the target with the ``longest`` rounded the other way, it is,
+    and they are all drawn again.
+    """
+    longest, miss = F.col("longest"), F.col("miss")
+    most_of_others = (F.col("source_size") - longest["words"]) * mix.max_repeats
+
+    def out_of_reach(copies_of_longest: Column) -> Column:
+        left_to_others = F.col("target") - longest["words"] * copies_of_longest
+        return F.greatest(-left_to_others, left_to_others - most_of_others, F.lit(0))
+
+    turns = out_of_reach(longest["copies"] + F.signum(miss)) < out_of_reach(longest["copies"])
+    step = F.when(turns, F.signum(miss)).otherwise(0).cast("bigint")
+    is_longest = F.col("unit_hash") == longest["unit_hash"]
+    can_move = (F.col("words") > 0) & ~is_longest & (turns | (F.col("words") <= F.abs(miss)))
+
+    movable = units.where(can_move)
+    rates = movable.groupBy("source", (miss - step * longest["words"]).alias("lack")).agg(
+        F.expr(f"{_WORDS_TAKEN} AS taken"), F.expr("sum(words) AS size")
     )
-    ship_library(sized.sparkSession)
+    rates = measured(rates.selectExpr("source", "(taken + lack) / size AS rate"))
+    rate = F.least(F.greatest("rate", F.lit(0.0)), F.lit(float(mix.max_repeats)))
+    moved = _cube(attach(movable, rates, ["source"]), rate, mix).drop("rate")
+    copies = F.col("copies") + F.when(is_longest, step).otherwise(0)
+    return units.where(~can_move).withColumn("copies", copies).unionByName(moved)
+
+
+def _cube(units: DataFrame, rate: Column, mix: Mix) -> DataFrame:
+    """The units with their ``copies``: ``rate`` rounded up or down, in balance for each source."""
+    pending = units.withColumns({"copies": F.floor(rate), "chance": rate - F.floor(rate)})
+    ship_library(units.sparkSession)
     decided, undecided = [], _is_undecided(F.col("chance"))
     for level in count():
         drawn = pending.withColumn("draw", F.xxhash64("unit_hash", F.lit(mix.seed), F.lit(level)))
@@ -191,9 +246,8 @@ def _draw(sized: DataFrame, mix: Mix) -> DataFrame:
         if pending.isEmpty():
             break
     copies = F.col("copies") + F.round("chance").cast("bigint")
-    return reduce(DataFrame.union, decided).select(
-        *_UNIT, "source_size", "target", copies.alias("copies")
-    )
+    landed = reduce(DataFrame.union, decided)
+    return landed.withColumn("copies", copies).drop("chance", "draw", "block")
 
 
 def _balance(block: pa.Table) -> pa.Table:

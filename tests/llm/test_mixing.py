@@ -104,3 +104,32 @@ def test_without_rows_or_words_the_mix_is_empty(spark, no_docs):
 def test_an_impossible_mix_is_refused(options):
     with pytest.raises(ValueError):
         Mix(**{"weights": (1,), **options})
+
+
+def test_short_documents_make_up_for_a_long_one_as_far_as_their_repeats_allow(spark):
+    sizes = {"reachable": [1500] + [10] * 100, None: [1000] + [10] * 5, "even": [10] * 40}
+    texts = [("word " * size, source) for source, own in sizes.items() for size in own]
+    rows = [(doc_id, *row) for doc_id, row in enumerate(texts)]
+    docs = from_rows(spark, rows, "doc_id bigint, text string, source string")
+
+    plan = plan_mix(docs, Mix({name: sum(own) for name, own in sizes.items()}, 1.45, block_docs=48))
+
+    taken, copies = Counter(), {source: set() for source in sizes}
+    for row in plan.collect():
+        taken[rows[row.doc_id][2]] += row.size * row.copies
+        copies[rows[row.doc_id][2]].add(row.copies)
+    assert abs(taken["reachable"] - 1.45 * 2500) <= 10
+    assert taken[None] == 1000 + 3 * 50
+    assert taken["even"] == 580 and copies["even"] == {1, 2}
+
+
+def test_a_document_that_alone_exceeds_the_target_gives_way_to_the_others(spark):
+    sizes = [3000] + [100] * 30
+    texts = [("word " * size, f"source {no}") for no in range(12) for size in sizes]
+    rows = [(doc_id, *row) for doc_id, row in enumerate(texts)]
+    docs = from_rows(spark, rows, "doc_id bigint, text string, source string")
+
+    taken = Counter()
+    for row in plan_mix(docs, Mix([1], share=0.4)).collect():
+        taken[rows[row.doc_id][2]] += row.size * row.copies
+    assert list(taken.values()) == [2400] * 12
