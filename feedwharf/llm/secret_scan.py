@@ -75,20 +75,23 @@ def scan_secrets(
     docs: DataFrame,
     *,
     false_discovery_rate: float = 0.05,
+    whole_matches: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Per row: its id and its ``spans``, each a ``kind``, a ``start`` and an exclusive ``end``.
 
     Positions count code points from 0. Spans are ordered by start, and then by kind as in
-    ``PATTERNS`` with ``random`` last. Those of different kinds may overlap.
+    ``PATTERNS`` with ``random`` last. Those of different kinds may overlap. A span covers just the
+    secret, or with ``whole_matches`` all that its pattern matched, an assignment's name included.
 
     A null or empty text has no spans, and a long one is searched to its end. Rows with null or
     repeated ids are scanned like any other, further columns are ignored, and an empty table gives
     no rows.
     """
     needed = _needed_grades(docs, text_col, false_discovery_rate)
-    return docs.select(column(id_col), _spans(text_of(text_col), needed).alias("spans"))
+    spans = _spans(text_of(text_col), needed, whole_matches)
+    return docs.select(column(id_col), spans.alias("spans"))
 
 
 def redact_secrets(
@@ -227,7 +230,7 @@ def _needed_grades(docs: DataFrame, text_col: str, false_discovery_rate: float)
     )
 
 
-def _spans(text: Column, needed_grades: Column) -> Column:
+def _spans(text: Column, needed_grades: Column, whole_matches: bool = False) -> Column:
     def is_random(match: Column) -> Column:
         graded = _graded(match["value"])
         return let(graded, lambda it: it["grade"] >= F.try_element_at(needed_grades, it["family"]))
@@ -246,29 +249,28 @@ def _spans(text: Column, needed_grades: Column) -> Column:
             ),
         )
 
-    by_kind = {kind: _matches(text, pattern) for kind, pattern in PATTERNS.items()}
+    by_kind = {kind: _matches(text, pattern, whole_matches) for kind, pattern in PATTERNS.items()}
     by_kind[RANDOM_KIND] = F.filter(_matches(text, _CANDIDATE), is_random)
     found = (tagged(order, *entry) for order, entry in enumerate(by_kind.items()))
     return F.sort_array(F.concat(*found))["span"]
 
 
-def _matches(text: Column, pattern: Pattern) -> Column:
-    """The ``value``, ``start`` and ``end`` of each of a pattern's secrets.
+def _matches(text: Column, pattern: Pattern, whole: bool = False) -> Column:
+    """Each secret's ``value``, with its own ``start`` and ``end`` or those of its ``whole`` match.
 
     Spark tells the matches and the gaps between them, and their lengths add up to the positions.
     """
 
     def locate(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        return F.struct(
-            value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")
-        )
+        start = end - F.length(match if whole else value)
+        return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
 
     def locate_all(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         located = F.zip_with(matches, running(steps, operator.add), locate)
-        long_enough = F.filter(located, lambda it: it["end"] - it["start"] >= pattern.min_length)
+        long_enough = F.filter(located, lambda it: F.length(it["value"]) >= pattern.min_length)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), locate_all)

@@ -43,9 +43,9 @@ def shared_out(sizes):
         capped[above[0]] = 3 * sizes[above[0]]
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(0 if whole_matches else 1), order, kind, match.end(1))
         for order, (kind, pattern, min_length) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= min_length

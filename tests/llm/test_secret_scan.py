@@ -48,6 +48,12 @@ def test_patterns_find_the_same_spans_as_pythons_own(spark, jumbles):
     assert min(Counter(span.kind for each in found for span in each).values()) > 50
 
 
+def test_whole_matches_are_the_same_as_pythons_own(spark, jumbles):
+    rows = sorted(scan.scan_secrets(documents(spark, jumbles), whole_matches=True).collect())
+    found = [[span for span in spans if span.kind != "random"] for _, spans in rows]
+    assert found == [plain_spans(text, whole_matches=True) for text in jumbles]
+
+
 def test_redaction_replaces_each_covered_stretch_and_nothing_else(spark, jumbles):
     def blanked(text, spans):
         covered = {at for _, start, end in spans for at in range(start, end)}
@@ -141,10 +147,19 @@ def test_the_query_counts_and_digests_the_spans_of_patterns(spark, sample_data,
     rows = queries.secret_scan(spark, sample_data).collect()
     assert sorted(row.doc_id for row in rows) == sorted(sample_documents)
     for row in rows:
-        spans = plain_spans(sample_documents[row.doc_id]["text"])
+        spans = plain_spans(sample_documents[row.doc_id]["text"], whole_matches=True)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in KINDS)
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed
         assert row.spans.count("random:") == row.n_random <= row.n_assign + row.n_hex
     assert any(row.n_random for row in rows)
+
+
+def test_the_query_lists_an_assignment_from_its_name_but_judges_it_by_its_value(spark, tmp_path):
+    texts = ['é Token = "aaaaaaaaaaaaaaaa"', "password: xxxxxxxxxxxx", "password: xxxxxxxxxxx"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    expected = ["assign:2:27,hex:11:27", "assign:0:22", ""]
+    assert [row.spans for row in rows] == expected
+    assert [row.base_sha256 for row in rows] == [sha256(it.encode()).hexdigest() for it in expected]
