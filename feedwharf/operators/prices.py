@@ -2,6 +2,8 @@
 
 Repeats are removed by all three columns, so the quotes of a busy symbol spread over all tasks. What
 is later gathered per symbol has one row per day at most, however many quotes there were.
+
+The quotes are read more than once, so store them first if they are costly to compute.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedwharf.operators.grouping import distinct_rows
 from feedwharf.operators.joins import attach, measured
 
 
@@ -17,8 +20,7 @@ def monthly_summary(quotes: DataFrame) -> DataFrame:
     # One bit per day of the month counts days without the shuffle of a distinct count.
     n_days = F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(date)))))")
     return (
-        _complete(quotes)
-        .distinct()
+        distinct_rows(_complete(quotes))
         .groupBy("symbol", F.trunc("date", "month").alias("quote_month"))
         .agg(
             F.count("*").alias("n_quotes"),
@@ -37,8 +39,7 @@ def daily_trend(quotes: DataFrame, days: int = 30) -> DataFrame:
     """
     by_day = Window.partitionBy("symbol").orderBy("day_no")
     return (
-        _complete(quotes)
-        .distinct()
+        distinct_rows(_complete(quotes))
         .groupBy("symbol", "date")
         .agg(F.avg("price").alias("day_price"))
         .withColumn("day_no", F.unix_date("date"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwharf.feeds import STOCKS
+from feedwharf.operators.grouping import distinct_rows
 from feedwharf.operators.prices import daily_trend, faulty_quotes, monthly_summary
 from feedwharf.operators.sketches import frequent_values, group_quantiles
 from feedwharf.operators.verdicts import complete_records
+from feedwharf.sinks.files import store_interim
 from feedwharf.sources.tables import read_lines_to_parse, read_table
 
 USUAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -15,14 +17,14 @@ USUAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def stocks_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without exact repeats."""
-    return read_table(spark, data_dir, "stocks").distinct()
+    return distinct_rows(read_table(spark, data_dir, "stocks"))
 
 
 def stocks_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise stored and delivered quotes by symbol and month, counting repeats once."""
     delivered = complete_records(read_lines_to_parse(spark, data_dir, STOCKS), STOCKS)
     stored = read_table(spark, data_dir, "stocks")
-    return monthly_summary(stored.unionByName(delivered.select(*STOCKS.columns)))
+    return monthly_summary(stored.unionByName(store_interim(delivered.select(*STOCKS.columns))))
 
 
 def stocks_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from feedwharf.operators.grouping import ROWS_PER_TASK_SETTING
 from feedwharf.plans.index import all_jobs
 from tests.support import first_plan, settings
 
@@ -59,6 +60,17 @@ def test_a_busy_symbol_is_reduced_to_days_before_it_is_gathered(plan_of):
     assert shuffle_keys[::-1] == ["symbol, date, price", "symbol, date", "symbol"]
 
 
+@pytest.mark.parametrize(
+    "name, n_shuffles",
+    [("stocks_daily_trend", 3), ("stocks_monthly_summary", 2), ("stocks_distinct_rows", 1)],
+)
+def test_many_quotes_are_dealt_out_before_any_task_holds_them(spark, plan_of, name, n_shuffles):
+    with settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        *later_steps, reading = re.split(r"\bExchange ", re.sub(r"#\d+", "", plan_of(name)))
+    assert len(later_steps) == n_shuffles and "Aggregate" not in reading
+    assert int(re.match(r"hashpartitioning\(symbol, date, price, (\d+)\)", reading)[1]) > 50
+
+
 def test_a_preview_of_changes_shuffles_little_even_without_broadcasts(spark, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of("cars_batch_changes")
