@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwharf.functions.digests import digest
 from feedwharf.functions.text import quoted
+from feedwharf.operators.grouping import reduce_by_key
 from feedwharf.operators.rows import union_by_position
 from feedwharf.sources.rows import from_rows
 
@@ -19,17 +20,20 @@ class _Fingerprint(NamedTuple):
     digest: Row | None = None
 
 
-def differing_records(source: DataFrame, copies: Mapping[str, DataFrame], label: str) -> DataFrame:
+def differing_records(
+    source: DataFrame, copies: Mapping[str, DataFrame], label: str, deal_first: bool = False
+) -> DataFrame:
     """Each record whose ``n_copy`` in a copy is not its ``n_source``. ``label`` names the copy.
 
     However many copies there are, one aggregation counts each distinct record in all of them.
+    ``deal_first`` leaves it to ``reduce_by_key``, which pays for long tables that scan cheaply.
     """
     counts = [
         F.struct(F.lit(name).alias(label), F.col(f"_n_{side}").alias("n_copy"))
         for side, name in enumerate(copies, start=1)
     ]
     return (
-        _tally(source, copies)
+        _tally(source, copies, deal_first)
         .select("*", F.inline(F.array(*counts)))
         .where("n_copy != _n_0")
         .selectExpr(label, *map(quoted, source.columns), "_n_0 AS n_source", "n_copy")
@@ -78,10 +82,17 @@ def _count_by_record(source: DataFrame, copies: Mapping[str, DataFrame], label:
     return _tally(source, copies).agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
-def _tally(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
+def _tally(
+    source: DataFrame, copies: Mapping[str, DataFrame], deal_first: bool = False
+) -> DataFrame:
     """Each distinct record, counted in ``_n_0`` for the source and ``_n_1`` onwards for copies."""
     counts = [F.expr(f"count_if(_side = {side}) AS _n_{side}") for side in range(1 + len(copies))]
-    return _stack(source, copies).groupBy(*map(quoted, source.columns)).agg(*counts)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*map(quoted, source.columns)).agg(*counts)
+
+    stacked = _stack(source, copies)
+    return reduce_by_key(stacked, source.columns, counted) if deal_first else counted(stacked)
 
 
 def _stack(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:

@@ -113,7 +113,7 @@ def compact_history(
     before = store_interim(history.files().groupBy(YEAR).agg(F.count("*").alias("n_files_before")))
     compact(history, target_bytes)
     rows = history.read()
-    differing = differing_records(with_year(quotes), {"history": rows}, "copy")
+    differing = differing_records(with_year(quotes), {"history": rows}, "copy", deal_first=True)
     figures = [
         rows.groupBy(YEAR).agg(F.expr("count(*) n_rows"), F.expr("count(DISTINCT date) n_days")),
         differing.selectExpr(YEAR, "abs(n_source - n_copy) AS n_different"),

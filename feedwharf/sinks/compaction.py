@@ -1,13 +1,15 @@
 """Merge the small files of a partitioned table into large ones, without a shuffle.
 
-Subfolders are rewritten, verified and published one at a time, so a job that is stopped keeps what
-it has finished and readers never see a row twice. The old files are not removed, since a reader
-may still be using them. The table's ``superseded_folders`` tell a retention job what may go.
+Subfolders are rewritten, verified and published in batches of one per core, so a job that is
+stopped keeps the batches it has finished and readers never see a row twice. The old files are not
+removed, since a reader may still be using them. The table's ``superseded_folders`` tell a retention
+job what may go.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedwharf.errors import NotSettledError, VerificationError
 from feedwharf.operators.compare import is_faithful
+from feedwharf.operators.rows import union_by_position
 from feedwharf.sinks.partitioned import PartitionedTable
 from feedwharf.sinks.versioned import Version
 
@@ -22,6 +25,9 @@ TARGET_BYTES = 128 * 2**20
 
 _ATTEMPTS = 5
 
+# A row group cannot be split between tasks, so a large file needs several to be read by many cores.
+_WRITE_OPTIONS = {"parquet.block.size": 8 * 2**20}
+
 
 class Subfolder(NamedTuple):
     """The files of one partition: all of them together, and the largest."""
@@ -40,8 +46,18 @@ class Subfolder(NamedTuple):
 
 def compact(table: PartitionedTable, target_bytes: int = TARGET_BYTES) -> None:
     """Rewrite the subfolders that aren't compact, and leave the others untouched."""
-    for subfolder in subfolders_to_compact(table, target_bytes):
-        table.commit(stage_compaction(table, subfolder, target_bytes))
+    due = subfolders_to_compact(table, target_bytes)
+    n_cores = table.spark.sparkContext.defaultParallelism
+    for first in range(0, len(due), n_cores):
+        batch = due[first : first + n_cores]
+        try:
+            table.commit(_stage_batch(table, batch, target_bytes))
+        except NotSettledError:
+            # One write has one limit of rows per file, which cannot suit rows of every width.
+            if len(batch) == 1:
+                raise
+            for subfolder in batch:
+                table.commit(stage_compaction(table, subfolder, target_bytes))
 
 
 def subfolders_to_compact(table: PartitionedTable, target_bytes: int) -> list[Subfolder]:
@@ -62,20 +78,44 @@ def stage_compaction(table: PartitionedTable, subfolder: Subfolder, target_bytes
         NotSettledError: If files cannot be of that size, as when one row is larger.
         VerificationError: If the new files hold other rows than the old.
     """
-    is_inside = F.equal_null(table.column, F.lit(subfolder.value))
+    return _stage_batch(table, [subfolder], target_bytes)
+
+
+def _stage_batch(table: PartitionedTable, batch: Sequence[Subfolder], target_bytes: int) -> Version:
+    estimates = {subfolder.value: subfolder for subfolder in batch}
+    values, is_inside = list(estimates), table.is_among(estimates)
     rows = table.read().where(is_inside)
     for _ in range(_ATTEMPTS):
-        n_tasks = math.ceil(subfolder.n_bytes / target_bytes)
-        most_rows = math.ceil(1.5 * target_bytes * subfolder.largest_rows / subfolder.largest_bytes)
+        rows_per_byte = min(each.largest_rows / each.largest_bytes for each in estimates.values())
         staged = table.stage_partitions(
-            [subfolder.value], rows.coalesce(n_tasks), maxRecordsPerFile=most_rows
+            values,
+            _in_task_per_file(rows, table.column, estimates.values(), target_bytes),
+            maxRecordsPerFile=math.ceil(1.5 * target_bytes * rows_per_byte),
+            **_WRITE_OPTIONS,
         )
         if not is_faithful(rows, table.read(staged).where(is_inside)):
-            raise VerificationError(f"compacting {table.column}={subfolder.value} changed its rows")
-        [subfolder] = _subfolders(table, table.files(staged).where(is_inside))
-        if subfolder.is_compact(target_bytes):
+            raise VerificationError(f"compacting {table.column} in {values} changed its rows")
+        written = _subfolders(table, table.files(staged).where(is_inside))
+        unsettled = {each.value: each for each in written if not each.is_compact(target_bytes)}
+        if not unsettled:
             return staged
-    raise NotSettledError(f"{table.column}={subfolder.value} fits no files of {target_bytes} bytes")
+        estimates |= unsettled
+    raise NotSettledError(f"{table.column} in {[*unsettled]} fits no files of {target_bytes} bytes")
+
+
+def _in_task_per_file(
+    rows: DataFrame, column: str, subfolders: Collection[Subfolder], target_bytes: int
+) -> DataFrame:
+    """The rows of the subfolders, in a task for each file that they should fill."""
+
+    def merged(subfolder: Subfolder) -> DataFrame:
+        own = rows.where(F.equal_null(column, F.lit(subfolder.value)))
+        return own.coalesce(math.ceil(subfolder.n_bytes / target_bytes))
+
+    # Spark runs a union as one task if each of its parts has one. A part without any prevents that.
+    spark = rows.sparkSession
+    no_task = spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema)
+    return union_by_position(*map(merged, subfolders), no_task)
 
 
 def _subfolders(table: PartitionedTable, files: DataFrame) -> list[Subfolder]:

@@ -27,6 +27,7 @@ class PartitionedTable:
 
     def __init__(self, spark: SparkSession, path: str, column: str) -> None:
         self._versions = VersionedTable(spark, path)
+        self.spark = spark
         self.column = column
 
     def exists(self) -> bool:
@@ -47,6 +48,12 @@ class PartitionedTable:
         listings = (files_behind(scan, [self.column]) for scan in self._scans(version))
         return reduce(DataFrame.unionByName, listings)
 
+    def is_among(self, values: Collection[int | None]) -> Column:
+        """Whether a row belongs to one of these partitions."""
+        numbers = [value for value in values if value is not None]
+        column = F.col(self.column)
+        return F.when(column.isNull(), None in values).otherwise(column.isin(numbers))
+
     def replace_partitions(self, values: Sequence[int | None], frame: DataFrame) -> None:
         """Make ``frame`` the content of these partitions. It may be computed from the table."""
         self.commit(self.stage_partitions(values, frame))
@@ -70,7 +77,7 @@ class PartitionedTable:
             for key, writer in _writers(self._versions.latest()).items()
             for number in range(writer)
         )
-        return [folder for folder in folders if storage.exists(self._versions.spark, folder)]
+        return [folder for folder in folders if storage.exists(self.spark, folder)]
 
     def _stage(self, frame: DataFrame, previous: Version | None, **options: object) -> Version:
         return self._versions.stage(
@@ -81,20 +88,15 @@ class PartitionedTable:
         """For each folder that a version draws on, the rows that it takes from there."""
         version = version or self._versions.current()
         writers = _writers(version)
-        yield self._written_by(0, version).where(~self._is_among(writers))
+        yield self._written_by(0, version).where(~self.is_among(writers))
         for number in sorted(set(writers.values())):
             current = [value for value, writer in writers.items() if writer == number]
-            yield self._written_by(number, version).where(self._is_among(current))
+            yield self._written_by(number, version).where(self.is_among(current))
 
     def _written_by(self, number: int, version: Version) -> DataFrame:
         writer = version if number == version.number else self._versions.version(number)
         return self._versions.read(replace(writer, base=number))
 
-    def _is_among(self, values: Collection[int | None]) -> Column:
-        numbers = [value for value in values if value is not None]
-        column = F.col(self.column)
-        return F.when(column.isNull(), None in values).otherwise(column.isin(numbers))
-
 
 def _writers(version: Version | None) -> dict[int | None, int]:
     """For each partition that was ever replaced, the version that last did so."""

@@ -39,6 +39,25 @@ def test_small_files_are_merged_and_compact_subfolders_are_left_alone(table, out
     assert set(data_files(out)) == files
 
 
+def test_subfolders_are_rewritten_by_one_job_with_a_task_for_each(spark, table, out):
+    old_files = set(data_files(out))
+    compact(table)
+    new_files = set(data_files(out)) - old_files
+    versions = {file.parents[1] for file in new_files}
+    assert len(versions) == (1 if spark.sparkContext.defaultParallelism > 1 else 2)
+    assert len({(file.parents[1], file.name.split("-")[1]) for file in new_files}) == 2
+
+
+def test_subfolders_with_rows_of_very_different_width_all_become_compact(spark, out):
+    table, target = PartitionedTable(spark, out, "part"), 40_000
+    rows = spark.range(40_000, numPartitions=4).selectExpr(
+        "IF(id % 40 = 0, sha2(string(id), 512), '') AS text", "int(id % 40 = 0) AS part"
+    )
+    table.create(rows)
+    compact(table, target)
+    assert not subfolders_to_compact(table, target) and bag(table.read()) == bag(rows)
+
+
 def test_a_stop_before_publishing_changes_nothing_and_the_next_run_finishes(table, out):
     rows, n_old_files = bag(table.read()), len(data_files(out))
     stage_compaction(table, subfolders_to_compact(table, 2**20)[0], 2**20)
